@@ -185,3 +185,17 @@ def decode_changes(events: DataFrame, columns: list[tuple[str, str, bool]]) -> D
 
 def commit_time(col: str = "ts_ms") -> Column:
     return millis_to_timestamp(col)
+
+
+def stock_alerts(ch: DataFrame) -> DataFrame:
+    """Stock changes (c/u/r) whose after image has more reserved than on hand."""
+    rows = (ch.where((F.col("table_name") == "stock_levels") & F.col("op").isin(ROW_IMAGE_OPS))
+            .select(F.try_variant_get("after", "$.id", "bigint").alias("id"), "lsn",
+                    F.try_variant_get("after", "$.sku", "string").alias("sku"),
+                    F.try_variant_get("after", "$.warehouse", "string").alias("warehouse"),
+                    F.try_variant_get("after", "$.qty", "int").alias("qty"),
+                    F.try_variant_get("after", "$.reserved", "int").alias("reserved"),
+                    F.timestamp_millis("ts_ms").alias("changed_at")))
+    return (rows.where(F.col("reserved") > F.col("qty"))
+            .select("id", "lsn", "sku", "warehouse", "qty", "reserved",
+                    (F.col("reserved") - F.col("qty")).alias("shortfall"), "changed_at"))

@@ -187,20 +187,7 @@ def cdc_windowed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock changes that leave more units reserved than on hand."""
     ch = cdc.valid_changes(_changes(spark, data_dir), ["table_name", "op", "after", "lsn", "ts_ms"])
-    return stock_alerts(ch)
-
-
-def stock_alerts(ch: DataFrame) -> DataFrame:
-    rows = (ch.where((F.col("table_name") == STOCK) & F.col("op").isin(cdc.ROW_IMAGE_OPS))
-            .select(F.try_variant_get("after", "$.id", "bigint").alias("id"), "lsn",
-                    F.try_variant_get("after", "$.sku", "string").alias("sku"),
-                    F.try_variant_get("after", "$.warehouse", "string").alias("warehouse"),
-                    F.try_variant_get("after", "$.qty", "int").alias("qty"),
-                    F.try_variant_get("after", "$.reserved", "int").alias("reserved"),
-                    F.timestamp_millis("ts_ms").alias("changed_at")))
-    return (rows.where(F.col("reserved") > F.col("qty"))
-            .select("id", "lsn", "sku", "warehouse", "qty", "reserved",
-                    (F.col("reserved") - F.col("qty")).alias("shortfall"), "changed_at"))
+    return cdc.stock_alerts(ch)
 
 
 # --- current state from the whole history ----------------------------------
