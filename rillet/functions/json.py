@@ -13,23 +13,25 @@ def variant_kind(v: Column, raw: Column | None = None) -> Column:
 
     Variants store ``2.0`` as the integer 2, so when the value's JSON text
     ``raw`` is given, a number written with a point or exponent is a fraction.
+    The variant's type name is computed once and bound in a lambda.
     """
-    t = F.schema_of_variant(v)
-    is_num = F.lit(False)
-    for p in NUMERIC_PREFIXES:
-        is_num = is_num | t.startswith(p)
-    frac_type = (t.startswith("DOUBLE") | t.startswith("FLOAT")
-                 | (t.startswith("DECIMAL") & ~t.endswith(",0)")))
-    if raw is not None:
-        frac_type = frac_type | F.coalesce(raw.rlike("[.eE]"), F.lit(False))
-    return (F.when(v.isNull() | (t == "VOID"), F.lit("null"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t.startswith("OBJECT"), F.lit("object"))
-            .when(t.startswith("ARRAY"), F.lit("array"))
-            .when(is_num & frac_type, F.lit("fraction"))
-            .when(is_num, F.lit("integer"))
-            .otherwise(F.lit("string")))
+    raw_frac = F.coalesce(raw.rlike("[.eE]"), F.lit(False)) if raw is not None else F.lit(False)
+
+    def classify(t: Column) -> Column:
+        is_num = F.lit(False)
+        for p in NUMERIC_PREFIXES:
+            is_num = is_num | t.startswith(p)
+        frac_type = (t.startswith("DOUBLE") | t.startswith("FLOAT")
+                     | (t.startswith("DECIMAL") & ~t.endswith(",0)")) | raw_frac)
+        return (F.when(t.isNull() | (t == "VOID"), F.lit("null"))
+                .when(t == "BOOLEAN", F.lit("boolean"))
+                .when(t == "STRING", F.lit("string"))
+                .when(t.startswith("OBJECT"), F.lit("object"))
+                .when(t.startswith("ARRAY"), F.lit("array"))
+                .when(is_num & frac_type, F.lit("fraction"))
+                .when(is_num, F.lit("integer"))
+                .otherwise(F.lit("string")))
+    return F.transform(F.array(F.schema_of_variant(v)), classify)[0]
 
 
 def is_number(v: Column) -> Column:
@@ -60,12 +62,19 @@ def array_items(text: Column) -> Column:
     return F.zip_with(as_var, as_raw, lambda a, b: F.struct(a.alias("value"), b.alias("raw")))
 
 
-def last_wins(entries: Column) -> Column:
-    """Drop entries whose key appears again later in the array."""
-    n = F.size(entries)
-    return F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, i + 2, F.greatest(n - i - 1, F.lit(0)) + 1),
-        lambda x: x["key"] == e["key"]))
+ENTRY = "struct<key: string, value: variant, raw: string>"
+MAP_ENTRY = "struct<key: string, value: variant>"
+
+
+def last_wins(entries: Column, entry_type: str = ENTRY) -> Column:
+    """Drop entries whose key appears again later in the array.
+
+    A fold over the array: each entry replaces an earlier one with its key.
+    The array expression appears once, so a parse behind it runs once.
+    """
+    empty = F.array().cast(f"array<{entry_type}>")
+    return F.aggregate(entries, empty, lambda acc, x: F.concat(
+        F.filter(acc, lambda a: a["key"] != x["key"]), F.array(x)))
 
 
 def string_variant(c: Column) -> Column:
@@ -78,7 +87,8 @@ def json_map(text: Column) -> Column:
 
     A key given twice keeps its last value.
     """
-    return F.map_from_entries(last_wins(F.map_entries(F.from_json(text, "map<string,variant>"))))
+    entries = F.map_entries(F.from_json(text, "map<string,variant>"))
+    return F.map_from_entries(last_wins(entries, MAP_ENTRY))
 
 
 def overlay(config_text: Column, sets: dict[str, Column]) -> Column:

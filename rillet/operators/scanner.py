@@ -68,40 +68,45 @@ def field_profile(msgs: DataFrame) -> DataFrame:
             .groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n")))
 
 
-NODE = "struct<path: string, value: variant, raw: string>"
+NODE = "struct<path: string, value: variant, raw: string, open: boolean, kind: string>"
 
 
 def _children(n: Column) -> Column:
-    """Child nodes of a node: object members as ``path.key``, array items as ``path[]``."""
-    kind = J.variant_kind(n["value"], n["raw"])
+    """Child nodes of a container node: object members as ``path.key``, array items as ``path[]``."""
     members = F.transform(J.object_entries(n["raw"]), lambda e: F.struct(
         F.concat(n["path"], F.lit("."), e["key"]).alias("path"),
-        e["value"].alias("value"), e["raw"].alias("raw")))
+        e["value"].alias("value"), e["raw"].alias("raw"), F.lit(True).alias("open"),
+        J.variant_kind(e["value"], e["raw"]).alias("kind")))
     items = F.transform(J.array_items(n["raw"]), lambda e: F.struct(
         F.concat(n["path"], F.lit("[]")).alias("path"),
-        e["value"].alias("value"), e["raw"].alias("raw")))
-    empty = F.array().cast(f"array<{NODE}>")
-    return (F.when(kind == "object", F.coalesce(members, empty))
-            .when(kind == "array", F.coalesce(items, empty)).otherwise(empty))
+        e["value"].alias("value"), e["raw"].alias("raw"), F.lit(True).alias("open"),
+        J.variant_kind(e["value"], e["raw"]).alias("kind")))
+    return F.when(n["kind"] == "object", members).otherwise(items)
 
 
 def infer_schema(msgs: DataFrame, max_depth: int) -> DataFrame:
     """One row per field path over all objects with the merged Spark SQL type.
 
-    Each message's nodes are expanded level by level inside the row with
-    higher-order functions (one pass over the data, no per-level rescans);
-    ``max_depth`` bounds the levels expanded.
+    One row per node; each level explodes the open container nodes into
+    their children and closes them, so every node is parsed once and the
+    work is linear in the number of nodes. ``max_depth`` bounds the levels.
     """
-    top = F.transform(J.object_entries(F.col("text")), lambda e: F.struct(
-        e["key"].alias("path"), e["value"].alias("value"), e["raw"].alias("raw")))
-    df = msgs.where("is_object").select(top.alias("frontier"))
-    df = df.select(F.col("frontier").alias("nodes"), "frontier")
+    empty = F.array().cast(f"array<{NODE}>")
+    df = (msgs.where("is_object")
+          .select(F.explode(J.object_entries(F.col("text"))).alias("e"))
+          .select(F.struct(F.col("e.key").alias("path"), F.col("e.value").alias("value"),
+                           F.col("e.raw").alias("raw"), F.lit(True).alias("open"),
+                           J.variant_kind(F.col("e.value"), F.col("e.raw")).alias("kind"))
+                  .alias("n")))
     for _ in range(max_depth - 1):
-        nxt = F.flatten(F.transform(F.col("frontier"), _children))
-        df = df.select(F.concat("nodes", nxt).alias("nodes"), nxt.alias("frontier"))
-    allp = (df.select(F.explode("nodes").alias("n"))
-            .select(F.col("n.path").alias("path"), F.col("n.raw").alias("raw"),
-                    J.variant_kind(F.col("n.value"), F.col("n.raw")).alias("kind")))
+        n = F.col("n")
+        closed = n.withField("open", F.lit(False))
+        expand = n["open"] & n["kind"].isin("object", "array")
+        df = df.select(F.explode(F.concat(
+            F.array(closed), F.when(expand, F.coalesce(_children(n), empty))
+            .otherwise(empty))).alias("n"))
+    allp = df.select(F.col("n.path").alias("path"), F.col("n.raw").alias("raw"),
+                     F.col("n.kind").alias("kind"))
     digits = F.length(F.regexp_replace("raw", "^-", ""))
     fits_long = F.col("raw").try_cast("bigint").isNotNull()
     per = (allp.groupBy("path")
@@ -126,7 +131,12 @@ def infer_schema(msgs: DataFrame, max_depth: int) -> DataFrame:
     return per.select("path", dtype.alias("type"))
 
 
-def nesting_depth(msgs: DataFrame) -> Column:
-    """Upper bound of the nesting depth of a message (count of opening brackets in its type)."""
+def nesting_depth(msgs: DataFrame, max_levels: int = 16) -> Column:
+    """Nesting depth of a message: how many rounds of removing innermost ``<...>``
+    groups its variant type needs (a flat object has depth 1)."""
     t = F.schema_of_variant(F.try_parse_json("text"))
-    return F.size(F.split(t, "<")) - 1
+    depth = F.lit(0)
+    for _ in range(max_levels):
+        depth = depth + F.when(t.contains("<"), 1).otherwise(0)
+        t = F.regexp_replace(t, "<[^<>]*>", "")
+    return depth

@@ -34,7 +34,7 @@ def json_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One schema covering every field path of the messages."""
     msgs = _msgs(spark, data_dir)
     depth = msgs.where("is_object").agg(F.max(scanner.nesting_depth(msgs))).first()[0] or 0
-    return scanner.infer_schema(msgs, int(depth) + 1)
+    return scanner.infer_schema(msgs, max(int(depth), 1))
 
 
 def json_reading_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,10 @@ and a checkpoint location, and returns the started ``StreamingQuery``.
 
 Redelivered records are dropped with ``dropDuplicatesWithinWatermark`` on the
 record id, so the dedup state only covers the watermark delay instead of
-every record ever seen.
+every record ever seen. The watermark follows the records' arrival time: a
+record that first arrives more than ``DEDUP_DELAY`` behind the newest arrival
+already seen is treated as late and dropped, so the delay must exceed the
+largest lag between partitions of the consumed topics.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from rillet.sources.records import RECORD_ID
 from rillet.streaming import tables
 from rillet.streaming.incremental import console_preview, incremental_run, write_batch
 
-DEDUP_DELAY = "1 hour"
+DEDUP_DELAY = "6 hours"
 
 
 def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
