@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillet.functions.text import decode_utf8
 from rillet.functions.time import floor_time, millis_between
 from rillet.operators import batch_sql, cdc, ordered
+from rillet.operators.sequence import neighbors
 from rillet.plans.tables import load
 from rillet.sources.records import RECORD_ID, dedup_records
 from rillet.sources.records import topic_replay as _replay
@@ -241,32 +242,25 @@ def cdc_courier_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- per-key sequences ------------------------------------------------------
 
-def _key_window(table_key: list[str] | None = None) -> Window:
-    return Window.partitionBy(*(table_key or ["table_name", "id"])).orderBy(*cdc.CHANGE_ORDER)
-
-
 def cdc_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of stock_levels rows: one version per c/u/r change."""
     ch = _keyed(spark, data_dir, ["lsn", "ts_ms"]).where(F.col("table_name") == STOCK)
-    w = _key_window()
-    seq = ch.select("table_name", "id", "lsn", "topic", "partition", "offset", "op", "after",
-                    F.timestamp_millis("ts_ms").alias("valid_from"))
-    seq = seq.withColumn("valid_to", F.lead("valid_from").over(w))
-    return (seq.where(F.col("op") != "d")
-            .select("id", "lsn", "valid_from", "valid_to",
+    seq = ch.select("table_name", "id", "lsn", "topic", "partition", "offset", "op",
                     F.try_variant_get("after", "$.qty", "int").alias("qty"),
                     F.try_variant_get("after", "$.reserved", "int").alias("reserved"),
-                    F.col("valid_to").isNull().alias("is_current")))
+                    F.timestamp_millis("ts_ms").alias("valid_from"))
+    seq = neighbors(seq, ["table_name", "id"], cdc.CHANGE_ORDER, ["valid_from"])
+    return (seq.where(F.col("op") != "d")
+            .select("id", "lsn", "valid_from", F.col("next_valid_from").alias("valid_to"),
+                    "qty", "reserved", F.col("next_valid_from").isNull().alias("is_current")))
 
 
 def cdc_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often shipments move from one status to another over the whole history."""
     ch = _keyed(spark, data_dir, ["lsn"]).where(F.col("table_name") == SHIPMENTS)
-    w = _key_window()
     seq = ch.select("table_name", "id", *cdc.CHANGE_ORDER, "op",
                     F.try_variant_get("after", "$.status", "string").alias("status"))
-    seq = (seq.withColumn("prev_op", F.lag("op").over(w))
-           .withColumn("prev_status", F.lag("status").over(w)))
+    seq = neighbors(seq, ["table_name", "id"], cdc.CHANGE_ORDER, ["op", "status"])
     moves = seq.where((F.col("op") != "d") & (F.col("prev_op") != "d")
                       & ~F.col("status").eqNullSafe(F.col("prev_status")))
     return (moves.groupBy(F.col("prev_status").alias("from_status"),
@@ -346,12 +340,11 @@ def cdc_tombstone_check(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = (parsed.unionByName(tombs).where(F.col("key").isNotNull())
             .dropDuplicates(RECORD_ID)
             .withColumn("key_text", decode_utf8("key")))
-    w = Window.partitionBy("topic", "partition", "key_text").orderBy("offset")
-    seq = (recs.withColumn("__next_tomb", F.lead("is_tomb").over(w))
-           .withColumn("__prev_del", F.lag("is_delete").over(w)))
-    dels = (seq.where(F.col("is_delete") & ~F.coalesce(F.col("__next_tomb"), F.lit(False)))
+    seq = neighbors(recs.drop("key"), ["topic", "partition", "key_text"], ["offset"],
+                    ["is_tomb", "is_delete"])
+    dels = (seq.where(F.col("is_delete") & ~F.coalesce(F.col("next_is_tomb"), F.lit(False)))
             .withColumn("issue", F.lit("delete_without_tombstone")))
-    orphans = (seq.where(F.col("is_tomb") & ~F.coalesce(F.col("__prev_del"), F.lit(False)))
+    orphans = (seq.where(F.col("is_tomb") & ~F.coalesce(F.col("prev_is_delete"), F.lit(False)))
                .withColumn("issue", F.lit("tombstone_without_delete")))
     return (dels.unionByName(orphans)
             .select("topic", "partition", "offset", F.col("key_text").alias("key"), "issue"))

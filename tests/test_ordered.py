@@ -57,3 +57,20 @@ def test_latest_per_key_breaks_ties_by_later_columns(spark):
     got = {r.id: r.v for r in ordered.latest_per_key(df, ["id"], ["lsn", "topic", "offset"], ["v"])
            .collect()}
     assert got == {1: "b", 2: "c"}
+
+
+def test_neighbors_match_lag_lead_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from rillet.operators.sequence import neighbors
+    rnd = random.Random(1)
+    rows = [("t", 7 if rnd.random() < 0.4 else rnd.choice([None, *range(40)]), i // 2, i % 2,
+             rnd.choice(["A", "B", None])) for i in range(6000)]
+    df = spark.createDataFrame(rows, "tb string, id long, lsn long, tie int, st string")
+    got = neighbors(df, ["tb", "id"], ["lsn", "tie"], ["st", "lsn"], partitions=12)
+    w = Window.partitionBy("tb", "id").orderBy("lsn", "tie")
+    want = df.select("*", F.lag("st").over(w).alias("prev_st"), F.lead("st").over(w).alias("next_st"),
+                     F.lag("lsn").over(w).alias("prev_lsn"), F.lead("lsn").over(w).alias("next_lsn"))
+    want = want.select(*got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
