@@ -75,13 +75,14 @@ def valid_changes(records: DataFrame, columns: list[str] | None = None) -> DataF
     """Valid change events, each record once.
 
     ``columns`` picks what to keep (the record id is always kept), so the
-    dedup shuffle carries only what the caller needs.
+    dedup shuffle carries only what the caller needs. The validity filter is
+    applied after the dedup: a filter above the parse would be pushed below
+    it and repeat the JSON parse for every condition, while above the
+    aggregation it reads the parsed fields once.
     """
-    parsed = parse_changes(records).where("valid")
-    if columns:
-        keep = list(dict.fromkeys(RECORD_ID + list(columns)))
-        parsed = parsed.select(*keep)
-    return parsed.dropDuplicates(RECORD_ID)
+    parsed = parse_changes(records)
+    keep = list(dict.fromkeys(RECORD_ID + list(columns or parsed.columns) + ["valid"]))
+    return parsed.select(*keep).dropDuplicates(RECORD_ID).where("valid").drop("valid")
 
 
 def route(records: DataFrame) -> DataFrame:
@@ -105,13 +106,13 @@ def rejects(records: DataFrame) -> DataFrame:
     value, ``not_envelope`` for JSON without a string table name or known op.
     ``raw`` is the decoded value.
     """
-    parsed = parse_changes(records).where(~F.col("valid"))
+    parsed = (parse_changes(records).select(*RECORD_ID, "text", "valid")
+              .dropDuplicates(RECORD_ID).where(~F.col("valid")))
     reason = (F.when(F.col("text") == "", F.lit("empty"))
               .when(F.try_parse_json("text").isNull(), F.lit("malformed"))
               .otherwise(F.lit("not_envelope")))
-    return (parsed.select("topic", "partition", "offset", reason.alias("reason"),
-                          F.col("text").alias("raw"))
-            .dropDuplicates(RECORD_ID))
+    return parsed.select("topic", "partition", "offset", reason.alias("reason"),
+                         F.col("text").alias("raw"))
 
 
 # --- declared row schemas -------------------------------------------------
