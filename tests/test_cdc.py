@@ -116,6 +116,6 @@ def test_encode_then_unwrap_gives_rows_back(spark, rows):
     events = cdc.encode_changes(df, "accounts", ["id"], "r")
     cols = [("id", "bigint", True), ("name", "string", False), ("amount", "decimal(18,2)", False)]
     back = cdc.decode_changes(events, cols)
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
     keys = events.select(F.get_json_object("key", "$.id").cast("long").alias("k"))
     assert sorted(r.k for r in keys.collect()) == sorted(r[0] for r in rows)
