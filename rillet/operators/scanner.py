@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.functions import json as J
 from rillet.functions.text import decode_utf8
@@ -140,3 +141,49 @@ def nesting_depth(msgs: DataFrame, max_levels: int = 16) -> Column:
         depth = depth + F.when(t.contains("<"), 1).otherwise(0)
         t = F.regexp_replace(t, "<[^<>]*>", "")
     return depth
+
+
+def lines_as_messages(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Any DataFrame with a JSON text column, shaped for the inference helpers."""
+    text = F.col(column).cast("string")
+    return lines.withColumn("text", text).withColumn(
+        "is_object", F.coalesce(F.from_json("text", "map<string,string>").isNotNull(), F.lit(False)))
+
+
+def _type_from_paths(paths: dict[str, str], prefix: str) -> T.DataType:
+    t = paths[prefix]
+    if t == "struct":
+        head = prefix + "."
+        names = sorted({p[len(head):].split(".")[0].split("[]")[0]
+                        for p in paths if p.startswith(head)})
+        return T.StructType([T.StructField(n, _type_from_paths(paths, head + n)) for n in names])
+    if t == "array":
+        elem = prefix + "[]"
+        return T.ArrayType(_type_from_paths(paths, elem) if elem in paths else T.StringType())
+    return T._parse_datatype_string(t)
+
+
+def inferred_schema(lines: DataFrame, column: str = "value") -> T.StructType:
+    """The union schema of the JSON objects in ``column`` (fields in name order).
+
+    The (path, type) table is computed on the executors; only that table,
+    one row per distinct field path, is read on the driver to build the type.
+    """
+    msgs = lines_as_messages(lines, column)
+    depth = msgs.where("is_object").agg(F.max(nesting_depth(msgs))).first()[0] or 1
+    rows = infer_schema(msgs, max(int(depth), 1)).collect()
+    paths = {r.path: r.type for r in rows}
+    tops = sorted(p for p in paths if "." not in p and "[]" not in p)
+    return T.StructType([T.StructField(p, _type_from_paths(paths, p)) for p in tops])
+
+
+def json_table(lines: DataFrame, column: str = "value", schema: T.StructType | str | None = None,
+               keep: list[str] | None = None) -> DataFrame:
+    """JSON object messages as a table: declared ``schema``, or the inferred union of fields.
+
+    Values that are not JSON objects give no row.
+    """
+    schema = schema if schema is not None else inferred_schema(lines, column)
+    msgs = lines_as_messages(lines, column).where("is_object")
+    parsed = msgs.select(*(keep or []), F.from_json("text", schema).alias("__r"))
+    return parsed.select(*(keep or []), "__r.*")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import ordered, scanner
 from rillet.plans.tables import load
+from rillet.sources.records import dedup_records
 
 
 def _msgs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,11 @@ def json_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("partition", "offset", "device", "at", "arrived",
                     F.floor((F.unix_micros("arrived") - F.unix_micros("at")) / 1_000_000)
                     .cast("bigint").alias("delay_s")))
+
+
+def json_table_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scanner messages as a table whose columns are the inferred union of their fields."""
+    recs = load(spark, data_dir, "json_records")
+    lines = dedup_records(recs).select("partition", "offset",
+                                       scanner.decode_utf8("value").alias("value"))
+    return scanner.json_table(lines, keep=["partition", "offset"])

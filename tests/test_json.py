@@ -63,3 +63,13 @@ def test_typed_readings_and_rejects(spark):
     reasons = {r.offset: r.reason for r in m.where(~F.col("is_object"))
                .select("offset", scanner.reject_reason().alias("reason")).collect()}
     assert reasons == {2: "malformed", 3: "empty", 4: "null", 5: "not_object"}
+
+
+def test_json_table_infers_union_of_fields(spark):
+    # Messages made up for the test.
+    df = spark.createDataFrame([('{"a":1,"b":{"c":"x"}}',), ('{"a":2.5,"d":[true]}',), ("[1]",),
+                                ("oops",)], "value string")
+    out = scanner.json_table(df)
+    assert out.schema.simpleString() == \
+        "struct<a:double,b:struct<c:string>,d:array<boolean>>"
+    assert sorted(r.a for r in out.collect()) == [1.0, 2.5]
