@@ -132,3 +132,87 @@ def neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list[str]
     out_cols = df.columns + [x for c in carry for x in (f"prev_{c}", f"next_{c}")]
     inner = local.where(~(F.col("__first") | F.col("__last"))).select(*out_cols)
     return inner.unionByName(fixed.select(*out_cols))
+
+
+def _running_local(keys: list[str], col: str, how: str, inclusive: bool, out: str):
+    def fn(batches):
+        from pyspark import TaskContext
+        pid = TaskContext.get().partitionId()
+        carry_key, carry_val, first_key, started = None, None, None, False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            keyvals = [tuple(None if pd.isna(x) else x for x in kv)
+                       for kv in zip(*[pdf[k] for k in keys])]
+            incl, excl, edge = [], [], []
+            for kv, v in zip(keyvals, pdf[col].tolist()):
+                if not started:
+                    first_key, started = kv, True
+                if kv != carry_key:
+                    carry_key, carry_val = kv, None
+                excl.append(carry_val)
+                if not pd.isna(v):
+                    carry_val = v if (how == "last" or carry_val is None) else min(carry_val, v)
+                incl.append(carry_val)
+                edge.append(kv == first_key)
+            o = pdf.copy()
+            o[out] = pd.Series(incl if inclusive else excl, dtype=object)
+            o["__incl"] = pd.Series(incl, dtype=object)
+            o["__pid"] = pid
+            o["__edge_key"] = edge
+            yield o
+    return fn
+
+
+def running(df: DataFrame, keys: list[str], order: list[str], col: str, out: str,
+            how: str = "last", following: bool = False, inclusive: bool = True,
+            partitions: int | None = None) -> DataFrame:
+    """Running value of ``col`` within each key in ``order``, as column ``out``.
+
+    ``how="last"`` carries the last non-null value (a forward fill);
+    ``how="min"`` the running minimum. ``following=True`` runs from the end of
+    each key backwards (e.g. the minimum over later rows); ``inclusive=False``
+    leaves the row's own value out.
+
+    A key may span several range partitions. Each partition computes its
+    running values batch by batch; then the rows of the key it starts with
+    are combined with the carry of the earlier partitions of that key, taken
+    from one summary row per partition (the running value at its last row).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    direction = [F.col(c).desc() if following else F.col(c).asc() for c in keys + order]
+    ranged = df.repartitionByRange(n, *direction).sortWithinPartitions(*direction)
+    dt = df.schema[col].dataType
+    schema = T.StructType(list(df.schema.fields) + [
+        T.StructField(out, dt), T.StructField("__incl", dt),
+        T.StructField("__pid", T.IntegerType()), T.StructField("__edge_key", T.BooleanType())])
+    local = ranged.mapInPandas(_running_local(keys, col, how, inclusive, out), schema)
+    checkpoint_root(spark)
+    local = local.checkpoint(eager=True)
+
+    position = F.struct(*[F.col(c) for c in keys + order])
+    last_of = F.min_by if following else F.max_by
+    summary = (local.groupBy("__pid")
+               .agg(last_of(F.struct(F.struct(*keys).alias("k"), F.col("__incl").alias("v")),
+                            position).alias("__s"))
+               .select(F.col("__pid").alias("__src"), F.col("__s.k").alias("__k"),
+                       F.col("__s.v").alias("__summary_v")))
+    edges = (local.where("__edge_key").select("__pid", F.struct(*keys).alias("__k"))
+             .distinct())
+    summary = F.broadcast(summary)
+    pairs = (edges.join(summary, edges["__k"].eqNullSafe(summary["__k"]))
+             .where(F.col("__src") < F.col("__pid")))
+    if how == "last":
+        link = (pairs.where(F.col("__summary_v").isNotNull()).groupBy("__pid")
+                .agg(F.max_by("__summary_v", "__src").alias("__carry_in")))
+        combine = F.coalesce(F.col(out), F.col("__carry_in"))
+    else:
+        link = pairs.groupBy("__pid").agg(F.min("__summary_v").alias("__carry_in"))
+        combine = F.least(F.col(out), F.col("__carry_in"))
+    cols = df.columns + [out]
+    edge_rows = local.where("__edge_key").join(F.broadcast(link), "__pid", "left")
+    fixed = edge_rows.withColumn(out, combine)
+    inner = local.where(~F.col("__edge_key")).select(*cols)
+    return inner.unionByName(fixed.select(*cols))

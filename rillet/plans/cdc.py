@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import decode_utf8
 from rillet.functions.time import floor_time, millis_between
 from rillet.operators import batch_sql, cdc, ordered
-from rillet.operators.sequence import neighbors
+from rillet.operators.sequence import neighbors, running
 from rillet.plans.tables import load
 from rillet.sources.records import RECORD_ID, dedup_records
 from rillet.sources.records import topic_replay as _replay
@@ -270,10 +270,10 @@ def cdc_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that arrived after a newer change (greater lsn) of the same row."""
-    ch = _keyed(spark, data_dir, ["lsn", "ts_ms", "timestamp"])
-    w = (Window.partitionBy("table_name", "id").orderBy("lsn")
-         .rangeBetween(1, Window.unboundedFollowing))
-    seq = ch.withColumn("__later_min", F.min("timestamp").over(w))
+    ch = _keyed(spark, data_dir, ["lsn", "ts_ms", "timestamp"]).select(
+        "table_name", "id", *cdc.CHANGE_ORDER, "timestamp", "ts_ms")
+    seq = running(ch, ["table_name", "id"], cdc.CHANGE_ORDER, "timestamp", "__later_min",
+                  how="min", following=True, inclusive=False)
     return (seq.where(F.col("__later_min") < F.col("timestamp"))
             .select("table_name", "id", "lsn", F.col("timestamp").alias("arrived"),
                     millis_between(F.col("timestamp"), F.col("ts_ms")).alias("delay_ms")))
@@ -283,15 +283,14 @@ def cdc_shipment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of changes per shipment separated by 30 minutes or more of quiet."""
     ch = _keyed(spark, data_dir, ["ts_ms"]).where(F.col("table_name") == SHIPMENTS)
     ev = ch.select("id", F.timestamp_millis("ts_ms").alias("t"), "topic", "partition", "offset")
-    w = Window.partitionBy("id").orderBy("t", "topic", "partition", "offset")
-    gap = F.col("t") - F.lag("t").over(w)
-    starts = ev.withColumn("__new", F.when(gap.isNull() | (gap >= F.expr("INTERVAL 30 MINUTES")), 1)
-                           .otherwise(0))
-    sess = starts.withColumn("__s", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (sess.groupBy("id", "__s")
-            .agg(F.min("t").alias("session_start"), F.max("t").alias("session_end"),
-                 F.count(F.lit(1)).alias("changes"))
-            .drop("__s"))
+    order = ["t", "topic", "partition", "offset"]
+    ev = neighbors(ev, ["id"], order, ["t"])
+    gap = F.col("t") - F.col("prev_t")
+    starts = ev.withColumn("__start", F.when(
+        F.col("prev_t").isNull() | (gap >= F.expr("INTERVAL 30 MINUTES")), F.col("t")))
+    sess = running(starts.drop("prev_t", "next_t"), ["id"], order, "__start", "session_start")
+    return (sess.groupBy("id", "session_start")
+            .agg(F.max("t").alias("session_end"), F.count(F.lit(1)).alias("changes")))
 
 
 def cdc_courier_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +298,7 @@ def cdc_courier_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     ch = _keyed(spark, data_dir, ["lsn"])
     images = ch.where(F.col("op").isin(cdc.ROW_IMAGE_OPS))
     ships = (images.where(F.col("table_name") == SHIPMENTS)
-             .select(F.col("id").alias("ship_id"), "lsn",
+             .select(F.col("id").alias("ship_id"), "lsn", "topic", "partition", "offset",
                      F.try_variant_get("after", "$.courier_id", "bigint").alias("courier_id"))
              .where(F.col("courier_id").isNotNull()))
     cour = (images.where(F.col("table_name") == COURIERS)
@@ -310,22 +309,27 @@ def cdc_courier_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_join(ships: DataFrame, cour: DataFrame) -> DataFrame:
-    """Latest courier version with lsn not above each shipment change's lsn."""
-    left = ships.select("courier_id", "lsn", F.lit(1).alias("__side"), "ship_id",
-                        F.lit(None).cast("struct<courier_name:string,courier_region:string>")
-                        .alias("__c"))
-    right = cour.select("courier_id", "lsn", F.lit(0).alias("__side"),
-                        F.lit(None).cast("bigint").alias("ship_id"),
-                        F.struct("courier_name", "courier_region").alias("__c"))
+    """Latest courier version with lsn not above each shipment change's lsn.
+
+    Both sides are put in one sequence per courier id, ordered by lsn with
+    courier versions before shipment changes at an equal lsn, and the latest
+    courier version is carried forward (``running``), so a courier with a
+    large share of shipments is spread over several tasks.
+    """
+    version = F.to_json(F.struct("courier_name", "courier_region"), {"ignoreNullFields": "false"})
+    left = ships.select("courier_id", "lsn", F.lit(1).alias("__side"), "topic", "partition",
+                        "offset", "ship_id", F.lit(None).cast("string").alias("__c"))
+    right = cour.select("courier_id", "lsn", F.lit(0).alias("__side"), "topic", "partition",
+                        "offset", F.lit(None).cast("bigint").alias("ship_id"),
+                        version.alias("__c"))
     both = left.unionByName(right)
-    # Couriers sort before shipments at an equal lsn, so "not above" holds.
-    w = (Window.partitionBy("courier_id").orderBy("lsn", "__side")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    filled = both.withColumn("__cur", F.last("__c", ignorenulls=True).over(w))
+    filled = running(both, ["courier_id"], ["lsn", "__side", "topic", "partition", "offset"],
+                     "__c", "__cur")
+    cur = F.from_json("__cur", "courier_name string, courier_region string")
     return (filled.where(F.col("__side") == 1)
             .select(F.col("ship_id").alias("id"), "lsn", "courier_id",
-                    F.col("__cur.courier_name").alias("courier_name"),
-                    F.col("__cur.courier_region").alias("courier_region")))
+                    cur["courier_name"].alias("courier_name"),
+                    cur["courier_region"].alias("courier_region")))
 
 
 def cdc_tombstone_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,30 @@ def test_neighbors_match_lag_lead_with_a_hot_key(spark):
     want = want.select(*got.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _running_rows(spark):
+    rnd = random.Random(5)
+    rows = [(7 if rnd.random() < 0.4 else rnd.choice([None, *range(30)]), i,
+             rnd.choice([None, None, rnd.randrange(1000)])) for i in range(5000)]
+    return spark.createDataFrame(rows, "k long, o long, v long")
+
+
+def test_running_last_and_min_match_windows(spark):
+    from pyspark.sql import Window
+
+    from rillet.operators.sequence import running
+    df = _running_rows(spark)
+    w = Window.partitionBy("k").orderBy("o")
+    cases = [
+        ("last", False, True, F.last("v", ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, 0))),
+        ("min", True, False, F.min("v").over(w.rowsBetween(1, Window.unboundedFollowing))),
+        ("min", False, True, F.min("v").over(w.rowsBetween(Window.unboundedPreceding, 0))),
+    ]
+    for how, following, inclusive, expr in cases:
+        got = running(df, ["k"], ["o"], "v", "r", how=how, following=following,
+                      inclusive=inclusive, partitions=11)
+        want = df.withColumn("r", expr)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0, (how, following, inclusive)
