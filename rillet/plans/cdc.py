@@ -10,6 +10,7 @@ from rillet.functions.time import floor_time, millis_between
 from rillet.operators import batch_sql, cdc, ordered
 from rillet.operators.sequence import neighbors, running
 from rillet.plans.tables import load
+from rillet.session import checkpoint_root
 from rillet.sources.records import RECORD_ID, dedup_records
 from rillet.sources.records import topic_replay as _replay
 
@@ -24,7 +25,12 @@ def cdc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = batch_sql.registered_queries(load(spark, data_dir, "query_registry"))
     changes = cdc.valid_changes(_changes(spark, data_dir),
                                 ["batch_start", "table_name", "op", "after"])
-    return batch_sql.cdc_sql(changes, queries, schemas)
+    # Every query reads the same parsed row images: write them once to the
+    # checkpoint folder instead of parsing the records again per query.
+    changes = changes.where(F.col("table_name").isin(list(schemas))
+                            & F.col("op").isin(cdc.ROW_IMAGE_OPS))
+    checkpoint_root(spark)
+    return batch_sql.cdc_sql(changes.checkpoint(), queries, schemas)
 
 
 def cdc_flagship_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
