@@ -347,17 +347,21 @@ def cdc_tombstone_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tombs = (_changes(spark, data_dir).where(F.col("value").isNull())
              .select("topic", "partition", "offset", "key",
                      F.lit(False).alias("is_delete"), F.lit(True).alias("is_tomb")))
-    recs = (parsed.unionByName(tombs).where(F.col("key").isNotNull())
-            .dropDuplicates(RECORD_ID)
-            .withColumn("key_text", decode_utf8("key")))
-    seq = neighbors(recs.drop("key"), ["topic", "partition", "key_text"], ["offset"],
-                    ["is_tomb", "is_delete"])
+    recs = (parsed.unionByName(tombs).dropDuplicates(RECORD_ID)
+            .withColumn("key_text", decode_utf8("key")).drop("key"))
+    # A delete without a record key can never be paired.
+    keyless = (recs.where(F.col("key_text").isNull() & F.col("is_delete"))
+               .withColumn("issue", F.lit("delete_without_tombstone")))
+    seq = neighbors(recs.where(F.col("key_text").isNotNull()),
+                    ["topic", "partition", "key_text"], ["offset"], ["is_tomb", "is_delete"])
     dels = (seq.where(F.col("is_delete") & ~F.coalesce(F.col("next_is_tomb"), F.lit(False)))
             .withColumn("issue", F.lit("delete_without_tombstone")))
     orphans = (seq.where(F.col("is_tomb") & ~F.coalesce(F.col("prev_is_delete"), F.lit(False)))
                .withColumn("issue", F.lit("tombstone_without_delete")))
-    return (dels.unionByName(orphans)
-            .select("topic", "partition", "offset", F.col("key_text").alias("key"), "issue"))
+    cols = ["topic", "partition", "offset", "key_text", "issue"]
+    return (dels.select(*cols).unionByName(orphans.select(*cols))
+            .unionByName(keyless.select(*cols))
+            .withColumnRenamed("key_text", "key"))
 
 
 def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

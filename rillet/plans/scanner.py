@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions import json as J
 from rillet.operators import ordered, scanner
 from rillet.plans.tables import load
 from rillet.sources.records import dedup_records
@@ -69,8 +70,12 @@ def json_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_seq_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing sequence numbers per scanner."""
-    t = scanner.typed_readings(_msgs(spark, data_dir))
-    seqs = t.where(F.col("seq").isNotNull()).select("device", "seq")
+    msgs = _msgs(spark, data_dir).where("is_object")
+    seq = F.col("m.seq")
+    seqs = (msgs.where(J.variant_kind(seq) == "integer")
+            .select(F.try_variant_get("m.device", "$", "string").alias("device"),
+                    F.try_variant_get(seq, "$", "bigint").alias("seq"))
+            .where(F.col("seq").isNotNull()))
     return ordered.missing_runs(seqs, ["device"], "seq")
 
 
