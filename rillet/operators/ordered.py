@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-DEFAULT_SALTS = 32
+DEFAULT_SALTS = 256
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str],

@@ -85,33 +85,63 @@ def cdc_sql(stream: DataFrame, queries: dict[str, list[tuple[int, str]]],
 REPLICA_VALUES = ["lsn", "topic", "partition", "offset", "op", "after"]
 
 
-def replica(stream: DataFrame, schemas: dict[str, list[tuple[str, str, bool]]],
-            state_dir: str, rejects_dir: str, checkpoint: str,
-            trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch's changes into the stored replicas of the captured tables.
+def merge_changes(batch: DataFrame, batch_id: int, declared: list[str], state_dir: str,
+                  rejects_dir: str) -> str:
+    """Merge one micro-batch of records into the replica state; returns the new version path.
 
     The state keeps, per table and key, the last change by (lsn, topic,
     partition, offset), deletes included, so a late older change never
     overwrites a newer one or revives a deleted row. Version ``v=N`` is
-    written from the last committed version before N and the batch.
+    written from the last committed version before N and the batch, so a
+    replayed batch rewrites the same version.
     """
+    spark = batch.sparkSession
+    parsed = cdc.parse_changes(batch)
+    write_batch(parsed.where(~F.col("valid")).select(
+        "topic", "partition", "offset", F.col("text").alias("raw")), rejects_dir, batch_id)
+    ch = cdc.with_row_key(parsed.where(F.col("valid") & F.col("table_name").isin(declared)))
+    last = ordered.latest_per_key(ch.where(F.col("id").isNotNull()),
+                                  ["table_name", "id"], cdc.CHANGE_ORDER, REPLICA_VALUES)
+    prev_v = tables.latest_version(spark, state_dir, before=batch_id)
+    if prev_v is not None:
+        prev = spark.read.parquet(tables.version_path(state_dir, prev_v))
+        last = ordered.latest_per_key(last.unionByName(prev.select(*last.columns)),
+                                      ["table_name", "id"], cdc.CHANGE_ORDER, REPLICA_VALUES)
+    path = tables.version_path(state_dir, batch_id)
+    last.write.mode("overwrite").partitionBy("table_name").parquet(path)
+    return path
+
+
+def replica(stream: DataFrame, schemas: dict[str, list[tuple[str, str, bool]]],
+            state_dir: str, rejects_dir: str, checkpoint: str,
+            trigger: dict | None = None) -> StreamingQuery:
+    """Merge each micro-batch's changes into the stored replicas of the captured tables."""
     declared = list(schemas)
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        merge_changes(batch, batch_id, declared, state_dir, rejects_dir)
+    return incremental_run(deduplicated(stream), process, checkpoint, trigger)
+
+
+def live_status_counts(stream: DataFrame, state_dir: str, out_dir: str, rejects_dir: str,
+                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Current shipments and exact declared value per status, rewritten after each batch.
+
+    The current rows live in the replica state (see ``merge_changes``); each
+    micro-batch merges its changes, then writes the per-status totals of the
+    new state to ``out_dir/batch_id=N``.
+    """
+    cols = [("status", "string", False), ("declared_value", "decimal(18,2)", False)]
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = cdc.parse_changes(batch)
-        write_batch(parsed.where(~F.col("valid")).select(
-            "topic", "partition", "offset", F.col("text").alias("raw")), rejects_dir, batch_id)
-        ch = cdc.with_row_key(parsed.where(F.col("valid") & F.col("table_name").isin(declared)))
-        last = ordered.latest_per_key(ch.where(F.col("id").isNotNull()),
-                                      ["table_name", "id"], cdc.CHANGE_ORDER, REPLICA_VALUES)
-        prev_v = tables.latest_version(spark, state_dir, before=batch_id)
-        if prev_v is not None:
-            prev = spark.read.parquet(tables.version_path(state_dir, prev_v))
-            last = ordered.latest_per_key(last.unionByName(prev), ["table_name", "id"],
-                                          cdc.CHANGE_ORDER, REPLICA_VALUES)
-        last.write.mode("overwrite").partitionBy("table_name").parquet(
-            tables.version_path(state_dir, batch_id))
+        path = merge_changes(batch, batch_id, ["shipments"], state_dir, rejects_dir)
+        cur = (spark.read.parquet(path).where(F.col("op") != "d")
+               .select(*cdc.typed_image("after", cols)))
+        totals = (cur.groupBy("status")
+                  .agg(F.count(F.lit(1)).alias("shipments"),
+                       F.sum("declared_value").cast("decimal(38,2)").alias("declared_total")))
+        write_batch(totals, out_dir, batch_id)
     return incremental_run(deduplicated(stream), process, checkpoint, trigger)
 
 

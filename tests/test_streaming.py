@@ -140,3 +140,56 @@ def test_word_count_total_keeps_state_across_restarts(spark, sf001, tmp_dir):
     got = out.where(F.col("batch_id") == last).select("word", "count")
     want = text_plans.word_count_total(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_alerts_words_and_publish_jobs_match_batch_queries(spark, sf001, tmp_dir):
+    changes = topic_stream(spark, f"{sf001}/change_records.parquet")
+    run_until_caught_up(jobs.stock_alerts(changes, f"{tmp_dir}/alerts", f"{tmp_dir}/ck1", ONCE))
+    got = spark.read.parquet(f"{tmp_dir}/alerts")
+    want = cdc_plans.cdc_stock_alerts(spark, sf001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+    texts = f"{sf001}/text_records.parquet"
+    run_until_caught_up(jobs.words_view(topic_stream(spark, texts), f"{tmp_dir}/words",
+                                        f"{tmp_dir}/ck2", ONCE))
+    got = spark.read.parquet(f"{tmp_dir}/words").select("batch_start", "word")
+    want = text_plans.words_view_batches(spark, sf001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+    run_until_caught_up(jobs.split_stamp_publish(topic_stream(spark, texts), "ops.words",
+                                                 f"{tmp_dir}/pub", f"{tmp_dir}/ck3", ONCE))
+    got = spark.read.parquet(f"{tmp_dir}/pub").select(
+        "topic", "key", F.col("value").cast("string").alias("value"))
+    want = text_plans.split_stamp_publish(spark, sf001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+    run_until_caught_up(jobs.expr_chain(topic_stream(spark, texts), text_plans.UPPER_CHAIN,
+                                        text_plans.UPPER_TOPIC, f"{tmp_dir}/upper",
+                                        f"{tmp_dir}/ck4", ONCE))
+    got = spark.read.parquet(f"{tmp_dir}/upper").select(
+        "topic", F.col("value").cast("string").alias("value"))
+    want = text_plans.expr_chain_stream(spark, sf001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_stream_jobs_require_a_checkpoint(spark, sf001):
+    stream_df = topic_stream(spark, f"{sf001}/change_records.parquet")
+    with pytest.raises(ValueError):
+        incremental_run(stream_df, lambda b, i: None, "")
+    with pytest.raises(ValueError):
+        jobs.mirror(stream_df, "", "/nowhere", "/nowhere-ckpt")
+
+
+def test_live_status_counts_keep_state_across_restarts(spark, sf001, hourly, tmp_dir):
+    base, paths = hourly
+    src = f"{tmp_dir}/src"
+    for upto in (1, len(paths)):
+        publish(paths, src, upto)
+        run_until_caught_up(jobs.live_status_counts(stream(spark, src), f"{tmp_dir}/state",
+                                                    f"{tmp_dir}/out", f"{tmp_dir}/rej",
+                                                    f"{tmp_dir}/ck", ONCE))
+    out = spark.read.parquet(f"{tmp_dir}/out")
+    last = out.agg(F.max("batch_id")).first()[0]
+    got = out.where(F.col("batch_id") == last).drop("batch_id")
+    want = cdc_plans.cdc_live_status_counts(spark, sf001)
+    assert sorted(got.collect()) == sorted(want.collect())
