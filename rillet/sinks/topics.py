@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.sources.records import KAFKA_PREFIX, kafka_options
+from rillet.sources.records import KAFKA_PREFIX
 
 # JSON text of rows: nulls written, times in UTC ISO-8601 with microseconds.
 JSON_OPTIONS = {
@@ -59,5 +59,3 @@ def stream_messages(messages: DataFrame, endpoint: str, checkpoint: str,
         return w.format("kafka").options(**opts).start()
     return w.format("parquet").option("path", endpoint).start()
 
-
-__all__ = ["publish_rows", "as_messages", "write_messages", "stream_messages", "kafka_options"]
