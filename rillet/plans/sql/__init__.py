@@ -2,7 +2,8 @@
 
 Each file computes one query's result directly from the stored tables,
 registered as views under their table names. Tests compare the Spark queries
-with these. The files assume record values that are valid UTF-8.
+with these. The files assume record values that are valid UTF-8 and JSON
+objects without repeated keys.
 """
 
 from __future__ import annotations
