@@ -208,3 +208,27 @@ def ignored_requests(connectors: DataFrame, log: DataFrame) -> DataFrame:
 
 def order_of() -> Column:
     return F.struct("requested_at", "request_id")
+
+
+def invalid_rows(connectors: DataFrame) -> DataFrame:
+    """Stored connector rows with a config problem (row by row), for quarantine.
+
+    Adds ``problems``: the problem names of the row (null_config,
+    unparsable, missing, not_string).
+    """
+    e = J.object_entries(F.col("config"))
+    keys = F.transform(e, lambda x: x["key"])
+    required = F.array(*[F.lit(k) for k in REQUIRED_SETTINGS])
+    bad_value = F.exists(e, lambda x: ~J.variant_kind(x["value"], x["raw"]).isin("string", "object"))
+    problems = F.filter(F.array(
+        F.when(F.col("config").isNull(), F.lit("null_config")),
+        F.when(F.col("config").isNotNull() & e.isNull(), F.lit("unparsable")),
+        F.when(F.size(F.array_except(required, keys)) > 0, F.lit("missing")),
+        F.when(bad_value, F.lit("not_string"))), lambda p: p.isNotNull())
+    return (connectors.withColumn("problems", problems)
+            .where(F.size("problems") > 0))
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a resulting connector table (or quarantine) to a new location."""
+    df.write.mode("overwrite").parquet(path)

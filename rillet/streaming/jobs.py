@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rillet.functions.time import batch_start, floor_time
-from rillet.operators import batch_sql, cdc, ordered, words
+from rillet.operators import batch_sql, cdc, ordered, scanner, words
 from rillet.sinks.topics import as_messages, stream_messages
 from rillet.sources.records import RECORD_ID
 from rillet.streaming import tables
@@ -287,3 +287,25 @@ def windowed_changes(stream: DataFrame, out_dir: str, checkpoint: str,
     w = (out.writeStream.format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     return (w.trigger(**trigger) if trigger else w).start()
+
+
+# --- JSON messages ------------------------------------------------------------
+
+def json_table(stream: DataFrame, out_dir: str, rejects_dir: str, checkpoint: str,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Typed scanner readings per micro-batch, with non-object messages set aside.
+
+    Readings go to ``out_dir/batch_id=N``; records whose value is no JSON
+    object go to ``rejects_dir/batch_id=N`` with the reason (null, empty,
+    malformed, not_object) and the raw text.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        msgs = scanner.messages(batch).persist()
+        try:
+            write_batch(scanner.typed_readings(msgs), out_dir, batch_id)
+            write_batch(msgs.where(~F.col("is_object")).select(
+                "partition", "offset", scanner.reject_reason().alias("reason"),
+                F.col("text").alias("raw")), rejects_dir, batch_id)
+        finally:
+            msgs.unpersist()
+    return incremental_run(deduplicated(stream), process, checkpoint, trigger)

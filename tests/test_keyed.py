@@ -114,3 +114,10 @@ def test_sync_adds_one_row_per_name(spark, odd):
     des = {r.name for r in spark.read.parquet(f"{odd}/connectors.parquet").collect()}
     assert {r.name for r in got if r.action == "add"} == des - run
     assert {r.name for r in got if r.action == "delete"} == run - des
+
+
+def test_quarantine_rows_match_problem_list(spark, odd):
+    conn = spark.read.parquet(f"{odd}/connectors.parquet").select("name", "config")
+    quarantined = C.invalid_rows(conn)
+    names_with_problems = {r.name for r in C.config_problems(conn).collect()}
+    assert {r.name for r in quarantined.collect()} == names_with_problems

@@ -193,3 +193,14 @@ def test_live_status_counts_keep_state_across_restarts(spark, sf001, hourly, tmp
     got = out.where(F.col("batch_id") == last).drop("batch_id")
     want = cdc_plans.cdc_live_status_counts(spark, sf001)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_json_table_job_writes_readings_and_rejects(spark, sf001, tmp_dir):
+    from rillet.plans import scanner as scanner_plans
+    src = topic_stream(spark, f"{sf001}/json_records.parquet")
+    run_until_caught_up(jobs.json_table(src, f"{tmp_dir}/t", f"{tmp_dir}/r", f"{tmp_dir}/ck", ONCE))
+    got = spark.read.parquet(f"{tmp_dir}/t").drop("batch_id")
+    want = scanner_plans.json_table(spark, sf001)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+    rej = spark.read.parquet(f"{tmp_dir}/r").drop("batch_id")
+    assert rej.count() == scanner_plans.json_rejects(spark, sf001).count()
