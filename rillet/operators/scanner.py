@@ -42,12 +42,15 @@ def number_or_null(v: Column, dtype: str = "double") -> Column:
     return F.when(J.is_number(v), F.try_variant_get(v, "$", dtype))
 
 
-def typed_readings(msgs: DataFrame) -> DataFrame:
-    """The declared reading table from parsed messages (objects only)."""
+def typed_readings(msgs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The declared reading table from parsed messages (objects only).
+
+    ``keep`` names message columns to carry along (e.g. the arrival timestamp).
+    """
     def m(f: str) -> Column:
         return F.col(f"m.{f}")
     return (msgs.where("is_object").select(
-        "partition", "offset",
+        "partition", "offset", *(keep or []),
         F.try_variant_get(m("device"), "$", "string").alias("device"),
         number_or_null(m("seq"), "bigint").alias("seq"),
         number_or_null(m("reading")).alias("reading"),

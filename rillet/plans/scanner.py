@@ -81,10 +81,8 @@ def json_seq_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose own time lies more than five minutes before their arrival."""
-    msgs = _msgs(spark, data_dir)
-    t = scanner.typed_readings(msgs).join(
-        msgs.select("partition", "offset", F.col("timestamp").alias("arrived")),
-        ["partition", "offset"])
+    t = scanner.typed_readings(_msgs(spark, data_dir), keep=["timestamp"]) \
+        .withColumnRenamed("timestamp", "arrived")
     late = F.col("arrived") > F.col("at") + F.expr("INTERVAL 5 MINUTES")
     return (t.where(F.col("at").isNotNull() & late)
             .select("partition", "offset", "device", "at", "arrived",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.text import STAMP_FORMAT, decode_utf8
+from rillet.functions.text import STAMP_FORMAT, decode_utf8, split_tokens
 from rillet.functions.time import floor_time
 from rillet.operators import ordered, words
 from rillet.plans.tables import load
@@ -62,16 +62,12 @@ def word_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-empty tokens and estimated distinct words per 10-minute window."""
     lines = _lines(spark, data_dir).select(floor_time("timestamp", 600).alias("window_start"),
                                            "value")
-    toks = words.split_words(lines, keep=["window_start"], with_pos=False)
-    per_window = (toks.groupBy("window_start")
-                  .agg(F.count(F.when(F.col("word") != "", 1)).alias("tokens"),
-                       F.approx_count_distinct(F.when(F.col("word") != "", F.col("word")), 0.01)
-                       .alias("distinct_words")))
-    # Windows whose lines hold no token at all still report zero.
-    windows = lines.select("window_start").distinct()
-    return (windows.join(per_window, "window_start", "left")
-            .select("window_start", F.coalesce("tokens", F.lit(0)).alias("tokens"),
-                    F.coalesce("distinct_words", F.lit(0)).alias("distinct_words")))
+    # explode_outer keeps lines without tokens, so their window still reports.
+    toks = lines.select("window_start", F.explode_outer(split_tokens("value")).alias("word"))
+    word = F.when(F.col("word") != "", F.col("word"))
+    return (toks.groupBy("window_start")
+            .agg(F.count(word).alias("tokens"),
+                 F.approx_count_distinct(word, 0.01).alias("distinct_words")))
 
 
 def split_stamp_publish(spark: SparkSession, data_dir: str) -> DataFrame:
