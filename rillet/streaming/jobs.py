@@ -12,6 +12,7 @@ largest lag between partitions of the consumed topics.
 from __future__ import annotations
 
 import calendar
+import datetime as dt
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -55,31 +56,71 @@ def mirror(stream: DataFrame, topic: str, endpoint: str, checkpoint: str,
 
 # --- registered SQL per batch ---------------------------------------------
 
+PENDING_COLUMNS = ["topic", "partition", "offset", "timestamp", "batch_start", "table_name",
+                   "op", "after"]
+
+
 def cdc_sql(stream: DataFrame, queries: dict[str, list[tuple[int, str]]],
             schemas: dict[str, list[tuple[str, str, bool]]], out_dir: str,
-            rejects_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+            rejects_dir: str, checkpoint: str, trigger: dict | None = None,
+            pending_dir: str | None = None, lateness_s: int = 60) -> StreamingQuery:
     """Run every registered query on each 4-second batch of its table's new row images.
 
     Per micro-batch: invalid records go to ``rejects_dir/batch_id=N``; each
-    query's results go to ``out_dir/batch_id=N/query_id=Q`` (with a live
-    4-second trigger, a micro-batch is one batch). One folder per 4-second
-    window would mean many tiny files, so the window is a column.
-    The envelope is parsed once per micro-batch whatever the number of queries.
+    query's results go to ``out_dir/batch_id=N/query_id=Q``. The envelope is
+    parsed once per micro-batch whatever the number of queries.
+
+    A 4-second window can straddle micro-batches. With ``pending_dir``, a
+    window is run only once it is complete: when it ends more than
+    ``lateness_s`` before the newest arrival seen. Rows of later windows are
+    kept in ``pending_dir/v=N`` (rewritten by a replayed batch) and joined to
+    the next micro-batch; ``flush_cdc_sql`` runs what is left after a stop.
+    Without ``pending_dir`` each micro-batch's windows run as they are.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         parsed = cdc.parse_changes(batch).persist()
         try:
             rej = parsed.where(~F.col("valid"))
             write_batch(rej.select("topic", "partition", "offset", "timestamp",
                                    F.col("text").alias("raw")), rejects_dir, batch_id)
-            changes = parsed.where("valid")
-            res = batch_sql.cdc_sql(changes, queries, schemas)
+            changes = (parsed.where(F.col("valid") & F.col("op").isin(cdc.ROW_IMAGE_OPS)
+                                    & F.col("table_name").isin(list(schemas)))
+                       .select(*PENDING_COLUMNS))
+            if pending_dir is None:
+                ready = changes
+            else:
+                prev = tables.latest_version(spark, pending_dir, before=batch_id)
+                if prev is not None:
+                    changes = changes.unionByName(
+                        spark.read.parquet(tables.version_path(pending_dir, prev)))
+                # One value reaches the driver: the newest arrival in play.
+                newest = changes.agg(F.max("timestamp")).first()[0]
+                cut = newest - dt.timedelta(seconds=lateness_s) if newest else None
+                complete = (F.col("batch_start") + F.expr("INTERVAL 4 SECONDS")
+                            <= F.lit(cut)) if cut else F.lit(False)
+                ready = changes.where(complete)
+                changes.where(~complete).write.mode("overwrite").parquet(
+                    tables.version_path(pending_dir, batch_id))
+            res = batch_sql.cdc_sql(ready, queries, schemas)
             write_batch(res, out_dir, batch_id, ["query_id"])
         finally:
             parsed.unpersist()
     return incremental_run(deduplicated(stream), process, checkpoint, trigger)
 
 
+def flush_cdc_sql(spark: SparkSession, queries: dict[str, list[tuple[int, str]]],
+                  schemas: dict[str, list[tuple[str, str, bool]]], out_dir: str,
+                  pending_dir: str) -> None:
+    """Run the held-back windows after the stream has stopped (end of a bounded replay)."""
+    last = tables.latest_version(spark, pending_dir)
+    if last is None:
+        return
+    rows = spark.read.parquet(tables.version_path(pending_dir, last))
+    res = batch_sql.cdc_sql(rows, queries, schemas)
+    write_batch(res, out_dir, last + 1, ["query_id"])
+
+
 # --- replicas -----------------------------------------------------------------
 
 REPLICA_VALUES = ["lsn", "topic", "partition", "offset", "op", "after"]

@@ -204,3 +204,33 @@ def test_json_table_job_writes_readings_and_rejects(spark, sf001, tmp_dir):
     assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
     rej = spark.read.parquet(f"{tmp_dir}/r").drop("batch_id")
     assert rej.count() == scanner_plans.json_rejects(spark, sf001).count()
+
+
+def test_cdc_sql_stream_holds_back_open_windows(spark, sf001, tmp_dir):
+    """Files cut in the middle of 4-second windows: results still equal the replay."""
+    recs = spark.read.schema(RECORD_SCHEMA).parquet(f"{sf001}/change_records.parquet")
+    src = f"{tmp_dir}/src"
+    # Cut points that fall inside 4-second windows.
+    cuts = ["2026-03-02 09:00:01.5", "2026-03-02 10:30:02.7", "2026-03-02 11:45:03.1"]
+    bounds = [None] + cuts + [None]
+    for i in range(len(bounds) - 1):
+        part = recs
+        if bounds[i]:
+            part = part.where(F.col("timestamp") >= bounds[i])
+        if bounds[i + 1]:
+            part = part.where(F.col("timestamp") < bounds[i + 1])
+        part.coalesce(1).write.parquet(f"{tmp_dir}/w{i}")
+        f = [x for x in os.listdir(f"{tmp_dir}/w{i}") if x.endswith(".parquet")][0]
+        os.makedirs(src, exist_ok=True)
+        shutil.copyfile(f"{tmp_dir}/w{i}/{f}", f"{src}/p{i}.parquet")
+        os.utime(f"{src}/p{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    schemas = cdc.declared_columns(spark.read.parquet(f"{sf001}/source_columns.parquet"))
+    queries = batch_sql.registered_queries(spark.read.parquet(f"{sf001}/query_registry.parquet"))
+    q = jobs.cdc_sql(stream(spark, src), queries, schemas, f"{tmp_dir}/out", f"{tmp_dir}/rej",
+                     f"{tmp_dir}/ck", ONCE, pending_dir=f"{tmp_dir}/pending")
+    run_until_caught_up(q)
+    jobs.flush_cdc_sql(spark, queries, schemas, f"{tmp_dir}/out", f"{tmp_dir}/pending")
+    got = spark.read.parquet(f"{tmp_dir}/out").select("query_id", "batch_start", "result")
+    want = cdc_plans.cdc_sql(spark, sf001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
