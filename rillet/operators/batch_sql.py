@@ -15,8 +15,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from rillet.operators import cdc
+from rillet.session import work_dir
 
 JSON_OPTS = "map('ignoreNullFields', 'false')"
 
@@ -57,6 +59,10 @@ def per_batch_query(spark: SparkSession, views: dict[str, DataFrame], table: str
     ``views`` maps each table name to its rows of all batches with a
     ``batch_col`` column. Every table in ``views`` is visible to the query,
     restricted to the same batch; batches where ``table`` has no row are skipped.
+
+    The query runs as one decorrelated plan when Spark can decorrelate it;
+    otherwise (e.g. an outer join between two tables of the batch) it runs
+    batch by batch, see ``_batch_by_batch``.
     """
     tag = uuid.uuid4().hex[:10]
     names = {}
@@ -77,12 +83,51 @@ def per_batch_query(spark: SparkSession, views: dict[str, DataFrame], table: str
                    to_json(struct(__r.*), {JSON_OPTS}) AS result
             FROM (SELECT DISTINCT {batch_col} FROM {names[table]}) __b,
             LATERAL (WITH {", ".join(ctes)} SELECT * FROM ({_clean(sql)}) __q) __r"""
-        return spark.sql(text)
+        try:
+            return spark.sql(text)
+        except AnalysisException:
+            return _batch_by_batch(spark, views, names, table, sql, batch_col)
     finally:
         for n in names.values():
             spark.catalog.dropTempView(n)
 
 
+BATCHES_PER_JOB = 64
+
+
+def _batch_by_batch(spark: SparkSession, views: dict[str, DataFrame], names: dict[str, str],
+                    table: str, sql: str, batch_col: str) -> DataFrame:
+    """Fallback for queries Spark cannot decorrelate: one plan per batch.
+
+    Only the batch keys (one number per batch) reach the driver. Batches are
+    run ``BATCHES_PER_JOB`` at a time as a union, each chunk written to a work
+    folder under the checkpoint root, and the folder is read back as one result.
+    """
+    keys = [r[0] for r in views[table].select(F.unix_micros(batch_col).alias("k"))
+            .distinct().orderBy("k").collect()]
+    out = work_dir(spark, "per-batch-sql")
+    schema = f"{batch_col} timestamp, result string"
+    if not keys:
+        return spark.createDataFrame([], schema)
+    for i in range(0, len(keys), BATCHES_PER_JOB):
+        parts = []
+        for k in keys[i:i + BATCHES_PER_JOB]:
+            ctes = []
+            for t, df in views.items():
+                cols = ", ".join(_quote(c) for c in df.columns if c != batch_col)
+                ctes.append(f"{_quote(t)} AS (SELECT {cols} FROM {names[t]} "
+                            f"WHERE unix_micros({batch_col}) = {int(k)})")
+            q = spark.sql(f"WITH {', '.join(ctes)} SELECT * FROM ({_clean(sql)}) __q")
+            parts.append(q.select(F.timestamp_micros(F.lit(int(k))).alias(batch_col),
+                                  F.to_json(F.struct(*[F.col(c) for c in q.columns]),
+                                            {"ignoreNullFields": "false"}).alias("result")))
+        chunk = parts[0]
+        for p in parts[1:]:
+            chunk = chunk.unionByName(p)
+        chunk.write.mode("overwrite").parquet(f"{out}/chunk={i // BATCHES_PER_JOB}")
+    return spark.read.schema(schema).parquet(out).select(batch_col, "result")
+
+
 def cdc_sql(changes: DataFrame, queries: dict[str, list[tuple[int, str]]],
             schemas: dict[str, list[tuple[str, str, bool]]],
             batch_col: str = "batch_start") -> DataFrame:

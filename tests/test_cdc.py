@@ -119,3 +119,30 @@ def test_encode_then_unwrap_gives_rows_back(spark, rows):
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
     keys = events.select(F.get_json_object("key", "$.id").cast("long").alias("k"))
     assert sorted(r.k for r in keys.collect()) == sorted(r[0] for r in rows)
+
+
+def test_cdc_sql_passes_joins_rollups_sets_and_udfs_through(spark):
+    from pyspark.sql.types import StringType
+    spark.udf.register("shout", lambda s: None if s is None else s.upper() + "!", StringType())
+    ch = cdc.valid_changes(odd_records(spark), ["batch_start", "table_name", "op", "after"])
+    schemas = {"shipments": SHIP_COLS, "couriers": [("id", "bigint", True), ("name", "string", False)]}
+    queries = {"shipments": [
+        (1, "SELECT s.id, c.name FROM shipments s LEFT JOIN couriers c ON c.id = s.id + 2"),
+        (2, "SELECT status, count(*) AS n FROM shipments GROUP BY ROLLUP(status)"),
+        (3, "SELECT status FROM shipments UNION SELECT 'X' AS status"),
+        (4, "SELECT status FROM shipments INTERSECT SELECT 'PICKED'"),
+        (5, "SELECT shout(status) AS s FROM shipments WHERE id = 1"),
+    ]}
+    got = sorted((r.query_id, r.batch_start.second, r.result)
+                 for r in batch_sql.cdc_sql(ch, queries, schemas).collect())
+    assert got == sorted([
+        (1, 0, '{"id":1,"name":null}'), (1, 0, '{"id":1,"name":null}'),
+        (1, 4, '{"id":4,"name":null}'),
+        (2, 0, '{"status":"CREATED","n":1}'), (2, 0, '{"status":"PICKED","n":1}'),
+        (2, 0, '{"status":null,"n":2}'),
+        (2, 4, '{"status":"�","n":1}'), (2, 4, '{"status":null,"n":1}'),
+        (3, 0, '{"status":"CREATED"}'), (3, 0, '{"status":"PICKED"}'), (3, 0, '{"status":"X"}'),
+        (3, 4, '{"status":"�"}'), (3, 4, '{"status":"X"}'),
+        (4, 0, '{"status":"PICKED"}'),
+        (5, 0, '{"s":"CREATED!"}'), (5, 0, '{"s":"PICKED!"}'),
+    ])
