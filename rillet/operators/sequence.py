@@ -138,29 +138,44 @@ def _running_local(keys: list[str], col: str, how: str, inclusive: bool, out: st
     def fn(batches):
         from pyspark import TaskContext
         pid = TaskContext.get().partitionId()
-        carry_key, carry_val, first_key, started = None, None, None, False
+        carry_key, carry_val, first_key = None, None, None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             pdf = pdf.reset_index(drop=True)
-            keyvals = [tuple(None if pd.isna(x) else x for x in kv)
-                       for kv in zip(*[pdf[k] for k in keys])]
-            incl, excl, edge = [], [], []
-            for kv, v in zip(keyvals, pdf[col].tolist()):
-                if not started:
-                    first_key, started = kv, True
-                if kv != carry_key:
-                    carry_key, carry_val = kv, None
-                excl.append(carry_val)
-                if not pd.isna(v):
-                    carry_val = v if (how == "last" or carry_val is None) else min(carry_val, v)
-                incl.append(carry_val)
-                edge.append(kv == first_key)
+            kdf = pdf[keys].astype(object).where(pdf[keys].notna(), None)
+            ktuples = pd.Series(list(map(tuple, kdf.itertuples(index=False, name=None))))
+            if first_key is None:
+                first_key = ktuples.iloc[0]
+            new_group = ktuples.ne(ktuples.shift(1))
+            new_group.iloc[0] = ktuples.iloc[0] != carry_key
+            gid = new_group.cumsum()
+            vals = pdf[col]
+            if how == "last":
+                incl = vals.groupby(gid).ffill()
+            else:
+                incl = vals.groupby(gid).cummin().groupby(gid).ffill()
+            excl = incl.groupby(gid).shift(1)
+            # Rows continuing the key of the previous batch take its carry.
+            cont = (gid == gid.iloc[0]) & (not new_group.iloc[0])
+            if carry_val is not None and cont.any():
+                carried = pd.Series([carry_val] * len(pdf), index=pdf.index)
+                if how == "last":
+                    incl = incl.where(~cont | incl.notna(), carried)
+                else:
+                    incl = incl.where(~cont | (incl.notna() & (incl <= carried)), carried)
+                first_row = cont & (pd.Series(range(len(pdf))) == 0)
+                excl = excl.where(~cont, incl.groupby(gid).shift(1))
+                excl = excl.where(~first_row, carried)
+            carry_key = ktuples.iloc[-1]
+            last_val = incl.iloc[-1]
+            carry_val = None if pd.isna(last_val) else last_val
             o = pdf.copy()
-            o[out] = pd.Series(incl if inclusive else excl, dtype=object)
-            o["__incl"] = pd.Series(incl, dtype=object)
+            o[out] = (incl if inclusive else excl).astype(object).where(
+                (incl if inclusive else excl).notna(), None)
+            o["__incl"] = incl.astype(object).where(incl.notna(), None)
             o["__pid"] = pid
-            o["__edge_key"] = edge
+            o["__edge_key"] = (ktuples == first_key).to_numpy()
             yield o
     return fn
 

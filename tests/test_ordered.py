@@ -101,3 +101,28 @@ def test_running_last_and_min_match_windows(spark):
         want = df.withColumn("r", expr)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0, (how, following, inclusive)
+
+
+def test_sequence_operators_across_small_arrow_batches(spark):
+    from pyspark.sql import Window
+
+    from rillet.operators.sequence import neighbors, running
+    df = _running_rows(spark)
+    w = Window.partitionBy("k").orderBy("o")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = running(df, ["k"], ["o"], "v", "r", how="min", following=True,
+                      inclusive=False, partitions=5)
+        want = df.withColumn("r", F.min("v").over(w.rowsBetween(1, Window.unboundedFollowing)))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        got = running(df, ["k"], ["o"], "v", "r", partitions=5)
+        want = df.withColumn("r", F.last("v", ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, 0)))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        got = neighbors(df, ["k"], ["o"], ["v"], partitions=5)
+        want = df.select("*", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set(key, old)
