@@ -149,8 +149,10 @@ def nesting_depth(msgs: DataFrame, max_levels: int = 16) -> Column:
 def lines_as_messages(lines: DataFrame, column: str = "value") -> DataFrame:
     """Any DataFrame with a JSON text column, shaped for the inference helpers."""
     text = F.col(column).cast("string")
-    return lines.withColumn("text", text).withColumn(
-        "is_object", F.coalesce(F.from_json("text", "map<string,string>").isNotNull(), F.lit(False)))
+    # Only JSON objects parse as a map; a cheap first-character test skips the
+    # parse for everything else.
+    obj = F.ltrim(text).startswith("{") & F.from_json(text, "map<string,string>").isNotNull()
+    return lines.withColumn("text", text).withColumn("is_object", F.coalesce(obj, F.lit(False)))
 
 
 def _type_from_paths(paths: dict[str, str], prefix: str) -> T.DataType:

@@ -34,7 +34,9 @@ def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One schema covering every field path of the messages."""
-    msgs = _msgs(spark, data_dir)
+    recs = dedup_records(load(spark, data_dir, "json_records"))
+    lines = recs.select(scanner.decode_utf8("value").alias("value"))
+    msgs = scanner.lines_as_messages(lines)
     depth = msgs.where("is_object").agg(F.max(scanner.nesting_depth(msgs))).first()[0] or 0
     return scanner.infer_schema(msgs, max(int(depth), 1))
 
