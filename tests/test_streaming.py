@@ -234,3 +234,17 @@ def test_cdc_sql_stream_holds_back_open_windows(spark, sf001, tmp_dir):
     want = cdc_plans.cdc_sql(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_windowed_changes_emit_each_window_once_across_restarts(spark, sf001, hourly, tmp_dir):
+    base, paths = hourly
+    src = f"{tmp_dir}/src"
+    for upto in (2, len(paths)):
+        publish(paths, src, upto)
+        run_until_caught_up(jobs.windowed_changes(stream(spark, src), f"{tmp_dir}/out",
+                                                  f"{tmp_dir}/ck", trigger=ONCE))
+    got = spark.read.parquet(f"{tmp_dir}/out")
+    want = cdc_plans.cdc_windowed_changes(spark, sf001)
+    assert got.count() > 0
+    assert got.groupBy("table_name", "window_start").count().where("count > 1").count() == 0
+    assert got.exceptAll(want).count() == 0
