@@ -372,3 +372,28 @@ def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
                                   ["offset", "value", "timestamp"])
     return (last.where(F.col("value").isNotNull())
             .select("key", "value", "topic", "partition", "offset", "timestamp"))
+
+
+# --- monitoring ---------------------------------------------------------------
+
+def cdc_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per captured table: changes, last commit, last arrival and worst arrival lag.
+
+    A replication health view: a table whose last commit falls behind, or whose
+    lag grows, points at a stalled connector or consumer.
+    """
+    ch = cdc.valid_changes(_changes(spark, data_dir), ["timestamp", "table_name", "ts_ms"])
+    return (ch.groupBy("table_name")
+            .agg(F.count(F.lit(1)).alias("changes"),
+                 F.timestamp_millis(F.max("ts_ms")).alias("last_commit"),
+                 F.max("timestamp").alias("last_arrival"),
+                 F.max(millis_between(F.col("timestamp"), F.col("ts_ms"))).alias("max_lag_ms")))
+
+
+def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, value bytes and tombstones per topic and minute of arrival (each record once)."""
+    recs = dedup_records(_changes(spark, data_dir))
+    return (recs.groupBy("topic", floor_time("timestamp", 60).alias("minute"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+                 F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones")))
