@@ -121,3 +121,44 @@ def test_quarantine_rows_match_problem_list(spark, odd):
     quarantined = C.invalid_rows(conn)
     names_with_problems = {r.name for r in C.config_problems(conn).collect()}
     assert {r.name for r in quarantined.collect()} == names_with_problems
+
+
+def ignored_py(conn, reqs):
+    rows = [r.name for r in conn]
+    seen, log = set(), []
+    for r in reqs:
+        if r.request_id not in seen:
+            seen.add(r.request_id)
+            log.append(r)
+    out = []
+    for r in sorted(log, key=lambda r: (r.requested_at, r.request_id)):
+        if r.name is None:
+            out.append((r.request_id, "null_name"))
+            continue
+        obj = overlay_py(r.config, r.name)
+        if r.action == "add":
+            if obj is None:
+                out.append((r.request_id, "invalid_config"))
+            else:
+                rows.append(r.name)
+        elif r.action == "update":
+            if r.config is None:
+                out.append((r.request_id, "null_config"))
+            elif obj is None:
+                out.append((r.request_id, "invalid_config"))
+            elif r.name not in rows:
+                out.append((r.request_id, "unknown_name"))
+        elif r.action == "delete":
+            if r.name not in rows:
+                out.append((r.request_id, "unknown_name"))
+            rows = [n for n in rows if n != r.name]
+    return sorted(out)
+
+
+def test_ignored_requests_match_sequential_definition(spark, sf001, odd):
+    for d in (sf001, odd):
+        conn = spark.read.parquet(f"{d}/connectors.parquet").collect()
+        reqs = spark.read.parquet(f"{d}/connector_requests.parquet").collect()
+        got = sorted((r.request_id, r.reason)
+                     for r in plans.connector_requests_ignored(spark, d).collect())
+        assert got == ignored_py(conn, reqs), d
