@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,3 +57,29 @@ def test_per_batch_counts_sum_to_the_total(spark, tmp_dir):
                  .groupBy("word").agg(F.sum("count").alias("count")))
     total = text_plans.word_count_total(spark, tmp_dir)
     assert sorted(per_batch.collect()) == sorted(total.collect())
+
+
+def test_text_and_csv_readers_stream_new_files_once(spark, tmp_dir):
+    from rillet.sources.files import csv_scan, text_scan
+    from rillet.streaming.incremental import incremental_run, run_until_caught_up, write_batch
+    notes, listing = f"{tmp_dir}/notes", f"{tmp_dir}/listing"
+    os.makedirs(notes)
+    os.makedirs(listing)
+
+    def run(reader, out, ckpt):
+        q = incremental_run(reader, lambda b, i: write_batch(b, out, i), ckpt,
+                            {"availableNow": True})
+        run_until_caught_up(q)
+
+    for i, (lines, rows) in enumerate([("a\r\nb\n", "\ufeffx;1\r\ny;\r\n"), ("c\rd\n", "z;3\r\n")]):
+        with open(f"{notes}/n{i}.txt", "w", newline="") as f:
+            f.write(lines)
+        with open(f"{listing}/l{i}.csv", "w", newline="", encoding="utf-8") as f:
+            f.write(rows)
+        run(text_scan(spark, notes, streaming=True), f"{tmp_dir}/t", f"{tmp_dir}/ct")
+        run(csv_scan(spark, listing, "name string, tasks int", streaming=True),
+            f"{tmp_dir}/c", f"{tmp_dir}/cc")
+    got = sorted(r.value for r in spark.read.parquet(f"{tmp_dir}/t").collect())
+    assert got == ["a", "b", "c", "d"]
+    got = sorted((r.name, r.tasks) for r in spark.read.parquet(f"{tmp_dir}/c").collect())
+    assert got == [("x", 1), ("y", None), ("z", 3)]
