@@ -11,6 +11,7 @@ batches are computed together instead of one job per batch.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from rillet.session import work_dir
 
 JSON_OPTS = "map('ignoreNullFields', 'false')"
 
+log = logging.getLogger(__name__)
+
 
 def batch_sql(df: DataFrame, view: str, sql: str) -> DataFrame:
     """Expose one batch as ``view`` and run ``sql`` on it, in the batch's own session."""
@@ -146,7 +149,13 @@ def cdc_sql(changes: DataFrame, queries: dict[str, list[tuple[int, str]]],
         if table not in views:
             continue
         for qid, text in entries:
-            res = per_batch_query(spark, views, table, text, batch_col)
+            try:
+                res = per_batch_query(spark, views, table, text, batch_col)
+            except AnalysisException as err:
+                # A query that does not analyze (unknown column, bad syntax)
+                # is reported and skipped; the other queries still run.
+                log.error("registered query %s on %s skipped: %s", qid, table, err)
+                continue
             parts.append(res.select(F.lit(qid).cast("int").alias("query_id"),
                                     batch_col, "result"))
     if not parts:

@@ -146,3 +146,13 @@ def test_cdc_sql_passes_joins_rollups_sets_and_udfs_through(spark):
         (4, 0, '{"status":"PICKED"}'),
         (5, 0, '{"s":"CREATED!"}'), (5, 0, '{"s":"PICKED!"}'),
     ])
+
+
+def test_a_broken_registered_query_is_skipped(spark):
+    ch = cdc.valid_changes(odd_records(spark), ["batch_start", "table_name", "op", "after"])
+    queries = {"shipments": [(1, "SELECT no_such_column FROM shipments"),
+                             (2, "SELEC oops"),
+                             (3, "SELECT count(*) AS n FROM shipments")]}
+    got = sorted((r.query_id, r.result) for r in
+                 batch_sql.cdc_sql(ch, queries, {"shipments": SHIP_COLS}).collect())
+    assert got == [(3, '{"n":1}'), (3, '{"n":2}')]
