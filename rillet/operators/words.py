@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.text import decode_utf8, split_tokens, stamp
-from rillet.functions.time import batch_start
 from rillet.operators import ordered
 from rillet.sources.records import dedup_records
 
@@ -63,6 +62,3 @@ def expr_chain(df: DataFrame, steps: list[str | list[str]]) -> DataFrame:
         return acc.selectExpr(*([step] if isinstance(step, str) else step))
     return reduce(apply, steps, df)
 
-
-def batch_of(col: str = "timestamp", seconds: int = 4) -> Column:
-    return batch_start(col, seconds)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import decode_utf8
 from rillet.functions.time import floor_time, millis_between
-from rillet.operators import batch_sql, cdc, ordered
+from rillet.operators import batch_sql, cdc, ordered, words
 from rillet.operators.sequence import neighbors, running
 from rillet.plans.tables import load
 from rillet.session import checkpoint_root
@@ -61,9 +61,7 @@ def cdc_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the change topics with key and value as text."""
-    return (dedup_records(_changes(spark, data_dir))
-            .select("topic", "partition", "offset",
-                    decode_utf8("key").alias("key"), decode_utf8("value").alias("value")))
+    return words.record_metadata(dedup_records(_changes(spark, data_dir)))
 
 
 def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:

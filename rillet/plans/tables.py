@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.sources.records import RECORD_COLUMNS, RECORD_SCHEMA
+from rillet.sources.records import read_records
 
 RECORD_TABLES = {"change_records", "text_records", "json_records"}
 
@@ -15,5 +15,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in RECORD_TABLES:
-        return spark.read.schema(RECORD_SCHEMA).parquet(table_path(data_dir, name)).select(*RECORD_COLUMNS)
+        return read_records(spark, table_path(data_dir, name))
     return spark.read.parquet(table_path(data_dir, name))

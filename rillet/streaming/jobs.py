@@ -25,7 +25,8 @@ from rillet.operators import batch_sql, cdc, ordered, scanner, words
 from rillet.sinks.topics import as_messages, stream_messages
 from rillet.sources.records import RECORD_ID
 from rillet.streaming import tables
-from rillet.streaming.incremental import console_preview, incremental_run, write_batch
+from rillet.streaming.incremental import (console_preview, incremental_run, stream_tee,
+                                          write_batch)
 
 DEDUP_DELAY = "6 hours"
 
@@ -250,16 +251,13 @@ def expr_chain(stream: DataFrame, steps: list, topic: str, endpoint: str, checkp
                trigger: dict | None = None, echo_rows: int = 20) -> StreamingQuery:
     """Echo raw records to the console and write the expression chain's output to ``topic``.
 
-    One read of the source feeds both outputs; the result is written per
-    micro-batch (overwrite by batch id) so a replay leaves one copy.
+    One read of the source feeds both outputs (``stream_tee``); the result is
+    written per micro-batch (overwrite by batch id) so a replay leaves one copy.
     """
-    echo = console_preview(echo_rows)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        echo(batch, batch_id)
-        out = as_messages(words.expr_chain(batch, steps), topic)
-        write_batch(out, endpoint, batch_id)
-    return incremental_run(deduplicated(stream), process, checkpoint, trigger)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(as_messages(words.expr_chain(batch, steps), topic), endpoint, batch_id)
+    return stream_tee(deduplicated(stream), [console_preview(echo_rows), publish],
+                      checkpoint, trigger)
 
 
 # --- change-derived outputs -----------------------------------------------

@@ -162,3 +162,15 @@ def test_ignored_requests_match_sequential_definition(spark, sf001, odd):
         got = sorted((r.request_id, r.reason)
                      for r in plans.connector_requests_ignored(spark, d).collect())
         assert got == ignored_py(conn, reqs), d
+
+
+def test_resulting_tables_and_messages_are_written(spark, sf001, tmp_dir):
+    from rillet.sinks.topics import publish_rows, write_messages
+    out = plans.connector_add(spark, sf001)
+    C.write_table(out, f"{tmp_dir}/connectors")
+    assert spark.read.parquet(f"{tmp_dir}/connectors").count() == out.count()
+    run = spark.read.parquet(f"{sf001}/running_connectors.parquet")
+    write_messages(publish_rows(run, "ops.connector-listing"), f"{tmp_dir}/topic")
+    back = spark.read.parquet(f"{tmp_dir}/topic")
+    assert back.count() == run.count()
+    assert {r.topic for r in back.collect()} == {"ops.connector-listing"}
