@@ -103,8 +103,13 @@ def cdc_sql(stream: DataFrame, queries: dict[str, list[tuple[int, str]]],
                 ready = changes.where(complete)
                 changes.where(~complete).write.mode("overwrite").parquet(
                     tables.version_path(pending_dir, batch_id))
-            res = batch_sql.cdc_sql(ready, queries, schemas)
-            write_batch(res, out_dir, batch_id, ["query_id"])
+            # Every query of the batch reads the same ready rows: keep them once.
+            ready = ready.persist()
+            try:
+                res = batch_sql.cdc_sql(ready, queries, schemas)
+                write_batch(res, out_dir, batch_id, ["query_id"])
+            finally:
+                ready.unpersist()
         finally:
             parsed.unpersist()
     return incremental_run(deduplicated(stream), process, checkpoint, trigger)
