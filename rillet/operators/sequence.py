@@ -21,6 +21,14 @@ from pyspark.sql import types as T
 from rillet.session import checkpoint_root
 
 
+def _range(df: DataFrame, order: list, partitions: int | None) -> DataFrame:
+    """Range-partition and sort on ``order``. Without a partition count, adaptive
+    execution sizes the partitions; merged partitions stay contiguous ranges."""
+    ranged = (df.repartitionByRange(partitions, *order) if partitions
+              else df.repartitionByRange(*order))
+    return ranged.sortWithinPartitions(*order)
+
+
 def _schema(df: DataFrame, keys: list[str], carry: list[str]) -> T.StructType:
     fields = list(df.schema.fields)
     for c in carry:
@@ -95,8 +103,7 @@ def neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list[str]
     ``order`` must order the rows of a key totally (add a unique tiebreak).
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = _range(df, [F.col(c) for c in keys + order], partitions)
     local = ranged.mapInPandas(_local(keys, carry), _schema(df, keys, carry))
     # Boundary rows are patched from their neighbour partitions. Both uses must
     # see one computation of the local result, so it is written to the shared
@@ -196,9 +203,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], col: str, out: str
     from one summary row per partition (the running value at its last row).
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     direction = [F.col(c).desc() if following else F.col(c).asc() for c in keys + order]
-    ranged = df.repartitionByRange(n, *direction).sortWithinPartitions(*direction)
+    ranged = _range(df, direction, partitions)
     dt = df.schema[col].dataType
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField(out, dt), T.StructField("__incl", dt),
