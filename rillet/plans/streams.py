@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import cdc
 from rillet.plans.tables import load, table_path
-from rillet.session import work_dir
+from rillet.session import session_conf, state_partitions, work_dir
 from rillet.sources.records import topic_stream
 from rillet.streaming import jobs
 from rillet.streaming.incremental import run_until_caught_up
@@ -29,17 +29,18 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def topic_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All change records copied once into a stored raw table by a streaming job."""
     w = work_dir(spark, "ingest")
-    q = jobs.ingest(_stream(spark, data_dir, "change_records"), f"{w}/table", f"{w}/ckpt", ONCE)
-    run_until_caught_up(q)
+    with session_conf(spark, state_partitions(spark)):
+        run_until_caught_up(jobs.ingest(_stream(spark, data_dir, "change_records"),
+                                        f"{w}/table", f"{w}/ckpt", ONCE))
     return spark.read.parquet(f"{w}/table")
 
 
 def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change records mirrored once each to the mirror topic by a streaming job."""
     w = work_dir(spark, "mirror")
-    q = jobs.mirror(_stream(spark, data_dir, "change_records"), MIRROR_TOPIC, f"{w}/topic",
-                    f"{w}/ckpt", ONCE)
-    run_until_caught_up(q)
+    with session_conf(spark, state_partitions(spark)):
+        run_until_caught_up(jobs.mirror(_stream(spark, data_dir, "change_records"), MIRROR_TOPIC,
+                                        f"{w}/topic", f"{w}/ckpt", ONCE))
     return spark.read.parquet(f"{w}/topic").select("topic", "key", "value")
 
 
@@ -47,9 +48,9 @@ def cdc_table_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock_levels replica kept by the streaming merge job."""
     schemas = cdc.declared_columns(load(spark, data_dir, "source_columns"))
     w = work_dir(spark, "replica")
-    q = jobs.replica(_stream(spark, data_dir, "change_records"), schemas, f"{w}/state",
-                     f"{w}/rejects", f"{w}/ckpt", ONCE)
-    run_until_caught_up(q)
+    with session_conf(spark, state_partitions(spark)):
+        run_until_caught_up(jobs.replica(_stream(spark, data_dir, "change_records"), schemas,
+                                         f"{w}/state", f"{w}/rejects", f"{w}/ckpt", ONCE))
     rep = jobs.read_replica(spark, f"{w}/state", "stock_levels", schemas["stock_levels"])
     if rep is None:
         return spark.createDataFrame([], ", ".join(f"`{n}` {t}" for n, t, _ in
@@ -60,9 +61,9 @@ def cdc_table_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts kept in the state store by a streaming job; the final table."""
     w = work_dir(spark, "wordcount")
-    q = jobs.word_count_total(_stream(spark, data_dir, "text_records"), f"{w}/out",
-                              f"{w}/ckpt", ONCE)
-    run_until_caught_up(q)
+    with session_conf(spark, state_partitions(spark)):
+        run_until_caught_up(jobs.word_count_total(_stream(spark, data_dir, "text_records"),
+                                                  f"{w}/out", f"{w}/ckpt", ONCE))
     out = spark.read.parquet(f"{w}/out")
     last = out.agg(F.max("batch_id")).first()[0]
     return out.where(F.col("batch_id") == last).select("word", "count")

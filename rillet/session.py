@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +54,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+@contextmanager
+def session_conf(spark: SparkSession, conf: dict[str, str]):
+    """Set session settings for the duration of a block, then restore them."""
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Shuffle settings for a stateful streaming run: one state partition per core.
+
+    A streaming query fixes its number of state partitions at its first
+    start (the checkpoint keeps it); the cluster's parallelism is a size that
+    neither idles cores nor opens a state store per small shuffle partition.
+    """
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
