@@ -135,15 +135,23 @@ def infer_schema(msgs: DataFrame, max_depth: int) -> DataFrame:
     return per.select("path", dtype.alias("type"))
 
 
-def nesting_depth(msgs: DataFrame, max_levels: int = 16) -> Column:
-    """Nesting depth of a message: how many rounds of removing innermost ``<...>``
-    groups its variant type needs (a flat object has depth 1)."""
-    t = F.schema_of_variant(F.try_parse_json("text"))
-    depth = F.lit(0)
-    for _ in range(max_levels):
-        depth = depth + F.when(t.contains("<"), 1).otherwise(0)
-        t = F.regexp_replace(t, "<[^<>]*>", "")
-    return depth
+def nesting_depth(msgs: DataFrame) -> int:
+    """Deepest object/array nesting over all JSON objects in ``msgs`` (a flat object is 1).
+
+    One aggregation merges the variant types of all messages into a single
+    type string; only that string reaches the driver, where its bracket
+    nesting is measured.
+    """
+    merged = (msgs.where("is_object")
+              .agg(F.schema_of_variant_agg(F.try_parse_json("text")).alias("t")).first()[0])
+    depth = best = 0
+    for ch in merged or "":
+        if ch == "<":
+            depth += 1
+            best = max(best, depth)
+        elif ch == ">":
+            depth -= 1
+    return best
 
 
 def lines_as_messages(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -175,8 +183,7 @@ def inferred_schema(lines: DataFrame, column: str = "value") -> T.StructType:
     one row per distinct field path, is read on the driver to build the type.
     """
     msgs = lines_as_messages(lines, column)
-    depth = msgs.where("is_object").agg(F.max(nesting_depth(msgs))).first()[0] or 1
-    rows = infer_schema(msgs, max(int(depth), 1)).collect()
+    rows = infer_schema(msgs, max(nesting_depth(msgs), 1)).collect()
     paths = {r.path: r.type for r in rows}
     tops = sorted(p for p in paths if "." not in p and "[]" not in p)
     return T.StructType([T.StructField(p, _type_from_paths(paths, p)) for p in tops])

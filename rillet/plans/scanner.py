@@ -37,8 +37,7 @@ def json_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = dedup_records(load(spark, data_dir, "json_records"))
     lines = recs.select(scanner.decode_utf8("value").alias("value"))
     msgs = scanner.lines_as_messages(lines)
-    depth = msgs.where("is_object").agg(F.max(scanner.nesting_depth(msgs))).first()[0] or 0
-    return scanner.infer_schema(msgs, max(int(depth), 1))
+    return scanner.infer_schema(msgs, max(scanner.nesting_depth(msgs), 1))
 
 
 def json_reading_stats(spark: SparkSession, data_dir: str) -> DataFrame:
