@@ -34,6 +34,29 @@ def variant_kind(v: Column, raw: Column | None = None) -> Column:
     return F.transform(F.array(F.schema_of_variant(v)), classify)[0]
 
 
+def variant_kind_expr(v: Column, raw: Column | None = None) -> Column:
+    """``variant_kind`` as a plain expression, for projections (not lambdas).
+
+    The type name is repeated in the expression; in a projection Spark
+    evaluates such a repeated subexpression once.
+    """
+    t = F.schema_of_variant(v)
+    raw_frac = F.coalesce(raw.rlike("[.eE]"), F.lit(False)) if raw is not None else F.lit(False)
+    is_num = F.lit(False)
+    for p in NUMERIC_PREFIXES:
+        is_num = is_num | t.startswith(p)
+    frac_type = (t.startswith("DOUBLE") | t.startswith("FLOAT")
+                 | (t.startswith("DECIMAL") & ~t.endswith(",0)")) | raw_frac)
+    return (F.when(v.isNull() | (t == "VOID"), F.lit("null"))
+            .when(t == "BOOLEAN", F.lit("boolean"))
+            .when(t == "STRING", F.lit("string"))
+            .when(t.startswith("OBJECT"), F.lit("object"))
+            .when(t.startswith("ARRAY"), F.lit("array"))
+            .when(is_num & frac_type, F.lit("fraction"))
+            .when(is_num, F.lit("integer"))
+            .otherwise(F.lit("string")))
+
+
 def is_number(v: Column) -> Column:
     t = F.schema_of_variant(v)
     out = F.lit(False)

@@ -80,11 +80,11 @@ def _children(n: Column) -> Column:
     members = F.transform(J.object_entries(n["raw"]), lambda e: F.struct(
         F.concat(n["path"], F.lit("."), e["key"]).alias("path"),
         e["value"].alias("value"), e["raw"].alias("raw"), F.lit(True).alias("open"),
-        J.variant_kind(e["value"], e["raw"]).alias("kind")))
+        F.lit(None).cast("string").alias("kind")))
     items = F.transform(J.array_items(n["raw"]), lambda e: F.struct(
         F.concat(n["path"], F.lit("[]")).alias("path"),
         e["value"].alias("value"), e["raw"].alias("raw"), F.lit(True).alias("open"),
-        J.variant_kind(e["value"], e["raw"]).alias("kind")))
+        F.lit(None).cast("string").alias("kind")))
     return F.when(n["kind"] == "object", members).otherwise(items)
 
 
@@ -100,7 +100,7 @@ def infer_schema(msgs: DataFrame, max_depth: int) -> DataFrame:
           .select(F.explode(J.object_entries(F.col("text"))).alias("e"))
           .select(F.struct(F.col("e.key").alias("path"), F.col("e.value").alias("value"),
                            F.col("e.raw").alias("raw"), F.lit(True).alias("open"),
-                           J.variant_kind(F.col("e.value"), F.col("e.raw")).alias("kind"))
+                           J.variant_kind_expr(F.col("e.value"), F.col("e.raw")).alias("kind"))
                   .alias("n")))
     for _ in range(max_depth - 1):
         n = F.col("n")
@@ -109,6 +109,9 @@ def infer_schema(msgs: DataFrame, max_depth: int) -> DataFrame:
         df = df.select(F.explode(F.concat(
             F.array(closed), F.when(expand, F.coalesce(_children(n), empty))
             .otherwise(empty))).alias("n"))
+        # Kinds of the new nodes, as a projection rather than inside lambdas.
+        df = df.select(F.col("n").withField("kind", F.coalesce(
+            F.col("n.kind"), J.variant_kind_expr(F.col("n.value"), F.col("n.raw")))).alias("n"))
     allp = df.select(F.col("n.path").alias("path"), F.col("n.raw").alias("raw"),
                      F.col("n.kind").alias("kind"))
     digits = F.length(F.regexp_replace("raw", "^-", ""))
