@@ -57,6 +57,11 @@ def variant_kind_expr(v: Column, raw: Column | None = None) -> Column:
             .otherwise(F.lit("string")))
 
 
+def is_json(text: Column) -> Column:
+    """Whether the text is a JSON value; repeated object keys are allowed."""
+    return F.try_parse_json(text).isNotNull() | F.get_json_object(text, "$").isNotNull()
+
+
 def is_number(v: Column) -> Column:
     t = F.schema_of_variant(v)
     out = F.lit(False)

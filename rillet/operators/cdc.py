@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions import json as J
 from rillet.functions.text import decode_utf8
 from rillet.functions.time import batch_start
 from rillet.sources.records import RECORD_ID
@@ -109,7 +110,7 @@ def rejects(records: DataFrame) -> DataFrame:
     parsed = (parse_changes(records).select(*RECORD_ID, "text", "valid")
               .dropDuplicates(RECORD_ID).where(~F.col("valid")))
     reason = (F.when(F.col("text") == "", F.lit("empty"))
-              .when(F.try_parse_json("text").isNull(), F.lit("malformed"))
+              .when(~J.is_json(F.col("text")), F.lit("malformed"))
               .otherwise(F.lit("not_envelope")))
     return parsed.select("topic", "partition", "offset", reason.alias("reason"),
                          F.col("text").alias("raw"))

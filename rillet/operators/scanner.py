@@ -34,7 +34,7 @@ def messages(records: DataFrame) -> DataFrame:
 def reject_reason() -> Column:
     return (F.when(F.col("text").isNull(), F.lit("null"))
             .when(F.trim("text") == "", F.lit("empty"))
-            .when(F.try_parse_json("text").isNull(), F.lit("malformed"))
+            .when(~J.is_json(F.col("text")), F.lit("malformed"))
             .otherwise(F.lit("not_object")))
 
 

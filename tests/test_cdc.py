@@ -156,3 +156,9 @@ def test_a_broken_registered_query_is_skipped(spark):
     got = sorted((r.query_id, r.result) for r in
                  batch_sql.cdc_sql(ch, queries, {"shipments": SHIP_COLS}).collect())
     assert got == [(3, '{"n":1}'), (3, '{"n":2}')]
+
+
+def test_repeated_keys_are_not_malformed(spark):
+    recs = records(spark, [rec('{"a":1,"a":2}', 0), rec('{"a":', 1), rec("null", 2)])
+    reasons = {r.offset: r.reason for r in cdc.rejects(recs).collect()}
+    assert reasons == {0: "not_envelope", 1: "malformed", 2: "not_envelope"}
