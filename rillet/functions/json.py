@@ -97,12 +97,15 @@ MAP_ENTRY = "struct<key: string, value: variant>"
 def last_wins(entries: Column, entry_type: str = ENTRY) -> Column:
     """Drop entries whose key appears again later in the array.
 
-    A fold over the array: each entry replaces an earlier one with its key.
-    The array expression appears once, so a parse behind it runs once.
+    Objects without a repeated key (nearly all) are returned as they are;
+    otherwise a fold over the array lets each entry replace an earlier one
+    with its key.
     """
     empty = F.array().cast(f"array<{entry_type}>")
-    return F.aggregate(entries, empty, lambda acc, x: F.concat(
+    fold = F.aggregate(entries, empty, lambda acc, x: F.concat(
         F.filter(acc, lambda a: a["key"] != x["key"]), F.array(x)))
+    keys = F.transform(entries, lambda e: e["key"])
+    return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(fold)
 
 
 def string_variant(c: Column) -> Column:
