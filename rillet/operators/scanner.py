@@ -104,7 +104,12 @@ def infer_schema(msgs: DataFrame, max_depth: int) -> DataFrame:
                   .alias("n")))
     for _ in range(max_depth - 1):
         n = F.col("n")
-        closed = n.withField("open", F.lit(False))
+        # A closed node keeps only what the type merge reads: its path, kind,
+        # and the text of an integer (for its digit count).
+        closed = F.struct(n["path"].alias("path"),
+                          F.lit(None).cast("variant").alias("value"),
+                          F.when(n["kind"] == "integer", n["raw"]).alias("raw"),
+                          F.lit(False).alias("open"), n["kind"].alias("kind"))
         expand = n["open"] & n["kind"].isin("object", "array")
         df = df.select(F.explode(F.concat(
             F.array(closed), F.when(expand, F.coalesce(_children(n), empty))
