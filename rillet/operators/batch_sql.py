@@ -21,7 +21,10 @@ from pyspark.errors import AnalysisException
 from rillet.operators import cdc
 from rillet.session import work_dir
 
-JSON_OPTS = "map('ignoreNullFields', 'false')"
+# Result rows as JSON: nulls written, times with microseconds and UTC offset.
+JSON_OPTS = ("map('ignoreNullFields', 'false', "
+             "'timestampFormat', 'yyyy-MM-dd''T''HH:mm:ss.SSSSSSXXX')")
+ROW_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 log = logging.getLogger(__name__)
 
@@ -123,7 +126,7 @@ def _batch_by_batch(spark: SparkSession, views: dict[str, DataFrame], names: dic
             q = spark.sql(f"WITH {', '.join(ctes)} SELECT * FROM ({_clean(sql)}) __q")
             parts.append(q.select(F.timestamp_micros(F.lit(int(k))).alias(batch_col),
                                   F.to_json(F.struct(*[F.col(c) for c in q.columns]),
-                                            {"ignoreNullFields": "false"}).alias("result")))
+                                            ROW_JSON).alias("result")))
         chunk = parts[0]
         for p in parts[1:]:
             chunk = chunk.unionByName(p)
