@@ -13,6 +13,7 @@ SHIP_COLS = [("id", "bigint", True), ("status", "string", False),
 
 
 def odd_records(spark):
+    # Records made up for the test, several of them deliberately broken.
     ship = "shipments"
     rows = [
         rec("{\"payload\": {\"op\": \"c\"", 0, ts=at(0)),                      # truncated first
@@ -159,6 +160,7 @@ def test_a_broken_registered_query_is_skipped(spark):
 
 
 def test_repeated_keys_are_not_malformed(spark):
+    # Values made up for the test; the second is deliberately truncated.
     recs = records(spark, [rec('{"a":1,"a":2}', 0), rec('{"a":', 1), rec("null", 2)])
     reasons = {r.offset: r.reason for r in cdc.rejects(recs).collect()}
     assert reasons == {0: "not_envelope", 1: "malformed", 2: "not_envelope"}

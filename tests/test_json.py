@@ -8,6 +8,7 @@ from tests.helpers import rec, records
 
 
 def test_kinds_and_last_wins(spark):
+    # A message made up for the test.
     df = spark.createDataFrame([('{"a":1,"a":2.0,"b":"7","c":null,"d":[1],"e":{"x":1},'
                                  '"f":false,"g":123456789012345678901234,"h":1e3}',)], "t string")
     got = {r.key: r.kind for r in df.select(F.explode(J.object_entries(F.col("t"))).alias("e"))
@@ -18,6 +19,7 @@ def test_kinds_and_last_wins(spark):
 
 
 def test_overlay_keeps_types_and_replaces(spark):
+    # Connector settings made up for the test.
     df = spark.createDataFrame([("n1", '{"connector.class":"old","database.port":5432,"k":"v"}'),
                                 ("n2", None), ("n3", "[1,2]"), ("n4", '{"a":1')],
                                "name string, config string")
@@ -28,6 +30,7 @@ def test_overlay_keeps_types_and_replaces(spark):
 
 
 def test_service_payload_lifts_inner_config(spark):
+    # Connector settings made up for the test.
     df = spark.createDataFrame([("c1", '{"a":"1","config":{"a":"2","b":3},"c":"x"}'),
                                 ("c2", "not json")], "name string, config string")
     got = {r.name: json.loads(r.body) for r in connectors.service_payload(df).collect()}
@@ -47,6 +50,7 @@ def test_schema_inference_rules(spark):
 
 
 def test_typed_readings_and_rejects(spark):
+    # Readings made up for the test, some deliberately broken.
     msgs = ['{"device":"d1","seq":1,"reading":"n/a","tags":["x","x"],"loc":{"wh":"W","bay":3},'
             '"at":"2026-03-02T08:00:00.000001Z","big":123456789012345678901234,"ok":true,'
             '"meta":{"fw":"1.2"},"reading":4}',

@@ -60,6 +60,7 @@ def test_per_batch_counts_sum_to_the_total(spark, tmp_dir):
 
 
 def test_text_and_csv_readers_stream_new_files_once(spark, tmp_dir):
+    # Notes and listings made up for the test.
     from rillet.sources.files import csv_scan, text_scan
     from rillet.streaming.incremental import incremental_run, run_until_caught_up, write_batch
     notes, listing = f"{tmp_dir}/notes", f"{tmp_dir}/listing"

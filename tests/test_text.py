@@ -42,6 +42,7 @@ def test_split_matches_python_reference_on_odd_rows(spark, odd):
 
 
 def test_decode_replaces_invalid_bytes(spark):
+    # Bytes made up for the test, deliberately not valid UTF-8.
     df = spark.createDataFrame([(bytearray(b"a\xff"),), (None,), (bytearray(b""),)], "b binary")
     got = [r.v for r in df.select(decode_utf8("b").alias("v")).collect()]
     assert got == ["a�", None, ""]
@@ -56,6 +57,7 @@ def test_stamp_has_three_fraction_digits_and_keeps_null(spark):
 
 
 def test_word_counts_restart_every_batch(spark, tmp_dir):
+    # Notes made up for the test.
     rows = [rec("a a b", 0, ts=at(0)), rec("a", 1, ts=at(1)), rec("a", 1, ts=at(1)),
             rec("a  ", 2, ts=at(2)), rec(None, 3, ts=at(2)), rec("", 4, ts=at(3))]
     path = f"{tmp_dir}/text_records.parquet"
