@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     args = ap.parse_args(argv)
     from rillet.session import build_session
     spark = build_session(args.master)
-    find_query(args.query)(spark, args.data_dir).write.mode("overwrite").parquet(args.out_dir)
+    find_query(args.query)(spark, args.data_dir).write.mode("errorifexists").parquet(args.out_dir)
 
 
 if __name__ == "__main__":

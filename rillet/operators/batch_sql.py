@@ -130,7 +130,7 @@ def _batch_by_batch(spark: SparkSession, views: dict[str, DataFrame], names: dic
         chunk = parts[0]
         for p in parts[1:]:
             chunk = chunk.unionByName(p)
-        chunk.write.mode("overwrite").parquet(f"{out}/chunk={i // BATCHES_PER_JOB}")
+        chunk.write.parquet(f"{out}/chunk={i // BATCHES_PER_JOB}")
     return spark.read.schema(schema).parquet(out).select(batch_col, "result")
 
 

@@ -230,5 +230,8 @@ def invalid_rows(connectors: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a resulting connector table (or quarantine) to a new location."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a resulting connector table (or quarantine) to a new location.
+
+    An existing path is an error: the stored table is never replaced in place.
+    """
+    df.write.mode("errorifexists").parquet(path)

@@ -17,13 +17,29 @@ from pyspark.sql.streaming import StreamingQuery
 BatchFn = Callable[[DataFrame, int], None]
 
 
+def committed(spark, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int,
                 partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's output to its own folder, replacing an earlier attempt."""
+    """Write one micro-batch's output to its own folder ``<folder>/batch_id=N``.
+
+    A replayed batch whose output was already committed is not written again
+    (the same input gives the same output). Only an uncommitted folder left by
+    a failed attempt of this batch is replaced.
+    """
+    path = f"{folder.rstrip('/')}/batch_id={batch_id}"
+    if committed(df.sparkSession, path):
+        return
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
+    w.parquet(path)
 
 
 def incremental_run(stream: DataFrame, process: BatchFn, checkpoint: str,

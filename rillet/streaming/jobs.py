@@ -25,8 +25,8 @@ from rillet.operators import batch_sql, cdc, ordered, scanner, words
 from rillet.sinks.topics import as_messages, stream_messages
 from rillet.sources.records import RECORD_ID
 from rillet.streaming import tables
-from rillet.streaming.incremental import (console_preview, incremental_run, stream_tee,
-                                          write_batch)
+from rillet.streaming.incremental import (committed, console_preview, incremental_run,
+                                          stream_tee, write_batch)
 
 DEDUP_DELAY = "6 hours"
 
@@ -101,8 +101,9 @@ def cdc_sql(stream: DataFrame, queries: dict[str, list[tuple[int, str]]],
                 complete = (F.col("batch_start") + F.expr("INTERVAL 4 SECONDS")
                             <= F.lit(cut)) if cut else F.lit(False)
                 ready = changes.where(complete)
-                changes.where(~complete).write.mode("overwrite").parquet(
-                    tables.version_path(pending_dir, batch_id))
+                held = tables.version_path(pending_dir, batch_id)
+                if not committed(spark, held):
+                    changes.where(~complete).write.mode("overwrite").parquet(held)
             # Every query of the batch reads the same ready rows: keep them once.
             ready = ready.persist()
             try:
@@ -155,7 +156,9 @@ def merge_changes(batch: DataFrame, batch_id: int, declared: list[str], state_di
         last = ordered.latest_per_key(last.unionByName(prev.select(*last.columns)),
                                       ["table_name", "id"], cdc.CHANGE_ORDER, REPLICA_VALUES)
     path = tables.version_path(state_dir, batch_id)
-    last.write.mode("overwrite").partitionBy("table_name").parquet(path)
+    if not committed(spark, path):
+        # A replay of a committed batch would write the same version again.
+        last.write.mode("overwrite").partitionBy("table_name").parquet(path)
     return path
 
 
