@@ -2,8 +2,9 @@
 
 ``incremental_run`` wraps ``foreachBatch``: the batch is persisted once so
 that several outputs reuse one read and parse, and released afterwards.
-Outputs are written to ``<folder>/batch_id=N`` with overwrite, so replaying a
-batch after a failure (``foreachBatch`` is at-least-once) leaves one copy.
+Outputs are written to ``<folder>/batch_id=N``; replaying a batch after a
+failure (``foreachBatch`` is at-least-once) finds its committed output and
+leaves it, so each batch has one copy.
 """
 
 from __future__ import annotations
