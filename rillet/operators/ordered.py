@@ -8,7 +8,8 @@
   ``salts * k`` candidates per group reach the final ranking.
 * ``missing_runs``: runs of absent integers between the least and greatest
   present value of a group, found with anti-joins keyed by (group, value),
-  which spread evenly however large one group is.
+  which spread evenly however large one group is; starts are paired with
+  their ends by a range-partitioned running minimum.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rillet.operators.sequence import running
+
 DEFAULT_SALTS = 256
 
 
@@ -54,9 +57,8 @@ def missing_runs(values: DataFrame, group: list[str], value: str,
 
     ``values`` holds one integer column ``value`` per row (duplicates allowed).
     A run starts at v+1 where v is present and v+1 is not (v below the max), and
-    ends at w-1 where w is present and w-1 is not (w above the min); the n-th
-    start of a group pairs with its n-th end. Only gap rows are ranked, so the
-    final window is as small as the number of gaps.
+    ends at w-1 where w is present and w-1 is not (w above the min); each start
+    pairs with the first end at or after it. The pairing only sees gap rows.
     """
     present = values.select(*group, F.col(value).alias("__v")).distinct()
     bounds = present.groupBy(*group).agg(F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
@@ -68,11 +70,17 @@ def missing_runs(values: DataFrame, group: list[str], value: str,
     ends = (prv.join(present, [*group, "__v"], "left_anti")
             .join(bounds, group).where(F.col("__v") > F.col("__lo"))
             .select(*group, F.col("__v").alias(end)))
-    ws = Window.partitionBy(*group).orderBy(start)
-    we = Window.partitionBy(*group).orderBy(end)
-    s = starts.withColumn("__n", F.row_number().over(ws))
-    e = ends.withColumn("__n", F.row_number().over(we))
-    return (s.join(e, [*group, "__n"]).drop("__n")
+    # Each start pairs with the first end at or after it (runs are disjoint):
+    # a running minimum over the following ends, range-partitioned so that a
+    # group with very many gaps is still spread over many tasks.
+    both = (starts.select(*group, F.col(start).alias("__v"), F.lit(0).alias("__kind"),
+                          F.lit(None).cast("bigint").alias("__e"))
+            .unionByName(ends.select(*group, F.col(end).alias("__v"), F.lit(1).alias("__kind"),
+                                     F.col(end).cast("bigint").alias("__e"))))
+    paired = running(both, group, ["__v", "__kind"], "__e", "__end", how="min",
+                     following=True, inclusive=True)
+    return (paired.where(F.col("__kind") == 0)
+            .select(*group, F.col("__v").alias(start), F.col("__end").alias(end))
             .withColumn(missing, F.col(end) - F.col(start) + 1))
 
 
