@@ -174,3 +174,14 @@ def test_resulting_tables_and_messages_are_written(spark, sf001, tmp_dir):
     back = spark.read.parquet(f"{tmp_dir}/topic")
     assert back.count() == run.count()
     assert {r.topic for r in back.collect()} == {"ops.connector-listing"}
+
+
+def test_sync_sets_only_the_connector_class(spark):
+    # Connector rows made up for the test.
+    desired = spark.createDataFrame([("a", '{"k":"v","slot.name":"s"}'), ("a", None), ("b", None),
+                                     ("c", '{"k":1}')], "name string, config string")
+    running = spark.createDataFrame([("c", "RUNNING"), ("d", "FAILED")], "name string, state string")
+    got = {r.name: (r.action, json.loads(r.config) if r.config else None)
+           for r in C.sync(desired, running).collect()}
+    assert got == {"a": ("add", {"k": "v", "slot.name": "s", C.CLASS_KEY: C.CONNECTOR_CLASS}),
+                   "b": ("add", None), "d": ("delete", None)}
