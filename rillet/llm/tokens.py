@@ -18,7 +18,8 @@ import numpy as np
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 _LONG = 1 << 20  # characters of a text that are split into words at once
-_KEEP = 500_000  # words whose ids a worker remembers
+_KEEP = 800_000  # words whose ids a worker remembers
+_ENDS = ".,"  # after letters, these are tokens of their own
 
 
 def read_tokenizer(path: str) -> str:
@@ -38,6 +39,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True  # special strings in a text are plain text
         self._known: dict[str, bytes] = {}  # ids of a space and the word
         vocabulary = self._tokenizer.get_vocab()
+        self._ends = dict(zip(_ENDS, self._direct(list(_ENDS)), strict=True))
         self._opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
@@ -51,22 +53,33 @@ class Encoder:
         if len(self._known) + len(new) > _KEEP:
             self._known.clear()
             new = set(words)
-        plain = [w for w in new if len(w.split()) == 1 and not w[-1].isspace()]
-        if first[-1:].isspace() or len(plain) < len(new) and any(not w or w[-1].isspace() for w in new):
-            return self._direct(text)  # spaces in a row belong together
-        self._learn([w for w in plain if not w[0].isspace()])
-        self._known.update((w, self._direct(" " + w)) for w in new if w not in self._known)
-        return self._direct(first) + b"".join(map(self._known.__getitem__, words))
+        whole, ended, other = set(), [], []
+        for w in new:
+            if w.isalpha():
+                whole.add(w)
+            elif w[:-1].isalpha() and w[-1] in _ENDS:
+                ended.append(w)
+                if w[:-1] not in self._known:
+                    whole.add(w[:-1])
+            else:
+                other.append(w)
+        if first[-1:].isspace() or any(not w or w[-1].isspace() for w in other):
+            return self._direct([text])[0]  # spaces in a row belong together
+        self._learn(list(whole))
+        self._known.update((w, self._known[w[:-1]] + self._ends[w[-1]]) for w in ended)
+        *ids, start = self._direct([*[" " + w for w in other], first])
+        self._known.update(zip(other, ids, strict=True))
+        return start + b"".join(map(self._known.__getitem__, words))
 
     def _learn(self, words: list[str]) -> None:
         """In one text of new words, each begins at the only token that opens with a space."""
-        ids = self._direct("".join([" " + w for w in words]))
-        at = (4 * np.flatnonzero(self._opens[np.frombuffer(ids, dtype="<u4")])).tolist() + [len(ids)]
+        ids, = self._direct(["".join([" " + w for w in words])])
+        at = (4 * np.flatnonzero(self._opens[np.frombuffer(ids, dtype="<u4")])).tolist() + [4 * len(ids)]
         self._known.update((w, ids[a:b]) for w, a, b in zip(words, at[:-1], at[1:], strict=True))
 
-    def _direct(self, text: str) -> bytes:
-        e, = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array("I", e.ids).tobytes()
+    def _direct(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes()
+                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _pieces(text: str) -> Iterator[str]:
