@@ -146,13 +146,14 @@ class Identifier:
         state = np.ones(steps.shape[1], dtype=np.int64)
         phrases = np.zeros(steps.shape[1])
         for chars in steps:
-            state = moves[state * ALPHABET + chars]
+            before, state = state, moves[state * ALPHABET + chars]
             broken = np.flatnonzero(state == 0)
-            c = chars[broken]
-            phrases[broken] += c > 0
-            # The next phrase begins with the character that ended this one, if it occurs at all.
-            state[broken] = np.maximum(moves[ALPHABET + c], 1)
-        return phrases + 1
+            # The next phrase begins with the character that ended this one; if the
+            # sample lacks it, it is a phrase of its own.
+            start = np.maximum(moves[ALPHABET + chars[broken]], 1)
+            phrases[broken] += (before[broken] > 1).astype(int) + ((start == 1) & (chars[broken] > 0))
+            state[broken] = start
+        return phrases + (state > 1)
 
 
 @functools.lru_cache(maxsize=2)
