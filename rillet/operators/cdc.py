@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions import json as J
 from rillet.functions.text import decode_utf8
 from rillet.functions.time import batch_start
+from rillet.sinks.topics import JSON_OPTIONS
 from rillet.sources.records import RECORD_ID
 
 # Only the fields the operators read; the envelope's "schema" part is skipped
@@ -45,7 +46,10 @@ def parse_changes(records: DataFrame) -> DataFrame:
     parsed = (records.where(F.col("value").isNotNull())
               .select("topic", "partition", "offset", "timestamp", "key",
                       text.alias("text"))
-              .withColumn("env", F.from_json("text", ENVELOPE_SCHEMA)))
+              # As the only element of an array, an object with text after it does not parse.
+              .withColumn("envs", F.from_json(F.concat(F.lit("["), "text", F.lit("]")),
+                                              f"array<struct<{ENVELOPE_SCHEMA}>>"))
+              .withColumn("env", F.when(F.size("envs") == 1, F.get("envs", F.lit(0)))))
     table_v = F.col("env.payload.source.table")
     table_ok = F.coalesce(F.schema_of_variant(table_v) == "STRING", F.lit(False))
     op = F.col("env.payload.op")
@@ -82,6 +86,9 @@ def valid_changes(records: DataFrame, columns: list[str] | None = None) -> DataF
     aggregation it reads the parsed fields once.
     """
     parsed = parse_changes(records)
+    if columns and "id" in columns:
+        # The row's id is taken before the shuffle, which then needs no row image for it.
+        parsed = with_row_key(parsed)
     keep = list(dict.fromkeys(RECORD_ID + list(columns or parsed.columns) + ["valid"]))
     return parsed.select(*keep).dropDuplicates(RECORD_ID).where("valid").drop("valid")
 
@@ -167,7 +174,7 @@ def encode_changes(df: DataFrame, table: str, keys: list[str], op: str = "r",
     that unwrapping gives the rows back exactly.
     """
     cols = columns or df.columns
-    opts = {"ignoreNullFields": "false"}
+    opts = JSON_OPTIONS
     after = F.struct(*[F.col(c) for c in cols])
     payload = F.struct(
         F.lit(None).cast("string").alias("before"),

@@ -21,12 +21,13 @@ def keyed_insert(table: DataFrame, rows: DataFrame) -> DataFrame:
 def keyed_update(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Replace the non-key values of rows whose key matches; unknown keys are ignored.
 
-    ``rows`` must hold at most one row per key. An update may set a value to
+    Two rows for one key are refused with an error. An update may set a value to
     null: a match flag decides, not ``coalesce``.
     """
     values = [c for c in table.columns if c not in keys]
-    upd = rows.select(*keys, *[F.col(c).alias(f"__new_{c}") for c in values],
-                      F.lit(True).alias("__hit"))
+    single = F.when(F.count(F.lit(1)) == 1, True).otherwise(
+        F.raise_error(F.lit("several updates for one key")).cast("boolean"))
+    upd = rows.groupBy(*keys).agg(*[F.first(c).alias(f"__new_{c}") for c in values], single.alias("__hit"))
     joined = table.join(upd, keys, "left")
     return joined.select(*[
         F.col(c) if c in keys else

@@ -129,7 +129,7 @@ def _keyed(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFrame:
 
 def cdc_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct changed rows per table and hour, with the exact change count."""
-    ch = _keyed(spark, data_dir, ["timestamp"])
+    ch = cdc.valid_changes(_changes(spark, data_dir), ["table_name", "id", "timestamp"])
     return (ch.groupBy("table_name", floor_time("timestamp", 3600).alias("hour"))
             .agg(F.approx_count_distinct("id", 0.01).alias("keys"),
                  F.count(F.lit(1)).alias("changes")))
@@ -137,7 +137,8 @@ def cdc_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_hot_keys_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most often changed rows of each table."""
-    counts = (_keyed(spark, data_dir, []).groupBy("table_name", "id")
+    ch = cdc.valid_changes(_changes(spark, data_dir), ["table_name", "id"])
+    counts = (ch.groupBy("table_name", "id")
               .agg(F.count(F.lit(1)).alias("n")))
     top = ordered.top_k_per_group(counts, ["table_name"],
                                   [F.col("n").desc(), F.col("id").asc_nulls_last()], 10,

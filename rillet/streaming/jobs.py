@@ -1,12 +1,10 @@
 """Streaming jobs over topic records. Each takes a record stream (``topic_stream``)
 and a checkpoint location, and returns the started ``StreamingQuery``.
 
-Redelivered records are dropped with ``dropDuplicatesWithinWatermark`` on the
-record id, so the dedup state only covers the watermark delay instead of
-every record ever seen. The watermark follows the records' arrival time: a
-record that first arrives more than ``DEDUP_DELAY`` behind the newest arrival
-already seen is treated as late and dropped, so the delay must exceed the
-largest lag between partitions of the consumed topics.
+Redelivered records are recognised by topic, partition and offset, however late
+they come, and a first delivery is never dropped for being late. The state keeps
+every record id seen, so a long-running job should use the RocksDB state store.
+Merges that give the same result when a record is applied twice skip this step.
 """
 
 from __future__ import annotations
@@ -28,13 +26,9 @@ from rillet.streaming import tables
 from rillet.streaming.incremental import (committed, console_preview, incremental_run,
                                           stream_tee, write_batch)
 
-DEDUP_DELAY = "6 hours"
-
-
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies; copies repeat the record's arrival timestamp."""
-    return (stream.withWatermark("timestamp", delay)
-            .dropDuplicatesWithinWatermark(RECORD_ID))
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Each record once, by its id and without a time limit."""
+    return stream.dropDuplicates(RECORD_ID)
 
 
 # --- raw copies -------------------------------------------------------------
@@ -146,7 +140,8 @@ def merge_changes(batch: DataFrame, batch_id: int, declared: list[str], state_di
     spark = batch.sparkSession
     parsed = cdc.parse_changes(batch)
     write_batch(parsed.where(~F.col("valid")).select(
-        "topic", "partition", "offset", F.col("text").alias("raw")), rejects_dir, batch_id)
+        "topic", "partition", "offset", F.col("text").alias("raw")).dropDuplicates(RECORD_ID),
+        rejects_dir, batch_id)
     ch = cdc.with_row_key(parsed.where(F.col("valid") & F.col("table_name").isin(declared)))
     last = ordered.latest_per_key(ch.where(F.col("id").isNotNull()),
                                   ["table_name", "id"], cdc.CHANGE_ORDER, REPLICA_VALUES)
@@ -170,7 +165,7 @@ def replica(stream: DataFrame, schemas: dict[str, list[tuple[str, str, bool]]],
 
     def process(batch: DataFrame, batch_id: int) -> None:
         merge_changes(batch, batch_id, declared, state_dir, rejects_dir)
-    return incremental_run(deduplicated(stream), process, checkpoint, trigger)
+    return incremental_run(stream, process, checkpoint, trigger)
 
 
 def live_status_counts(stream: DataFrame, state_dir: str, out_dir: str, rejects_dir: str,
@@ -192,7 +187,7 @@ def live_status_counts(stream: DataFrame, state_dir: str, out_dir: str, rejects_
                   .agg(F.count(F.lit(1)).alias("shipments"),
                        F.sum("declared_value").cast("decimal(38,2)").alias("declared_total")))
         write_batch(totals, out_dir, batch_id)
-    return incremental_run(deduplicated(stream), process, checkpoint, trigger)
+    return incremental_run(stream, process, checkpoint, trigger)
 
 
 def read_replica(spark: SparkSession, state_dir: str, table: str,
@@ -300,8 +295,8 @@ def windowed_changes(stream: DataFrame, out_dir: str, checkpoint: str,
     is kept until the arrival watermark passes window end + lateness + grace,
     then the window is emitted once and forgotten.
     """
-    # The dedup watermark (on arrival time) also drives the window timeouts.
-    ch = (cdc.parse_changes(deduplicated(stream, watermark)).where("valid")
+    # The watermark on arrival time drives the window timeouts.
+    ch = (cdc.parse_changes(deduplicated(stream.withWatermark("timestamp", watermark))).where("valid")
           .select("table_name", "timestamp",
                   floor_time(F.timestamp_millis("ts_ms"), 60).alias("window_start")))
     late_ms = lateness_min * 60_000
@@ -324,7 +319,8 @@ def windowed_changes(stream: DataFrame, out_dir: str, checkpoint: str,
             n += int((~late).sum())
             d += int(late.sum())
         state.update((n, d))
-        state.setTimeoutTimestamp(end_ms + late_ms + grace_ms)
+        # A window that should be out already, because of a very late change, goes out next.
+        state.setTimeoutTimestamp(max(end_ms + late_ms + grace_ms, state.getCurrentWatermarkMs() + 1))
         return
         yield
 
