@@ -18,7 +18,7 @@ import numpy as np
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 _LONG = 1 << 20  # characters of a text that are split into words at once
-_KEEP = 800_000  # words whose ids a worker remembers
+_KEEP = 1_000_000  # words whose ids a worker remembers, in about 200 MB
 _ENDS = ".,"  # after letters, these are tokens of their own
 
 
@@ -37,7 +37,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # special strings in a text are plain text
-        self._known: dict[str, bytes] = {}  # ids of a space and the word
+        self._known: dict[str, bytes] = {}  # ids of a space and the word, or of a line break and the word
         vocabulary = self._tokenizer.get_vocab()
         self._ends = dict(zip(_ENDS, self._direct(list(_ENDS)), strict=True))
         self._opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -48,7 +48,7 @@ class Encoder:
         return np.frombuffer(b"".join(map(self._encode, _pieces(text or ""))), dtype="<u4")
 
     def _encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
+        first, *words = text.replace("\n", " \n").split(" ")
         new = set(words).difference(self._known)
         if len(self._known) + len(new) > _KEEP:
             self._known.clear()
@@ -67,7 +67,7 @@ class Encoder:
             return self._direct([text])[0]  # spaces in a row belong together
         self._learn(list(whole))
         self._known.update((w, self._known[w[:-1]] + self._ends[w[-1]]) for w in ended)
-        *ids, start = self._direct([*[" " + w for w in other], first])
+        *ids, start = self._direct([*[w if w[0] == "\n" else " " + w for w in other], first])
         self._known.update(zip(other, ids, strict=True))
         return start + b"".join(map(self._known.__getitem__, words))
 
