@@ -35,9 +35,13 @@ def sample_texts(labelled: DataFrame, *, texts: int = 200, chars: int = 200, tex
     """
     rows = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang")).filter(
         F.col("text").isNotNull() & F.col("lang").isNotNull())
-    counts = rows.groupBy("lang").count()
+    # One number per language reaches the driver, so that no text is moved to be chosen.
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return {}
+    rates = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, texts / n)])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    some = (rows.withColumn("place", place).join(counts, "lang").filter(F.col("place") < texts / F.col("count"))
+    some = (rows.withColumn("place", place).filter(F.col("place") < F.element_at(rates, F.col("lang")))
             .select("lang", "place", F.substring("text", 1, chars).alias("text")).distinct())
     out: dict[str, list[str]] = {}
     for row in some.orderBy("lang", "place", "text").collect():
