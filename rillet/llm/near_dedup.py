@@ -17,7 +17,6 @@ Null texts and texts without words have fingerprint 0 and are linked like others
 from __future__ import annotations
 
 import itertools
-import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
