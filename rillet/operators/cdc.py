@@ -47,8 +47,11 @@ def parse_changes(records: DataFrame) -> DataFrame:
               .select("topic", "partition", "offset", "timestamp", "key",
                       text.alias("text"))
               # As the only element of an array, an object with text after it does not parse.
-              .withColumn("envs", F.from_json(F.concat(F.lit("["), "text", F.lit("]")),
-                                              f"array<struct<{ENVELOPE_SCHEMA}>>"))
+              # Exploding the one parse result keeps later filters above the parse;
+              # pushed below it, each condition would parse the text again.
+              .withColumn("envs", F.explode(F.array(
+                  F.from_json(F.concat(F.lit("["), "text", F.lit("]")),
+                              f"array<struct<{ENVELOPE_SCHEMA}>>"))))
               .withColumn("env", F.when(F.size("envs") == 1, F.get("envs", F.lit(0)))))
     table_v = F.col("env.payload.source.table")
     table_ok = F.coalesce(F.schema_of_variant(table_v) == "STRING", F.lit(False))
@@ -76,21 +79,27 @@ def with_row_key(changes: DataFrame, key: str = "id") -> DataFrame:
         .otherwise(F.try_variant_get("after", path, "bigint")))
 
 
-def valid_changes(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Valid change events, each record once.
+def keyed_changes(records: DataFrame, tables: list[str] | None = None) -> DataFrame:
+    """Valid change events of ``tables`` (default: all) with the ``id`` of their row.
 
-    ``columns`` picks what to keep (the record id is always kept), so the
-    dedup shuffle carries only what the caller needs. The validity filter is
-    applied after the dedup: a filter above the parse would be pushed below
-    it and repeat the JSON parse for every condition, while above the
-    aggregation it reads the parsed fields once.
+    Redelivered copies are kept: enough for results that a copy does not
+    change, such as the latest change of a row.
     """
-    parsed = parse_changes(records)
-    if columns and "id" in columns:
-        # The row's id is taken before the shuffle, which then needs no row image for it.
-        parsed = with_row_key(parsed)
-    keep = list(dict.fromkeys(RECORD_ID + list(columns or parsed.columns) + ["valid"]))
-    return parsed.select(*keep).dropDuplicates(RECORD_ID).where("valid").drop("valid")
+    ch = with_row_key(parse_changes(records).where("valid").drop("valid"))
+    return ch.where(F.col("table_name").isin(list(tables))) if tables is not None else ch
+
+
+def valid_changes(records: DataFrame, columns: list[str | Column] | None = None,
+                  tables: list[str] | None = None) -> DataFrame:
+    """Valid change events of ``tables`` (default: all), each record once.
+
+    ``columns`` picks or computes what to keep (the record id is always kept).
+    Copies of a record are equal, so tables are filtered and fields taken from
+    the row images before the dedup, whose shuffle carries only the result.
+    """
+    ch = keyed_changes(records, tables)
+    keep = [c for c in columns or ch.columns if not (isinstance(c, str) and c in RECORD_ID)]
+    return ch.select(*RECORD_ID, *keep).dropDuplicates(RECORD_ID)
 
 
 def route(records: DataFrame) -> DataFrame:

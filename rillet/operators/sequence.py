@@ -1,98 +1,42 @@
-"""Previous and next row of the same key, without putting a key in one task.
+"""Previous, next and running values of the same key, without putting a key in one task.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task, so one hot
 key (a row changed constantly) makes one task sort and hold a large share of
-the data. ``neighbors`` instead range-partitions on (key, order): the range
+the data. These operators first range-partition on (key, order): the range
 bounds are sampled over key and order together, so a hot key is cut into
-several ordered ranges. Each sorted partition computes neighbors locally
-(vectorised, batch by batch with a one-batch look-ahead) and marks its first
-and last row; those boundary rows (at most two per partition, so their number
-is bounded by the partition count, not the data) are patched from the
-adjacent non-empty partitions.
+several ordered slices. Built-in window functions then run over (slice, key),
+and the rows at the edges of a slice take what they miss from one summary row
+per slice (so the summaries grow with the number of partitions, not the data).
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rillet.session import checkpoint_root
 
 
-def _range(df: DataFrame, order: list, partitions: int | None) -> DataFrame:
-    """Range-partition and sort on ``order``. Without a partition count, adaptive
-    execution sizes the partitions; merged partitions stay contiguous ranges."""
+def _sliced(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """``df`` with its ordered slice as ``__slice``. Without a partition count, adaptive
+    execution sizes the slices; merged partitions stay contiguous ranges."""
     ranged = (df.repartitionByRange(partitions, *order) if partitions
               else df.repartitionByRange(*order))
-    return ranged.sortWithinPartitions(*order)
-
-
-def _schema(df: DataFrame, keys: list[str], carry: list[str]) -> T.StructType:
-    fields = list(df.schema.fields)
-    for c in carry:
-        dt = df.schema[c].dataType
-        fields.append(T.StructField(f"prev_{c}", dt))
-        fields.append(T.StructField(f"next_{c}", dt))
-    fields += [T.StructField("__pid", T.IntegerType()), T.StructField("__first", T.BooleanType()),
-               T.StructField("__last", T.BooleanType())]
-    return T.StructType(fields)
-
-
-def _local(keys: list[str], carry: list[str]):
-    def fn(batches):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        prev_tail = None   # last row of the previous batch
-        pending = None     # batch waiting for the next one's first row
-
-        def finish(pdf: pd.DataFrame, before, after, first: bool, last: bool):
-            out = pdf.copy()
-            ext_prev = pd.concat([before, pdf]) if before is not None else pdf
-            ext_next = pd.concat([pdf, after]) if after is not None else pdf
-            shift_p = 1 if before is not None else 0
-            same_prev = pd.Series(True, index=range(len(ext_prev)))
-            same_next = pd.Series(True, index=range(len(ext_next)))
-            ep = ext_prev.reset_index(drop=True)
-            en = ext_next.reset_index(drop=True)
-            for k in keys:
-                same_prev &= (ep[k] == ep[k].shift(1)) | (ep[k].isna() & ep[k].shift(1).isna())
-                same_next &= (en[k] == en[k].shift(-1)) | (en[k].isna() & en[k].shift(-1).isna())
-            same_prev.iloc[0] = False
-            same_next.iloc[len(en) - 1] = False
-            n = len(pdf)
-            sp = same_prev.iloc[shift_p:shift_p + n].to_numpy()
-            sn = same_next.iloc[:n].to_numpy()
-            for c in carry:
-                pv = ep[c].shift(1).iloc[shift_p:shift_p + n].reset_index(drop=True)
-                nv = en[c].shift(-1).iloc[:n].reset_index(drop=True)
-                out[f"prev_{c}"] = pv.where(sp, None).to_numpy()
-                out[f"next_{c}"] = nv.where(sn, None).to_numpy()
-            out["__pid"] = pid
-            out["__first"] = False
-            out["__last"] = False
-            if first:
-                out.iloc[0, out.columns.get_loc("__first")] = True
-            if last:
-                out.iloc[n - 1, out.columns.get_loc("__last")] = True
-            return out
-
-        seen_first = False
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if pending is not None:
-                pb, pbefore, pfirst = pending
-                yield finish(pb, pbefore, pdf.iloc[:1], pfirst, False)
-                prev_tail = pb.iloc[-1:]
-            pending = (pdf, prev_tail, not seen_first)
-            seen_first = True
-        if pending is not None:
-            pb, pbefore, pfirst = pending
-            yield finish(pb, pbefore, None, pfirst, True)
-    return fn
+    return ranged.withColumn("__slice", F.spark_partition_id())
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """Rows and slice summaries must see one slicing, so it is written once to the
+    shared checkpoint folder (lineage cut; survives lost executors)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _same_key(keys: list[str], row: str) -> Column:
+    cond = F.col(row).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"{row}.{k}"))
+    return cond
 
 
 def neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
@@ -102,89 +46,25 @@ def neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list[str]
 
     ``order`` must order the rows of a key totally (add a unique tiebreak).
     """
-    spark = df.sparkSession
-    ranged = _range(df, [F.col(c) for c in keys + order], partitions)
-    local = ranged.mapInPandas(_local(keys, carry), _schema(df, keys, carry))
-    # Boundary rows are patched from their neighbour partitions. Both uses must
-    # see one computation of the local result, so it is written to the shared
-    # checkpoint folder (lineage cut; survives lost executors).
-    checkpoint_root(spark)
-    local = local.checkpoint(eager=True)
-    cols = keys + carry
-    firsts = local.where("__first").select(
-        "__pid", F.struct(*[F.col(c) for c in cols]).alias("first_row"))
-    lasts = local.where("__last").select(
-        "__pid", F.struct(*[F.col(c) for c in cols]).alias("last_row"))
-    bounds = firsts.join(lasts, "__pid")  # one row per non-empty partition
-    w = Window.orderBy("__pid")
-    bounds = (bounds.withColumn("__before", F.lag("last_row").over(w))
-              .withColumn("__after", F.lead("first_row").over(w))
-              .select("__pid", "__before", "__after"))
-    edge = local.where(F.col("__first") | F.col("__last")).join(F.broadcast(bounds), "__pid")
-
-    def same(row: str) -> F.Column:
-        cond = F.col(row).isNotNull()
-        for k in keys:
-            cond = cond & F.col(k).eqNullSafe(F.col(f"{row}.{k}"))
-        return cond
-    fixed = edge
-    for c in carry:
-        fixed = (fixed
-                 .withColumn(f"prev_{c}", F.when(F.col("__first") & same("__before"),
-                                                 F.col(f"__before.{c}"))
-                             .otherwise(F.col(f"prev_{c}")))
-                 .withColumn(f"next_{c}", F.when(F.col("__last") & same("__after"),
-                                                 F.col(f"__after.{c}"))
-                             .otherwise(F.col(f"next_{c}"))))
-    out_cols = df.columns + [x for c in carry for x in (f"prev_{c}", f"next_{c}")]
-    inner = local.where(~(F.col("__first") | F.col("__last"))).select(*out_cols)
-    return inner.unionByName(fixed.select(*out_cols))
-
-
-def _running_local(keys: list[str], col: str, how: str, inclusive: bool, out: str):
-    def fn(batches):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        carry_key, carry_val, first_key = None, None, None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            kdf = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-            ktuples = pd.Series(list(map(tuple, kdf.itertuples(index=False, name=None))))
-            if first_key is None:
-                first_key = ktuples.iloc[0]
-            new_group = ktuples.ne(ktuples.shift(1))
-            new_group.iloc[0] = ktuples.iloc[0] != carry_key
-            gid = new_group.cumsum()
-            vals = pdf[col]
-            if how == "last":
-                incl = vals.groupby(gid).ffill()
-            else:
-                incl = vals.groupby(gid).cummin().groupby(gid).ffill()
-            excl = incl.groupby(gid).shift(1)
-            # Rows continuing the key of the previous batch take its carry.
-            cont = (gid == gid.iloc[0]) & (not new_group.iloc[0])
-            if carry_val is not None and cont.any():
-                carried = pd.Series([carry_val] * len(pdf), index=pdf.index)
-                if how == "last":
-                    incl = incl.where(~cont | incl.notna(), carried)
-                else:
-                    incl = incl.where(~cont | (incl.notna() & (incl <= carried)), carried)
-                first_row = cont & (pd.Series(range(len(pdf))) == 0)
-                excl = excl.where(~cont, incl.groupby(gid).shift(1))
-                excl = excl.where(~first_row, carried)
-            carry_key = ktuples.iloc[-1]
-            last_val = incl.iloc[-1]
-            carry_val = None if pd.isna(last_val) else last_val
-            o = pdf.copy()
-            o[out] = (incl if inclusive else excl).astype(object).where(
-                (incl if inclusive else excl).notna(), None)
-            o["__incl"] = incl.astype(object).where(incl.notna(), None)
-            o["__pid"] = pid
-            o["__edge_key"] = (ktuples == first_key).to_numpy()
-            yield o
-    return fn
+    w = Window.partitionBy("__slice", *keys).orderBy(*order)
+    here = F.struct(*carry)
+    local = _written(
+        _sliced(df, [F.col(c) for c in keys + order], partitions)
+        .select("*", F.lag(here).over(w).alias("__prev"), F.lead(here).over(w).alias("__next")))
+
+    position = F.struct(*[F.col(c) for c in keys + order])
+    edge_row = F.struct(*[F.col(k) for k in keys], here.alias("__carry"))
+    by_slice = Window.orderBy("__slice")  # one row per slice
+    edges = (local.groupBy("__slice")
+             .agg(F.min_by(edge_row, position).alias("__first"),
+                  F.max_by(edge_row, position).alias("__last"))
+             .select("__slice", F.lag("__last").over(by_slice).alias("__before"),
+                     F.lead("__first").over(by_slice).alias("__after")))
+    joined = local.join(F.broadcast(edges), "__slice")
+    prev = F.coalesce("__prev", F.when(_same_key(keys, "__before"), F.col("__before.__carry")))
+    nxt = F.coalesce("__next", F.when(_same_key(keys, "__after"), F.col("__after.__carry")))
+    return joined.select(*df.columns, *[x for c in carry for x in (
+        prev[c].alias(f"prev_{c}"), nxt[c].alias(f"next_{c}"))])
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], col: str, out: str,
@@ -196,44 +76,32 @@ def running(df: DataFrame, keys: list[str], order: list[str], col: str, out: str
     ``how="min"`` the running minimum. ``following=True`` runs from the end of
     each key backwards (e.g. the minimum over later rows); ``inclusive=False``
     leaves the row's own value out.
-
-    A key may span several range partitions. Each partition computes its
-    running values batch by batch; then the rows of the key it starts with
-    are combined with the carry of the earlier partitions of that key, taken
-    from one summary row per partition (the running value at its last row).
     """
-    spark = df.sparkSession
-    direction = [F.col(c).desc() if following else F.col(c).asc() for c in keys + order]
-    ranged = _range(df, direction, partitions)
-    dt = df.schema[col].dataType
-    schema = T.StructType(list(df.schema.fields) + [
-        T.StructField(out, dt), T.StructField("__incl", dt),
-        T.StructField("__pid", T.IntegerType()), T.StructField("__edge_key", T.BooleanType())])
-    local = ranged.mapInPandas(_running_local(keys, col, how, inclusive, out), schema)
-    checkpoint_root(spark)
-    local = local.checkpoint(eager=True)
+    def total(c: str) -> Column:
+        return F.last(c, ignorenulls=True) if how == "last" else F.min(c)
 
+    direction = [F.col(c).desc() if following else F.col(c).asc() for c in keys + order]
+    w = Window.partitionBy("__slice", *keys).orderBy(*direction[len(keys):])
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = _written(
+        _sliced(df, direction, partitions)
+        .select("*", total(col).over(upto).alias("__upto"))
+        .withColumn(out, F.col("__upto") if inclusive else F.lag("__upto").over(w)))
+
+    # The key a slice ends with may go on in the next one: its running value at
+    # the end of each slice, taken over all slices that end with this key.
     position = F.struct(*[F.col(c) for c in keys + order])
-    last_of = F.min_by if following else F.max_by
-    summary = (local.groupBy("__pid")
-               .agg(last_of(F.struct(F.struct(*keys).alias("k"), F.col("__incl").alias("v")),
-                            position).alias("__s"))
-               .select(F.col("__pid").alias("__src"), F.col("__s.k").alias("__k"),
-                       F.col("__s.v").alias("__summary_v")))
-    edges = (local.where("__edge_key").select("__pid", F.struct(*keys).alias("__k"))
-             .distinct())
-    summary = F.broadcast(summary)
-    pairs = (edges.join(summary, edges["__k"].eqNullSafe(summary["__k"]))
-             .where(F.col("__src") < F.col("__pid")))
-    if how == "last":
-        link = (pairs.where(F.col("__summary_v").isNotNull()).groupBy("__pid")
-                .agg(F.max_by("__summary_v", "__src").alias("__carry_in")))
-        combine = F.coalesce(F.col(out), F.col("__carry_in"))
-    else:
-        link = pairs.groupBy("__pid").agg(F.min("__summary_v").alias("__carry_in"))
-        combine = F.least(F.col(out), F.col("__carry_in"))
-    cols = df.columns + [out]
-    edge_rows = local.where("__edge_key").join(F.broadcast(link), "__pid", "left")
-    fixed = edge_rows.withColumn(out, combine)
-    inner = local.where(~F.col("__edge_key")).select(*cols)
-    return inner.unionByName(fixed.select(*cols))
+    end_of = F.min_by if following else F.max_by
+    end_row = F.struct(*[F.col(k) for k in keys], F.col("__upto").alias("__value"))
+    ends = (local.groupBy("__slice").agg(end_of(end_row, position).alias("__end"))
+            .select("__slice", "__end.*"))
+    per_key = (Window.partitionBy(*keys).orderBy("__slice")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = (ends.withColumn("__value", total("__value").over(per_key))
+               .select("__slice", F.lag(F.struct(*keys, "__value"))
+                       .over(Window.orderBy("__slice")).alias("__before")))
+    before = F.when(_same_key(keys, "__before"), F.col("__before.__value"))
+    combine = F.coalesce if how == "last" else F.least
+    return (local.join(F.broadcast(carried), "__slice")
+            .withColumn(out, combine(F.col(out), before))
+            .select(*df.columns, out))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import decode_utf8
@@ -15,6 +15,16 @@ from rillet.sources.records import RECORD_ID, dedup_records
 from rillet.sources.records import topic_replay as _replay
 
 
+SHIPMENTS = "shipments"
+STOCK = "stock_levels"
+COURIERS = "couriers"
+
+
+def _after(field: str, dtype: str) -> Column:
+    """One typed field of the new row image."""
+    return F.try_variant_get("after", f"$.{field}", dtype).alias(field)
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "change_records")
 
@@ -24,23 +34,20 @@ def cdc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = cdc.declared_columns(load(spark, data_dir, "source_columns"))
     queries = batch_sql.registered_queries(load(spark, data_dir, "query_registry"))
     changes = cdc.valid_changes(_changes(spark, data_dir),
-                                ["batch_start", "table_name", "op", "after"])
+                                ["batch_start", "table_name", "op", "after"], list(schemas))
     # Every query reads the same parsed row images: write them once to the
     # checkpoint folder instead of parsing the records again per query.
-    changes = changes.where(F.col("table_name").isin(list(schemas))
-                            & F.col("op").isin(cdc.ROW_IMAGE_OPS))
+    changes = changes.where(F.col("op").isin(cdc.ROW_IMAGE_OPS))
     checkpoint_root(spark)
     return batch_sql.cdc_sql(changes.checkpoint(), queries, schemas)
 
 
 def cdc_flagship_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 4-second batch and shipment status: changes and exact declared value total."""
-    ch = cdc.valid_changes(_changes(spark, data_dir), ["batch_start", "table_name", "op", "after"])
-    rows = (ch.where((F.col("table_name") == "shipments") & F.col("op").isin(cdc.ROW_IMAGE_OPS))
-            .select("batch_start",
-                    F.try_variant_get("after", "$.status", "string").alias("status"),
-                    F.try_variant_get("after", "$.declared_value", "decimal(18,2)").alias("v")))
-    return (rows.groupBy("batch_start", "status")
+    ch = cdc.valid_changes(_changes(spark, data_dir), [
+        "batch_start", "op", _after("status", "string"),
+        _after("declared_value", "decimal(18,2)").alias("v")], [SHIPMENTS])
+    return (ch.where(F.col("op").isin(cdc.ROW_IMAGE_OPS)).groupBy("batch_start", "status")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("v").cast("double").alias("declared_total")))
 
@@ -48,11 +55,6 @@ def cdc_flagship_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- records and routing ----------------------------------------------------
 
 
-SHIPMENTS = "shipments"
-STOCK = "stock_levels"
-COURIERS = "couriers"
-
-
 def cdc_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change record once, however often it was delivered."""
     return (dedup_records(_changes(spark, data_dir))
@@ -77,7 +79,8 @@ def cdc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_after_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed new row images of shipments, one per c/u/r change, with record position."""
     schemas = cdc.declared_columns(load(spark, data_dir, "source_columns"))
-    ch = cdc.valid_changes(_changes(spark, data_dir), ["table_name", "op", "after"])
+    ch = cdc.valid_changes(_changes(spark, data_dir), ["table_name", "op", "after"],
+                           [SHIPMENTS])
     return cdc.after_image(ch, SHIPMENTS, schemas[SHIPMENTS], keep=["partition", "offset"])
 
 
@@ -121,10 +124,9 @@ def cdc_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("q")[2].cast("bigint").alias("p99")))
 
 
-def _keyed(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFrame:
-    ch = cdc.valid_changes(_changes(spark, data_dir),
-                           list(dict.fromkeys(["table_name", "op", "before", "after"] + extra)))
-    return cdc.with_row_key(ch)
+def _keyed(spark: SparkSession, data_dir: str, extra: list[str | Column],
+           tables: list[str] | None = None) -> DataFrame:
+    return cdc.valid_changes(_changes(spark, data_dir), ["table_name", "id", "op", *extra], tables)
 
 
 def cdc_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,11 +170,10 @@ def cdc_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last batch, and count, of each top-level field of each table's after images."""
-    ch = cdc.valid_changes(_changes(spark, data_dir), ["batch_start", "table_name", "after"])
-    fields = (ch.where(F.col("after").isNotNull() & ~F.is_variant_null("after"))
-              .select("table_name", "batch_start",
-                      F.explode(F.map_keys(F.try_variant_get("after", "$", "map<string,variant>")))
-                      .alias("field")))
+    names = F.map_keys(F.try_variant_get("after", "$", "map<string,variant>"))
+    ch = cdc.valid_changes(_changes(spark, data_dir),
+                           ["batch_start", "table_name", names.alias("fields")])
+    fields = ch.select("table_name", "batch_start", F.explode("fields").alias("field"))
     return (fields.groupBy("table_name", "field")
             .agg(F.min("batch_start").alias("first_batch"),
                  F.max("batch_start").alias("last_batch"),
@@ -192,40 +193,36 @@ def cdc_windowed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock changes that leave more units reserved than on hand."""
-    ch = cdc.valid_changes(_changes(spark, data_dir), ["table_name", "op", "after", "lsn", "ts_ms"])
+    ch = cdc.valid_changes(_changes(spark, data_dir), ["table_name", "op", "after", "lsn", "ts_ms"],
+                           [STOCK])
     return cdc.stock_alerts(ch)
 
 
 # --- current state from the whole history ----------------------------------
 
-def _latest(ch: DataFrame, values: list[str]) -> DataFrame:
-    """Last change per (table, id) by (lsn, topic, partition, offset)."""
-    return ordered.latest_per_key(ch, ["table_name", "id"], cdc.CHANGE_ORDER, values)
-
-
-def current_rows(ch: DataFrame, table: str,
+def current_rows(records: DataFrame, table: str,
                  columns: list[tuple[str, str, bool]]) -> DataFrame:
-    """Current rows of one table: each key's last change unless it is a delete."""
-    last = _latest(ch.where(F.col("table_name") == table), ["op", "after"])
-    return last.where(F.col("op") != "d").select(*cdc.typed_image("after", columns))
+    """Current rows of one table: each key's last change unless it is a delete.
+
+    The last change is the same however often a record was delivered, so this
+    is one aggregation of the typed columns, without a dedup before it.
+    """
+    ch = cdc.keyed_changes(records, [table]).select(
+        "id", *cdc.CHANGE_ORDER, "op", F.struct(*cdc.typed_image("after", columns)).alias("row"))
+    last = ordered.latest_per_key(ch, ["id"], cdc.CHANGE_ORDER, ["op", "row"])
+    return last.where(F.col("op") != "d").select("row.*")
 
 
 def cdc_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current contents of shipments rebuilt from the whole change history."""
     schemas = cdc.declared_columns(load(spark, data_dir, "source_columns"))
-    ch = _keyed(spark, data_dir, ["lsn"])
-    return current_rows(ch, SHIPMENTS, schemas[SHIPMENTS])
+    return current_rows(_changes(spark, data_dir), SHIPMENTS, schemas[SHIPMENTS])
 
 
 def cdc_live_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current shipments and their exact declared value per status."""
-    ch = _keyed(spark, data_dir, ["lsn"])
-    return live_status_counts(ch)
-
-
-def live_status_counts(ch: DataFrame) -> DataFrame:
     cols = [("status", "string", False), ("declared_value", "decimal(18,2)", False)]
-    cur = current_rows(ch, SHIPMENTS, cols)
+    cur = current_rows(_changes(spark, data_dir), SHIPMENTS, cols)
     return (cur.groupBy("status")
             .agg(F.count(F.lit(1)).alias("shipments"),
                  F.sum("declared_value").cast("decimal(38,2)").alias("declared_total")))
@@ -233,7 +230,7 @@ def live_status_counts(ch: DataFrame) -> DataFrame:
 
 def cdc_courier_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current shipments per courier and status, with the courier's current name."""
-    ch = _keyed(spark, data_dir, ["lsn"])
+    ch = _changes(spark, data_dir)
     ships = current_rows(ch, SHIPMENTS, [("courier_id", "bigint", False),
                                          ("status", "string", False)])
     couriers = current_rows(ch, COURIERS, [("id", "bigint", True), ("name", "string", False)])
@@ -249,11 +246,8 @@ def cdc_courier_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of stock_levels rows: one version per c/u/r change."""
-    ch = _keyed(spark, data_dir, ["lsn", "ts_ms"]).where(F.col("table_name") == STOCK)
-    seq = ch.select("table_name", "id", "lsn", "topic", "partition", "offset", "op",
-                    F.try_variant_get("after", "$.qty", "int").alias("qty"),
-                    F.try_variant_get("after", "$.reserved", "int").alias("reserved"),
-                    F.timestamp_millis("ts_ms").alias("valid_from"))
+    seq = _keyed(spark, data_dir, ["lsn", _after("qty", "int"), _after("reserved", "int"),
+                                   F.timestamp_millis("ts_ms").alias("valid_from")], [STOCK])
     seq = neighbors(seq, ["table_name", "id"], cdc.CHANGE_ORDER, ["valid_from"])
     return (seq.where(F.col("op") != "d")
             .select("id", "lsn", "valid_from", F.col("next_valid_from").alias("valid_to"),
@@ -262,9 +256,7 @@ def cdc_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often shipments move from one status to another over the whole history."""
-    ch = _keyed(spark, data_dir, ["lsn"]).where(F.col("table_name") == SHIPMENTS)
-    seq = ch.select("table_name", "id", *cdc.CHANGE_ORDER, "op",
-                    F.try_variant_get("after", "$.status", "string").alias("status"))
+    seq = _keyed(spark, data_dir, ["lsn", _after("status", "string")], [SHIPMENTS])
     seq = neighbors(seq, ["table_name", "id"], cdc.CHANGE_ORDER, ["op", "status"])
     moves = seq.where((F.col("op") != "d") & (F.col("prev_op") != "d")
                       & ~F.col("status").eqNullSafe(F.col("prev_status")))
@@ -275,8 +267,7 @@ def cdc_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that arrived after a newer change (greater lsn) of the same row."""
-    ch = _keyed(spark, data_dir, ["lsn", "ts_ms", "timestamp"]).select(
-        "table_name", "id", *cdc.CHANGE_ORDER, "timestamp", "ts_ms")
+    ch = _keyed(spark, data_dir, ["lsn", "ts_ms", "timestamp"])
     seq = running(ch, ["table_name", "id"], cdc.CHANGE_ORDER, "timestamp", "__later_min",
                   how="min", following=True, inclusive=False)
     return (seq.where(F.col("__later_min") < F.col("timestamp"))
@@ -286,8 +277,8 @@ def cdc_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_shipment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of changes per shipment separated by 30 minutes or more of quiet."""
-    ch = _keyed(spark, data_dir, ["ts_ms"]).where(F.col("table_name") == SHIPMENTS)
-    ev = ch.select("id", F.timestamp_millis("ts_ms").alias("t"), "topic", "partition", "offset")
+    ev = cdc.valid_changes(_changes(spark, data_dir),
+                           ["id", F.timestamp_millis("ts_ms").alias("t")], [SHIPMENTS])
     order = ["t", "topic", "partition", "offset"]
     ev = neighbors(ev, ["id"], order, ["t"])
     gap = F.col("t") - F.col("prev_t")
@@ -300,16 +291,17 @@ def cdc_shipment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_courier_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment change with the courier row as of the change's source position."""
-    ch = _keyed(spark, data_dir, ["lsn"])
+    ch = _keyed(spark, data_dir, ["lsn", *[_after(f, t) for f, t in (
+        ("courier_id", "bigint"), ("name", "string"), ("region", "string"))]],
+        [SHIPMENTS, COURIERS])
     images = ch.where(F.col("op").isin(cdc.ROW_IMAGE_OPS))
     ships = (images.where(F.col("table_name") == SHIPMENTS)
              .select(F.col("id").alias("ship_id"), "lsn", "topic", "partition", "offset",
-                     F.try_variant_get("after", "$.courier_id", "bigint").alias("courier_id"))
+                     "courier_id")
              .where(F.col("courier_id").isNotNull()))
     cour = (images.where(F.col("table_name") == COURIERS)
             .select(F.col("id").alias("courier_id"), "lsn", "topic", "partition", "offset",
-                    F.try_variant_get("after", "$.name", "string").alias("courier_name"),
-                    F.try_variant_get("after", "$.region", "string").alias("courier_region")))
+                    F.col("name").alias("courier_name"), F.col("region").alias("courier_region")))
     return asof_join(ships, cour)
 
 
@@ -321,20 +313,19 @@ def asof_join(ships: DataFrame, cour: DataFrame) -> DataFrame:
     courier version is carried forward (``running``), so a courier with a
     large share of shipments is spread over several tasks.
     """
-    version = F.to_json(F.struct("courier_name", "courier_region"), {"ignoreNullFields": "false"})
+    version = F.struct("courier_name", "courier_region")
     left = ships.select("courier_id", "lsn", F.lit(1).alias("__side"), "topic", "partition",
-                        "offset", "ship_id", F.lit(None).cast("string").alias("__c"))
+                        "offset", "ship_id", F.lit(None)
+                        .cast("struct<courier_name: string, courier_region: string>").alias("__c"))
     right = cour.select("courier_id", "lsn", F.lit(0).alias("__side"), "topic", "partition",
                         "offset", F.lit(None).cast("bigint").alias("ship_id"),
                         version.alias("__c"))
     both = left.unionByName(right)
     filled = running(both, ["courier_id"], ["lsn", "__side", "topic", "partition", "offset"],
                      "__c", "__cur")
-    cur = F.from_json("__cur", "courier_name string, courier_region string")
     return (filled.where(F.col("__side") == 1)
             .select(F.col("ship_id").alias("id"), "lsn", "courier_id",
-                    cur["courier_name"].alias("courier_name"),
-                    cur["courier_region"].alias("courier_region")))
+                    "__cur.courier_name", "__cur.courier_region"))
 
 
 def cdc_tombstone_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,3 +82,12 @@ def state_partitions(spark: SparkSession) -> dict[str, str]:
     neither idles cores nor opens a state store per small shuffle partition.
     """
     return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
+def keep_repeated_fields(spark: SparkSession) -> None:
+    """Let a JSON field given twice keep its last value.
+
+    Spark otherwise reads an object with a repeated field as null. The setting
+    acts when a query runs, so it stays set on the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

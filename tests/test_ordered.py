@@ -103,26 +103,23 @@ def test_running_last_and_min_match_windows(spark):
         assert got.exceptAll(want).count() == 0, (how, following, inclusive)
 
 
-def test_sequence_operators_across_small_arrow_batches(spark):
-    from pyspark.sql import Window
-
+def test_sequences_keep_large_integers_beside_nulls(spark):
     from rillet.operators.sequence import neighbors, running
-    df = _running_rows(spark)
-    w = Window.partitionBy("k").orderBy("o")
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "7")
-    try:
-        got = running(df, ["k"], ["o"], "v", "r", how="min", following=True,
-                      inclusive=False, partitions=5)
-        want = df.withColumn("r", F.min("v").over(w.rowsBetween(1, Window.unboundedFollowing)))
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-        got = running(df, ["k"], ["o"], "v", "r", partitions=5)
-        want = df.withColumn("r", F.last("v", ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, 0)))
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-        got = neighbors(df, ["k"], ["o"], ["v"], partitions=5)
-        want = df.select("*", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"))
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    finally:
-        spark.conf.set(key, old)
+    big = 2 ** 60
+    rows = [(big + k, None if o == 2 else big + o, o) for k in (1, 2) for o in range(1, 6)]
+    df = spark.createDataFrame(rows, "k long, v long, o long")
+    for parts in (1, 4):
+        got = {(r.k, r.o): (r.prev_v, r.next_v)
+               for r in neighbors(df, ["k"], ["o"], ["v"], partitions=parts).collect()}
+        v = {(k, o): x for k, x, o in rows}
+        assert got == {(k, o): (v.get((k, o - 1)), v.get((k, o + 1))) for k, _, o in rows}
+        got = {(r.k, r.o): r.r
+               for r in running(df, ["k"], ["o"], "v", "r", partitions=parts).collect()}
+        assert got == {(k, o): big + 1 if o == 2 else big + o for k, _, o in rows}
+
+
+def test_sequences_of_empty_tables_are_empty(spark):
+    from rillet.operators.sequence import neighbors, running
+    df = spark.createDataFrame([], "k long, v long, o long")
+    assert neighbors(df, ["k"], ["o"], ["v"]).count() == 0
+    assert running(df, ["k"], ["o"], "v", "r").count() == 0

@@ -22,9 +22,11 @@ def test_sequence_queries_do_not_window_by_key(spark, sf001):
               cdc.cdc_shipment_sessions, cdc.cdc_courier_asof_join, cdc.cdc_tombstone_check):
         plan = physical(q(spark, sf001))
         windows = [line for line in plan.split("\n") if "Window [" in line]
-        # The only windows left run over one summary row per partition: they
-        # print no partitioning, i.e. two bracket groups instead of three.
-        assert all(line.count("], [") == 1 for line in windows), (q.__name__, windows)
+        # Rows are windowed per slice, before the checkpoint. The windows left run
+        # over one summary row per slice, in the order of the slices.
+        assert all(re.search(r"\[__slice#\d+ ASC NULLS FIRST\]", line) for line in windows), \
+            (q.__name__, windows)
+        assert "Python" not in plan and "Pandas" not in plan
 
 
 def test_encoded_connectors_unwrap_to_the_table(spark, sf001):
