@@ -92,6 +92,7 @@ def array_items(text: Column) -> Column:
 
 ENTRY = "struct<key: string, value: variant, raw: string>"
 MAP_ENTRY = "struct<key: string, value: variant>"
+TEXT_ENTRY = "struct<key: string, value: string>"
 
 
 def last_wins(entries: Column, entry_type: str = ENTRY) -> Column:
@@ -108,6 +109,43 @@ def last_wins(entries: Column, entry_type: str = ENTRY) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(fold)
 
 
+# Set around numbers and booleans to carry them through a parser that would
+# rewrite them (1.10 as 1.1). A noncharacter, which text does not contain.
+MARK = "\ufdd0"
+SCALAR = r"-?[0-9][0-9.eE+-]*|true|false"
+
+
+def mark_scalars(text: Column) -> Column:
+    """JSON text with its numbers and booleans turned into marked strings.
+
+    Escaped backslashes and quotes are first written as code points, so the
+    quotes left enclose strings and every second piece between them is outside.
+    """
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")),
+                      F.lit('\\"'), F.lit("\\u0022"))
+    pieces = F.transform(F.split(plain, '"'), lambda p, i: F.when(
+        i % 2 == 0, F.regexp_replace(p, SCALAR, f'"{MARK}$0{MARK}"')).otherwise(p))
+    return F.array_join(pieces, '"')
+
+
+def as_written(value: Column) -> Column:
+    """A value parsed from marked text, with its numbers and booleans as first written."""
+    return F.regexp_replace(value, f'"?{MARK}([^{MARK}]*){MARK}"?', "$1")
+
+
+def comparable(value: Column) -> Column:
+    """Text that is equal for equal JSON values: numbers by value, strings exactly.
+
+    ``value`` comes from marked text, which tells the number 5 from the text "5".
+    """
+    number = F.when(value.startswith(MARK), as_written(value))
+    exact = number.try_cast("decimal(38,15)").cast("string")
+    nested = F.when(value.startswith("{") | value.startswith("["),
+                    F.to_json(F.try_parse_json(as_written(value))))
+    return F.coalesce(F.concat(F.lit(MARK), F.coalesce(exact, number.try_cast("double")
+                                                       .cast("string"))), nested, value)
+
+
 def string_variant(c: Column) -> Column:
     """A string column as a JSON string variant (null stays JSON null)."""
     return F.variant_get(F.parse_json(F.to_json(F.array(c))), "$[0]", "variant")

@@ -123,9 +123,15 @@ def config_problems(connectors: DataFrame) -> DataFrame:
 
 
 def config_settings(connectors: DataFrame) -> DataFrame:
-    """One row per top-level setting of each object config: name, setting, value text."""
-    return (connectors.select("name", F.explode(J.object_entries(F.col("config"))).alias("e"))
-            .select("name", F.col("e.key").alias("setting"), F.col("e.raw").alias("value")))
+    """One row per top-level setting of each object config: name, setting, value text.
+
+    Numbers keep the digits they were written with.
+    """
+    config = F.when(is_object(F.col("config")), F.col("config"))
+    entries = F.map_entries(F.from_json(J.mark_scalars(config), "map<string,string>"))
+    return (connectors.select("name", F.explode(J.last_wins(entries, J.TEXT_ENTRY)).alias("e"))
+            .select("name", F.col("e.key").alias("setting"),
+                    J.as_written(F.col("e.value")).alias("value")))
 
 
 def service_payload(connectors: DataFrame) -> DataFrame:

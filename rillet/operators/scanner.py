@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,17 +74,17 @@ def field_profile(msgs: DataFrame) -> DataFrame:
             .groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n")))
 
 
-NODE = "struct<path: string, value: variant, raw: string, open: boolean, kind: string>"
+NODE = "struct<path: array<string>, value: variant, raw: string, open: boolean, kind: string>"
 
 
 def _children(n: Column) -> Column:
-    """Child nodes of a container node: object members as ``path.key``, array items as ``path[]``."""
+    """Child nodes of a container node: a further step ``.key`` per member, ``[]`` per array item."""
     members = F.transform(J.object_entries(n["raw"]), lambda e: F.struct(
-        F.concat(n["path"], F.lit("."), e["key"]).alias("path"),
+        F.concat(n["path"], F.array(F.concat(F.lit("."), e["key"]))).alias("path"),
         e["value"].alias("value"), e["raw"].alias("raw"), F.lit(True).alias("open"),
         F.lit(None).cast("string").alias("kind")))
     items = F.transform(J.array_items(n["raw"]), lambda e: F.struct(
-        F.concat(n["path"], F.lit("[]")).alias("path"),
+        F.concat(n["path"], F.array(F.lit("[]"))).alias("path"),
         e["value"].alias("value"), e["raw"].alias("raw"), F.lit(True).alias("open"),
         F.lit(None).cast("string").alias("kind")))
     return F.when(n["kind"] == "object", members).otherwise(items)
@@ -91,6 +93,18 @@ def _children(n: Column) -> Column:
 def infer_schema(msgs: DataFrame, max_depth: int) -> DataFrame:
     """One row per field path over all objects with the merged Spark SQL type.
 
+    Paths are texts such as ``loc.wh`` or ``tags[]``; see ``infer_types``.
+    """
+    return infer_types(msgs, max_depth, lambda steps: F.substr(F.array_join(steps, ""), F.lit(2)))
+
+
+def infer_types(msgs: DataFrame, max_depth: int,
+                name: Callable[[Column], Column] = lambda steps: steps) -> DataFrame:
+    """The merged Spark SQL type of every field of the objects, by ``name`` of its path.
+
+    A path is an array of steps, ``.key`` or ``[]``, so keys may hold dots and
+    brackets.
+
     One row per node; each level explodes the open container nodes into
     their children and closes them, so every node is parsed once and the
     work is linear in the number of nodes. ``max_depth`` bounds the levels.
@@ -98,7 +112,7 @@ def infer_schema(msgs: DataFrame, max_depth: int) -> DataFrame:
     empty = F.array().cast(f"array<{NODE}>")
     df = (msgs.where("is_object")
           .select(F.explode(J.object_entries(F.col("text"))).alias("e"))
-          .select(F.struct(F.col("e.key").alias("path"), F.col("e.value").alias("value"),
+          .select(F.struct(F.array(F.concat(F.lit("."), "e.key")).alias("path"), F.col("e.value").alias("value"),
                            F.col("e.raw").alias("raw"), F.lit(True).alias("open"),
                            J.variant_kind_expr(F.col("e.value"), F.col("e.raw")).alias("kind"))
                   .alias("n")))
@@ -117,7 +131,7 @@ def infer_schema(msgs: DataFrame, max_depth: int) -> DataFrame:
         # Kinds of the new nodes, as a projection rather than inside lambdas.
         df = df.select(F.col("n").withField("kind", F.coalesce(
             F.col("n.kind"), J.variant_kind_expr(F.col("n.value"), F.col("n.raw")))).alias("n"))
-    allp = df.select(F.col("n.path").alias("path"), F.col("n.raw").alias("raw"),
+    allp = df.select(name(F.col("n.path")).alias("path"), F.col("n.raw").alias("raw"),
                      F.col("n.kind").alias("kind"))
     digits = F.length(F.regexp_replace("raw", "^-", ""))
     fits_long = F.col("raw").try_cast("bigint").isNotNull()
@@ -146,20 +160,18 @@ def infer_schema(msgs: DataFrame, max_depth: int) -> DataFrame:
 def nesting_depth(msgs: DataFrame) -> int:
     """Deepest object/array nesting over all JSON objects in ``msgs`` (a flat object is 1).
 
-    One aggregation merges the variant types of all messages into a single
-    type string; only that string reaches the driver, where its bracket
-    nesting is measured.
+    Each text is reduced to its brackets outside strings, whose running balance
+    peaks at the depth; only the greatest depth reaches the driver.
     """
-    merged = (msgs.where("is_object")
-              .agg(F.schema_of_variant_agg(F.try_parse_json("text")).alias("t")).first()[0])
-    depth = best = 0
-    for ch in merged or "":
-        if ch == "<":
-            depth += 1
-            best = max(best, depth)
-        elif ch == ">":
-            depth -= 1
-    return best
+    unescaped = F.regexp_replace("text", r"(?s)\\.", "")
+    brackets = F.regexp_replace(F.regexp_replace(unescaped, '"[^"]*"', ""), r"[^\[\]{}]", "")
+    depth = F.aggregate(
+        F.split(brackets, ""), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda d, c: F.transform(
+            F.array(d["now"] + F.when(c.isin("{", "["), 1).when(c.isin("}", "]"), -1).otherwise(0)),
+            lambda now: F.struct(now.alias("now"), F.greatest(d["most"], now).alias("most")))[0],
+        lambda d: d["most"])
+    return msgs.where("is_object").agg(F.max(depth)).first()[0] or 0
 
 
 def lines_as_messages(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -171,17 +183,16 @@ def lines_as_messages(lines: DataFrame, column: str = "value") -> DataFrame:
     return lines.withColumn("text", text).withColumn("is_object", F.coalesce(obj, F.lit(False)))
 
 
-def _type_from_paths(paths: dict[str, str], prefix: str) -> T.DataType:
-    t = paths[prefix]
-    if t == "struct":
-        head = prefix + "."
-        names = sorted({p[len(head):].split(".")[0].split("[]")[0]
-                        for p in paths if p.startswith(head)})
-        return T.StructType([T.StructField(n, _type_from_paths(paths, head + n)) for n in names])
-    if t == "array":
-        elem = prefix + "[]"
-        return T.ArrayType(_type_from_paths(paths, elem) if elem in paths else T.StringType())
-    return T._parse_datatype_string(t)
+def _type_at(types: dict[tuple[str, ...], str], path: tuple[str, ...],
+             children: dict[tuple[str, ...], list[str]]) -> T.DataType:
+    """The type at ``path``, built from its own type name and those of the paths below."""
+    steps = sorted(children.get(path, []))
+    if types[path] == "struct":
+        return T.StructType([T.StructField(s[1:], _type_at(types, (*path, s), children))
+                             for s in steps])
+    if types[path] == "array":
+        return T.ArrayType(_type_at(types, (*path, "[]"), children) if steps else T.StringType())
+    return T._parse_datatype_string(types[path])
 
 
 def inferred_schema(lines: DataFrame, column: str = "value") -> T.StructType:
@@ -191,10 +202,12 @@ def inferred_schema(lines: DataFrame, column: str = "value") -> T.StructType:
     one row per distinct field path, is read on the driver to build the type.
     """
     msgs = lines_as_messages(lines, column)
-    rows = infer_schema(msgs, max(nesting_depth(msgs), 1)).collect()
-    paths = {r.path: r.type for r in rows}
-    tops = sorted(p for p in paths if "." not in p and "[]" not in p)
-    return T.StructType([T.StructField(p, _type_from_paths(paths, p)) for p in tops])
+    types = {tuple(r.path): r.type
+             for r in infer_types(msgs, max(nesting_depth(msgs), 1)).collect()}
+    children: dict[tuple[str, ...], list[str]] = {}
+    for path in types:
+        children.setdefault(path[:-1], []).append(path[-1])
+    return _type_at({**types, (): "struct"}, (), children)
 
 
 def json_table(lines: DataFrame, column: str = "value", schema: T.StructType | str | None = None,

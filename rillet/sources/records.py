@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.session import keep_repeated_fields
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -77,6 +79,7 @@ def _parquet_reader(spark: SparkSession, source: str, streaming: bool):
 def read_records(spark: SparkSession, source: str, topics: list[str] | None = None,
                  options: dict[str, str] | None = None) -> DataFrame:
     """Bounded read of topic records (a replay), in the record shape."""
+    keep_repeated_fields(spark)
     if source.startswith(KAFKA_PREFIX):
         opts = kafka_options(source[len(KAFKA_PREFIX):], topics=topics,
                              ending_offsets="latest", extra=options)
@@ -99,6 +102,7 @@ def topic_stream(spark: SparkSession, source: str, topics: list[str] | None = No
     the query that consumes the stream. For stored records, new files in the
     folder become new micro-batches (``maxFilesPerTrigger`` bounds their size).
     """
+    keep_repeated_fields(spark)
     if source.startswith(KAFKA_PREFIX):
         extra = dict(options or {})
         start = extra.pop("startingOffsets", "earliest")

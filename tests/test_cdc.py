@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rillet.operators import batch_sql, cdc, ordered
+from rillet.sources.records import read_records
 from tests.helpers import at, change, rec, records
 
 SHIP_COLS = [("id", "bigint", True), ("status", "string", False),
@@ -164,3 +165,13 @@ def test_repeated_keys_are_not_malformed(spark):
     recs = records(spark, [rec('{"a":1,"a":2}', 0), rec('{"a":', 1), rec("null", 2)])
     reasons = {r.offset: r.reason for r in cdc.rejects(recs).collect()}
     assert reasons == {0: "not_envelope", 1: "malformed", 2: "not_envelope"}
+
+
+def test_field_given_twice_in_a_row_image_keeps_its_last_value(spark, tmp_dir):
+    # A change with a deliberately repeated field, made up for the test.
+    text = ('{"payload":{"after":{"id":1,"status":"old","status":"new"},"op":"c",'
+            '"source":{"table":"shipments","lsn":1,"ts_ms":0}}}')
+    records(spark, [rec(text, 0)]).write.parquet(f"{tmp_dir}/records")
+    ch = cdc.valid_changes(read_records(spark, f"{tmp_dir}/records"))
+    rows = cdc.after_image(ch, "shipments", SHIP_COLS).collect()
+    assert [(r.id, r.status) for r in rows] == [(1, "new")]

@@ -77,3 +77,31 @@ def test_json_table_infers_union_of_fields(spark):
     assert out.schema.simpleString() == \
         "struct<a:double,b:struct<c:string>,d:array<boolean>>"
     assert sorted(r.a for r in out.collect()) == [1.0, 2.5]
+
+
+def test_schema_covers_repeated_fields_and_odd_names(spark):
+    # Messages made up for the test.
+    msgs = ['{"a":1,"a":2,"b":{"c":{"d":1}}}', '{"a>>":1,"b":{"c":{"e":"[{\\"[{"}}}',
+            '{"x.y":1,"z[]":{"k.l":[[true]]}}']
+    lines = spark.createDataFrame([(m,) for m in msgs], "value string")
+    m = scanner.lines_as_messages(lines)
+    assert scanner.nesting_depth(m) == 4
+    got = {r.path: r.type for r in scanner.infer_schema(m, 4).collect()}
+    assert got == {"a": "bigint", "b": "struct", "b.c": "struct", "b.c.d": "bigint",
+                   "a>>": "bigint", "b.c.e": "string", "x.y": "bigint", "z[]": "struct",
+                   "z[].k.l": "array", "z[].k.l[]": "array", "z[].k.l[][]": "boolean"}
+    assert scanner.inferred_schema(lines).simpleString() == (
+        "struct<a:bigint,a>>:bigint,b:struct<c:struct<d:bigint,e:string>>,x.y:bigint,"
+        "z[]:struct<k.l:array<array<boolean>>>>")
+
+
+def test_settings_keep_numbers_as_written(spark):
+    # Connector settings made up for the test.
+    config = ('{"a":1.10,"b":1e3,"c":1234567890123456.78,"d":"5 \\\\","e":"say \\"7\\"",'
+              '"f":{"g":2.50,"h":"2.50"},"i":true,"j":null,"k":-0.0}')
+    df = spark.createDataFrame([("n", config), ("bad", '{"a":01'), ("none", None)],
+                               "name string, config string")
+    got = {r.setting: r.value for r in connectors.config_settings(df).collect()}
+    assert got == {"a": "1.10", "b": "1e3", "c": "1234567890123456.78", "d": "5 \\",
+                   "e": 'say "7"', "f": '{"g":2.50,"h":"2.50"}', "i": "true", "j": None,
+                   "k": "-0.0"}
