@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-PLAN_MODULES = ["cdc", "text", "scanner", "connectors", "registry", "streams"]
+PLAN_MODULES = ["cdc", "text", "scanner", "connectors", "registry", "streams", "history"]
 
 
 def find_query(name: str):

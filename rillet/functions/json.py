@@ -70,6 +70,11 @@ def is_number(v: Column) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
+def string_or_null(v: Column) -> Column:
+    """The text of a variant that holds a string, else null."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 def object_entries(text: Column) -> Column:
     """Top-level entries of a JSON object text as array<struct<key, value variant, raw string>>.
 

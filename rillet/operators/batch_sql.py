@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from rillet.operators import cdc
-from rillet.session import work_dir
+from rillet.session import checkpoint_root, work_dir
 
 # Result rows as JSON: nulls written, times with microseconds and UTC offset.
 JSON_OPTS = ("map('ignoreNullFields', 'false', "
@@ -41,8 +41,7 @@ def registered_queries(registry: DataFrame) -> dict[str, list[tuple[int, str]]]:
     The registry is job configuration (one row per registered query); it is
     read on the driver, where the texts are needed to plan the queries.
     """
-    first = (registry.groupBy("table_name", "query_text")
-             .agg(F.min("query_id").alias("query_id"))
+    first = (first_registrations(registry)
              .orderBy("table_name", "query_id").collect())
     out: dict[str, list[tuple[int, str]]] = {}
     for r in first:
@@ -50,6 +49,34 @@ def registered_queries(registry: DataFrame) -> dict[str, list[tuple[int, str]]]:
     return out
 
 
+def first_registrations(registry: DataFrame, by: tuple[str, ...] = ("query_id",)) -> DataFrame:
+    """The registration of each text and table that is least in ``by``; others are ignored."""
+    rest = [c for c in registry.columns if c not in ("table_name", "query_text")]
+    return (registry.groupBy("table_name", "query_text")
+            .agg(F.min_by(F.struct(*rest), F.struct(*by)).alias("__first"))
+            .select("table_name", "query_text", "__first.*"))
+
+
+def result_messages(results: DataFrame, topic: str) -> DataFrame:
+    """One keyless message per result row: an object of query_id, batch_ms and row."""
+    value = F.concat(F.lit('{"query_id":'), F.col("query_id").cast("string"),
+                     F.lit(',"batch_ms":'), F.unix_millis("batch_start").cast("string"),
+                     F.lit(',"row":'), F.col("result"), F.lit("}"))
+    return results.select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
+                          value.alias("value"))
+
+
+def service_results(changes: DataFrame, registry: DataFrame,
+                    schemas: dict[str, list[tuple[str, str, bool]]]) -> DataFrame:
+    """Results of a running service: each query runs on the batches that end after it
+    was registered (``registered_at``)."""
+    first = first_registrations(registry, ("registered_at", "query_id"))
+    results = cdc_sql(changes, registered_queries(first), schemas)
+    ends = F.col("batch_start") + F.expr("INTERVAL 4 SECONDS")
+    return (results.join(first.select("query_id", "registered_at"), "query_id")
+            .where(F.col("registered_at") < ends).select(*results.columns))
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -167,3 +194,34 @@ def cdc_sql(changes: DataFrame, queries: dict[str, list[tuple[int, str]]],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def current_sql(spark: SparkSession, tables: dict[str, DataFrame],
+                queries: dict[str, list[tuple[int, str]]]) -> DataFrame:
+    """Every registered query on whole tables: query_id, result (one JSON text per row).
+
+    Every table is visible to every query. Queries of tables that are not
+    given, and queries that do not analyze (these are logged), give no rows.
+    """
+    checkpoint_root(spark)
+    tag = uuid.uuid4().hex[:10]
+    names = {t: f"__rillet_{tag}_{i}" for i, t in enumerate(tables)}
+    for t, df in tables.items():
+        # Read by every query: written once to the shared checkpoint folder.
+        df.checkpoint().createOrReplaceTempView(names[t])
+    views = ", ".join(f"{_quote(t)} AS (SELECT * FROM {n})" for t, n in names.items())
+    out = spark.createDataFrame([], "query_id int, result string")
+    try:
+        for qid, text in [q for t in tables for q in queries.get(t, [])]:
+            try:
+                rows = spark.sql(f"WITH {views} SELECT * FROM ({_clean(text)}) __q")
+            except AnalysisException as err:
+                log.error("registered query %s skipped: %s", qid, err)
+                continue
+            out = out.unionByName(rows.select(
+                F.lit(qid).cast("int").alias("query_id"),
+                F.to_json(F.struct("*"), ROW_JSON).alias("result")))
+    finally:
+        for n in names.values():
+            spark.catalog.dropTempView(n)
+    return out

@@ -73,12 +73,12 @@ def running(df: DataFrame, keys: list[str], order: list[str], col: str, out: str
     """Running value of ``col`` within each key in ``order``, as column ``out``.
 
     ``how="last"`` carries the last non-null value (a forward fill);
-    ``how="min"`` the running minimum. ``following=True`` runs from the end of
+    ``how="min"`` and ``how="max"`` the running minimum and maximum. ``following=True`` runs from the end of
     each key backwards (e.g. the minimum over later rows); ``inclusive=False``
     leaves the row's own value out.
     """
     def total(c: str) -> Column:
-        return F.last(c, ignorenulls=True) if how == "last" else F.min(c)
+        return F.last(c, ignorenulls=True) if how == "last" else getattr(F, how)(c)
 
     direction = [F.col(c).desc() if following else F.col(c).asc() for c in keys + order]
     w = Window.partitionBy("__slice", *keys).orderBy(*direction[len(keys):])
@@ -101,7 +101,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], col: str, out: str
                .select("__slice", F.lag(F.struct(*keys, "__value"))
                        .over(Window.orderBy("__slice")).alias("__before")))
     before = F.when(_same_key(keys, "__before"), F.col("__before.__value"))
-    combine = F.coalesce if how == "last" else F.least
+    combine = {"last": F.coalesce, "min": F.least, "max": F.greatest}[how]
     return (local.join(F.broadcast(carried), "__slice")
             .withColumn(out, combine(F.col(out), before))
             .select(*df.columns, out))

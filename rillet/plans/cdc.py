@@ -33,13 +33,19 @@ def cdc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered query on each 4-second batch of its table's new row images."""
     schemas = cdc.declared_columns(load(spark, data_dir, "source_columns"))
     queries = batch_sql.registered_queries(load(spark, data_dir, "query_registry"))
+    return batch_sql.cdc_sql(row_images(spark, data_dir, schemas), queries, schemas)
+
+
+def row_images(spark: SparkSession, data_dir: str,
+               schemas: dict[str, list[tuple[str, str, bool]]]) -> DataFrame:
+    """New row images of the declared tables with their 4-second batch."""
     changes = cdc.valid_changes(_changes(spark, data_dir),
                                 ["batch_start", "table_name", "op", "after"], list(schemas))
     # Every query reads the same parsed row images: write them once to the
     # checkpoint folder instead of parsing the records again per query.
     changes = changes.where(F.col("op").isin(cdc.ROW_IMAGE_OPS))
     checkpoint_root(spark)
-    return batch_sql.cdc_sql(changes.checkpoint(), queries, schemas)
+    return changes.checkpoint()
 
 
 def cdc_flagship_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +56,14 @@ PENDING_COLUMNS = ["topic", "partition", "offset", "timestamp", "batch_start", "
                    "op", "after"]
 
 
-def cdc_sql(stream: DataFrame, queries: dict[str, list[tuple[int, str]]],
+Queries = dict[str, list[tuple[int, str]]]
+
+
+def cdc_sql(stream: DataFrame, queries: Queries | Callable[[], Queries],
             schemas: dict[str, list[tuple[str, str, bool]]], out_dir: str,
             rejects_dir: str, checkpoint: str, trigger: dict | None = None,
-            pending_dir: str | None = None, lateness_s: int = 60) -> StreamingQuery:
+            pending_dir: str | None = None, lateness_s: int = 60,
+            topic: str | None = None, topic_dir: str | None = None) -> StreamingQuery:
     """Run every registered query on each 4-second batch of its table's new row images.
 
     Per micro-batch: invalid records go to ``rejects_dir/batch_id=N``; each
@@ -69,8 +74,12 @@ def cdc_sql(stream: DataFrame, queries: dict[str, list[tuple[int, str]]],
     window is run only once it is complete: when it ends more than
     ``lateness_s`` before the newest arrival seen. Rows of later windows are
     kept in ``pending_dir/v=N`` (rewritten by a replayed batch) and joined to
-    the next micro-batch; ``flush_cdc_sql`` runs what is left after a stop.
+    the next micro-batch; ``open_windows_sql`` shows what is left after a stop.
     Without ``pending_dir`` each micro-batch's windows run as they are.
+
+    ``queries`` may be a function, called for every micro-batch, so that newly
+    registered queries run from the next one on. With ``topic`` and
+    ``topic_dir`` every result row is also published as a message.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -101,8 +110,14 @@ def cdc_sql(stream: DataFrame, queries: dict[str, list[tuple[int, str]]],
             # Every query of the batch reads the same ready rows: keep them once.
             ready = ready.persist()
             try:
-                res = batch_sql.cdc_sql(ready, queries, schemas)
-                write_batch(res, out_dir, batch_id, ["query_id"])
+                now = queries() if callable(queries) else queries
+                write_batch(batch_sql.cdc_sql(ready, now, schemas), out_dir, batch_id,
+                            ["query_id"])
+                if topic and topic_dir:
+                    # Published from the stored results: a repeated batch sends the same rows.
+                    res = (spark.read.schema("query_id int, batch_start timestamp, result string")
+                           .parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}"))
+                    write_batch(batch_sql.result_messages(res, topic), topic_dir, batch_id)
             finally:
                 ready.unpersist()
         finally:
@@ -110,16 +125,19 @@ def cdc_sql(stream: DataFrame, queries: dict[str, list[tuple[int, str]]],
     return incremental_run(deduplicated(stream), process, checkpoint, trigger)
 
 
-def flush_cdc_sql(spark: SparkSession, queries: dict[str, list[tuple[int, str]]],
-                  schemas: dict[str, list[tuple[str, str, bool]]], out_dir: str,
-                  pending_dir: str) -> None:
-    """Run the held-back windows after the stream has stopped (end of a bounded replay)."""
+def open_windows_sql(spark: SparkSession, queries: Queries,
+                     schemas: dict[str, list[tuple[str, str, bool]]],
+                     pending_dir: str) -> DataFrame:
+    """Results so far of the windows that a stopped job still holds back.
+
+    The rows stay held: when the job resumes, it runs these windows once they
+    are complete. At the end of a bounded replay these results are final.
+    """
     last = tables.latest_version(spark, pending_dir)
     if last is None:
-        return
+        return spark.createDataFrame([], "query_id int, batch_start timestamp, result string")
     rows = spark.read.parquet(tables.version_path(pending_dir, last))
-    res = batch_sql.cdc_sql(rows, queries, schemas)
-    write_batch(res, out_dir, last + 1, ["query_id"])
+    return batch_sql.cdc_sql(rows, queries, schemas)
 
 
 # --- replicas -----------------------------------------------------------------

@@ -1,3 +1,4 @@
+import json
 import os
 import shutil
 
@@ -10,6 +11,7 @@ from rillet.plans import text as text_plans
 from rillet.sources.records import RECORD_SCHEMA, topic_stream
 from rillet.streaming import jobs
 from rillet.streaming.incremental import incremental_run, run_until_caught_up, write_batch
+from tests.helpers import at, change, rec, records
 
 ONCE = {"availableNow": True}
 
@@ -226,11 +228,20 @@ def test_cdc_sql_stream_holds_back_open_windows(spark, sf001, tmp_dir):
         os.utime(f"{src}/p{i}.parquet", (1_000_000 + i, 1_000_000 + i))
     schemas = cdc.declared_columns(spark.read.parquet(f"{sf001}/source_columns.parquet"))
     queries = batch_sql.registered_queries(spark.read.parquet(f"{sf001}/query_registry.parquet"))
-    q = jobs.cdc_sql(stream(spark, src), queries, schemas, f"{tmp_dir}/out", f"{tmp_dir}/rej",
-                     f"{tmp_dir}/ck", ONCE, pending_dir=f"{tmp_dir}/pending")
-    run_until_caught_up(q)
-    jobs.flush_cdc_sql(spark, queries, schemas, f"{tmp_dir}/out", f"{tmp_dir}/pending")
-    got = spark.read.parquet(f"{tmp_dir}/out").select("query_id", "batch_start", "result")
+    # Stopped after two files with windows still open, looked at, then resumed.
+    os.makedirs(f"{tmp_dir}/live")
+    for files in (["p0", "p1"], ["p2", "p3"]):
+        for f in files:
+            shutil.copy2(f"{src}/{f}.parquet", f"{tmp_dir}/live/{f}.parquet")
+        run_until_caught_up(jobs.cdc_sql(
+            stream(spark, f"{tmp_dir}/live"), lambda: queries, schemas, f"{tmp_dir}/out",
+            f"{tmp_dir}/rej", f"{tmp_dir}/ck", ONCE, pending_dir=f"{tmp_dir}/pending",
+            topic="results", topic_dir=f"{tmp_dir}/topic"))
+        rest = jobs.open_windows_sql(spark, queries, schemas, f"{tmp_dir}/pending")
+        assert rest.count() > 0
+    done = spark.read.parquet(f"{tmp_dir}/out").select("query_id", "batch_start", "result")
+    assert spark.read.parquet(f"{tmp_dir}/topic").count() == done.count()
+    got = done.unionByName(rest)
     want = cdc_plans.cdc_sql(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
@@ -248,3 +259,24 @@ def test_windowed_changes_emit_each_window_once_across_restarts(spark, sf001, ho
     assert got.count() > 0
     assert got.groupBy("table_name", "window_start").count().where("count > 1").count() == 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_service_runs_queries_registered_between_runs(spark, tmp_dir):
+    # Changes and queries made up for the test.
+    from rillet import serve
+    columns = [("s", "id", "bigint", 1, True)]
+    spark.createDataFrame(columns, "table_name string, column_name string, data_type string, "
+                          "position int, is_key boolean").write.parquet(
+        f"{tmp_dir}/conf/source_columns.parquet")
+    for i, text in enumerate(["SELECT count(*) AS n FROM s", "SELECT max(id) AS m FROM s"]):
+        spark.createDataFrame([(i, "s", text)], "query_id int, table_name string, "
+                              "query_text string").write.mode("append").parquet(
+            f"{tmp_dir}/conf/query_registry.parquet")
+        records(spark, [rec(change("s", "c", {"id": i}), 2 * i, ts=at(600 * i)),
+                        rec(change("s", "c", {"id": i}), 2 * i + 1, ts=at(600 * i + 300))]
+                ).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/src")
+        serve.main([f"{tmp_dir}/src", f"{tmp_dir}/conf", f"{tmp_dir}/out", "--once"])
+    got = spark.read.parquet(f"{tmp_dir}/out/messages")
+    values = [json.loads(r.value) for r in got.collect()]
+    assert sorted((v["query_id"], *v["row"].items()) for v in values) == [
+        (0, ("n", 1)), (0, ("n", 1)), (0, ("n", 1)), (1, ("m", 0)), (1, ("m", 1))]
