@@ -1,12 +1,14 @@
 """Secrets in texts: known forms, and strings too random to be words.
 
 Known forms are assignments to names like ``password`` or ``token``, access key
-ids and long hexadecimal strings. Besides these, every long unbroken string that
-mixes digits and letters is a candidate. A window slides over it and keeps the
-count of each character of its class (hexadecimal or base64); one count goes down
-and one up per step, and the Shannon entropy follows from the two changes. The
-part covered by windows above the class's threshold is reported as ``entropy``,
-unless the string matches the allow-list.
+ids and long hexadecimal strings. Besides these, every unbroken string of 12 or
+more characters with a letter is a candidate. A window slides over it and keeps the
+count of each character; one count goes down and one up per step, and the Shannon
+entropy follows from the two changes. A window is random if its entropy reaches
+what random strings of the same characters have, and if fewer than half of its
+letters follow each other as they do in words. The part covered by random windows
+is reported as ``entropy``, unless the string matches the allow-list. Strings under
+12 characters have too few pairs of letters to tell them from words.
 
 Everything is built-in column functions, so whole texts stay in the JVM. Null
 texts count as empty.
@@ -27,29 +29,50 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 KINDS = ("assign", "access", "hex", "entropy")
 
-WINDOW = 20
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
-# (characters, bits per character that a window must exceed), by class.
-CLASSES = {
-    "hex": ("0123456789abcdef", 3.0),
-    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.9),
-}
+SHORTEST, WINDOW = 12, 20  # a string shorter than the window is one window
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+"
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+# The characters of a string, and the bits per character that 99% of random strings of
+# them reach, for windows of 12 to 20 characters. The first pattern that fits counts.
+CLASSES = (
+    (r"^(?:[0-9a-f]+|[0-9A-F]+)$", (2.34, 2.42, 2.54, 2.59, 2.67, 2.71, 2.77, 2.82, 2.85)),
+    (r"^(?:[a-z+/_=-]+|[A-Z+/_=-]+)$", (2.61, 2.70, 2.79, 2.90, 2.96, 3.03, 3.11, 3.14, 3.20)),
+    (r"^[A-Z0-9+/_=-]+$", (2.73, 2.80, 2.93, 2.99, 3.06, 3.15, 3.22, 3.27, 3.33)),
+    (r"^[a-z0-9+/_=-]+$", (2.77, 2.85, 2.97, 3.04, 3.13, 3.20, 3.26, 3.31, 3.39)),
+    (r"^[A-Za-z+/_=-]+$", (2.84, 3.01, 3.16, 3.17, 3.31, 3.36, 3.44, 3.49, 3.56)),
+    ("", (3.00, 3.07, 3.16, 3.30, 3.31, 3.43, 3.51, 3.60, 3.63)),
+)
+# The most common pairs of letters in words of European languages; random letters have one in five.
+PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro "
+    "ic ne ea ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so "
+    "rs un lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl "
+    "ig tu ev ld ry mp fe bl ab gh ty op wo sa ay ke oo ag ap gr od do uc ei rm ep tt da du qu ue um au ck pt ph sc")
 # Strings that look random and are no secrets: identifiers, dates in names, runs of the alphabet, examples.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"(?i)example|placeholder|changeme|abcdefgh|01234567",
     r"^[A-Za-z]+(?:[-_/=][A-Za-z]+)*[-_/=]?[0-9]{1,8}$",
+    r"^[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-]?[0-9]{0,6}Z?$",
 )
 
 
-def _random_part(hit: Column, alphabet: str, threshold: float) -> Column:
-    """(first, end) of the characters that windows above the threshold cover; nulls if none."""
+def _random_part(hit: Column) -> Column:
+    """(first, end) of the characters that random windows cover; nulls if none."""
     x_log_x = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 1)])
-    codes = F.transform(F.split(hit, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
-
-    def slide(codes: Column) -> Column:
-        leaving = F.concat(F.array_repeat(F.lit(-1), WINDOW), codes)
-        steps = F.zip_with(codes, F.slice(leaving, 1, F.size(codes)), lambda a, b: F.struct(a.alias("new"), b.alias("old")))
+    width = F.least(F.char_length(hit), F.lit(WINDOW))
+    least = F.coalesce(*[F.when(hit.rlike(p), F.get(F.array(*map(F.lit, bits)), width - SHORTEST)) for p, bits in CLASSES])
+    # Of each character: its number, and whether it follows the one before as in words.
+    chars = F.transform(F.split(hit, ""), lambda c, i: F.struct(
+        (F.instr(F.lit(ALPHABET), c) - 1).alias("code"),
+        ((i > 0) & (F.instr(F.lit(PAIRS), F.lower(F.substr(hit, i, F.lit(2)))) > 0)).cast("int").alias("pair")))
+
+    def slide(given: Column) -> Column:
+        chars, width, least = given["chars"], given["width"], given["least"]
+        none = F.struct(F.lit(-1).alias("code"), F.lit(0).alias("pair"))
+        leaving = F.concat(F.array_repeat(none, width), chars)
+        steps = F.zip_with(chars, F.slice(leaving, F.lit(1), F.size(chars)), lambda a, b: F.struct(
+            a["code"].alias("new"), b["code"].alias("old"), (a["pair"] - b["pair"]).alias("pairs")))
 
         def step(acc: Column, move: Column) -> Column:
             out, same = F.coalesce(F.get(acc["counts"], move["old"]), F.lit(0)), move["new"] == move["old"]
@@ -59,33 +82,32 @@ def _random_part(hit: Column, alphabet: str, threshold: float) -> Column:
             total = acc["total"] + F.when(same, 0.0).otherwise(change)
             counts = F.when(same, acc["counts"]).otherwise(F.transform(
                 acc["counts"], lambda n, k: n + (k == move["new"]).cast("int") - (k == move["old"]).cast("int")))
-            high = (acc["at"] >= WINDOW - 1) & (math.log2(WINDOW) - total / WINDOW > threshold)
+            pairs = acc["pairs"] + move["pairs"]
+            high = (acc["at"] >= width - 1) & (2 * pairs < width) & (F.log2(width) - total / width >= least)
             return F.struct(
-                (acc["at"] + 1).alias("at"), counts.alias("counts"), total.alias("total"),
-                F.when(high & acc["first"].isNull(), acc["at"] - WINDOW + 1).otherwise(acc["first"]).alias("first"),
+                (acc["at"] + 1).alias("at"), counts.alias("counts"), total.alias("total"), pairs.alias("pairs"),
+                F.when(high & acc["first"].isNull(), acc["at"] - width + 1).otherwise(acc["first"]).alias("first"),
                 F.when(high, acc["at"] + 1).otherwise(acc["end"]).alias("end"))
 
-        start = F.struct(F.lit(0).alias("at"), F.array_repeat(F.lit(0), len(alphabet)).alias("counts"),
-                         F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("end"))
+        start = F.struct(F.lit(0).alias("at"), F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"),
+                         F.lit(0.0).alias("total"), F.lit(0).alias("pairs"), F.lit(None).cast("int").alias("first"),
+                         F.lit(None).cast("int").alias("end"))
         return F.aggregate(steps, start, step, lambda acc: F.struct(acc["first"].alias("first"), acc["end"].alias("end")))
 
-    return let(codes, slide)
+    return let(F.struct(chars.alias("chars"), width.alias("width"), least.alias("least")), slide)
 
 
 def entropy_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Spans of kind ``entropy`` in a text that is not null."""
 
     def candidate(hit: Column) -> Column:
-        fine = hit.rlike("[0-9]") & hit.rlike("[A-Za-z]")
+        fine = hit.rlike("[A-Za-z]")
         for pattern in allowed:
             fine = fine & ~hit.rlike(pattern)
         return fine
 
     def random_span(span: Column) -> Column:
-        lower = F.lower(span["hit"])
-        part = F.when(lower.rlike("^[0-9a-f]+$"), _random_part(lower, *CLASSES["hex"])).otherwise(
-            _random_part(span["hit"], *CLASSES["base64"]))
-        return let(part, lambda p: F.struct(
+        return let(_random_part(span["hit"]), lambda p: F.struct(
             (span["start"] + p["first"]).alias("start"), span["rank"], (span["start"] + p["end"]).alias("end"),
             span["kind"], F.substr(span["hit"], p["first"] + 1, p["end"] - p["first"]).alias("hit")))
 
