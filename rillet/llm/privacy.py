@@ -7,11 +7,11 @@ in place reveals the address. So the corpus is asked how strongly each word near
 an entity reveals it:
 
     disclosure(word, entity) = PMI(word; entity) / information(entity)
-                             = log(N * n_both / (n_word * n_entity)) / log(N / n_entity)
+                             = log(N * n_both * d / (n_word * n_entity)) / log(N / n_entity)
 
-It is 1 if the word occurs with this entity only, and 0 if it says nothing.
-``n_both`` counts different surroundings, so copies of one document are no
-evidence. Words above a first threshold are generalised, above a second removed.
+It is near 1 if the word occurs with this entity only, and 0 if it says nothing.
+The discount d = 1 - 1 / (different surroundings of the pair) makes small counts
+weaker evidence: one surrounding, copied or not, is none, and two can be enough. Words above a first threshold are generalised, above a second removed.
 
 Everything is built-in DataFrame functions. Null texts count as empty.
 """
@@ -58,26 +58,25 @@ def _sides(text: Column, span: Column) -> Column:
         F.struct(span["end"].alias("at"), F.substr(text, span["end"] + 1, F.lit(CONTEXT)).alias("part")))
 
 
-def disclosing_words(near: DataFrame, docs: DataFrame, text_col: str, *, generalise_at: float,
-                     least_contexts: int) -> DataFrame:
+def disclosing_words(near: DataFrame, docs: DataFrame, text_col: str, *, generalise_at: float) -> DataFrame:
     """Pairs (entity, word, disclosure) of words that reveal an entity they stand near.
 
     ``near`` has one row per entity and word beside it: entity, word, context.
     """
     # Different surroundings first, then their number: both are taken in part before the shuffle.
     both = (near.select("entity", "word", "context").distinct().groupBy("entity", "word")
-            .agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= least_contexts))
+            .agg(F.count("*").alias("n_both")).filter("n_both > 1"))
     entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower(docs[text_col]), F.lit(WORD), F.lit(0)))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
     n = docs.count()
-    share = (F.log(n * F.col("n_both") / (F.greatest("n_word", "n_both") * F.col("n_entity")))
+    share = (F.log(n * (F.col("n_both") - 1) / (F.greatest("n_word", "n_both") * F.col("n_entity")))
              / F.log(n / F.col("n_entity")))
     return (both.join(entities, "entity").join(words, "word").filter(F.col("n_entity") < n)
             .select("entity", "word", share.alias("disclosure")).filter(F.col("disclosure") >= generalise_at))
 
 
-def find(docs: DataFrame, *, generalise_at: float = 0.8, remove_at: float = 0.95, least_contexts: int = 5,
+def find(docs: DataFrame, *, generalise_at: float = 0.8, remove_at: float = 0.95,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's doc_id and text_hash with its ``spans``: personal data and disclosing words.
 
@@ -94,7 +93,7 @@ def find(docs: DataFrame, *, generalise_at: float = 0.8, remove_at: float = 0.95
     near = near.select("*", F.explode(match_spans(F.col("s.part"), WORD, "term", 4)).alias("w")).select(
         "doc_id", "text_hash", "entity", "context", F.lower("w.hit").alias("word"), F.col("w.hit").alias("hit"),
         (F.col("s.at") + F.col("w.start")).alias("start"), (F.col("s.at") + F.col("w.end")).alias("end"))
-    telling = disclosing_words(near, docs, text_col, generalise_at=generalise_at, least_contexts=least_contexts)
+    telling = disclosing_words(near, docs, text_col, generalise_at=generalise_at)
     general = F.when(F.col("hit").rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
     terms = (near.join(telling, ["entity", "word"]).groupBy("doc_id", "text_hash", "start", "end", "hit")
              .agg(F.max("disclosure").alias("d")).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
