@@ -11,7 +11,8 @@ an entity reveals it:
 
 It is near 1 if the word occurs with this entity only, and 0 if it says nothing.
 The discount d = 1 - 1 / (different surroundings of the pair) makes small counts
-weaker evidence: one surrounding, copied or not, is none, and two can be enough. Words above a first threshold are generalised, above a second removed.
+weaker evidence: one surrounding, copied or not, is none, and two can be enough.
+All other numbers count different texts, so copies change nothing. Words above a first threshold are generalised, above a second removed.
 
 Everything is built-in DataFrame functions. Null texts count as empty.
 """
@@ -32,6 +33,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone", "term")
 
 CONTEXT = 60  # characters on either side in which words count as standing near
+BROADCAST_WORDS = 500_000  # more words than this are joined by a shuffle
+PIECE = r"(?s).{1,1000}+[\p{L}\p{M}]*+"  # a part of a text that ends with no word cut
 WORD = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]{3,}+"
 
 
@@ -58,22 +61,50 @@ def _sides(text: Column, span: Column) -> Column:
         F.struct(span["end"].alias("at"), F.substr(text, span["end"] + 1, F.lit(CONTEXT)).alias("part")))
 
 
-def disclosing_words(near: DataFrame, docs: DataFrame, text_col: str, *, generalise_at: float) -> DataFrame:
-    """Pairs (entity, word, disclosure) of words that reveal an entity they stand near.
+def _pieces(text: Column) -> Column:
+    """The parts of a text with the place where each starts, so that long texts take no longer per word."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,part:string>>").alias("out"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), start, lambda acc, part: F.struct(
+        (acc["at"] + F.char_length(part)).alias("at"),
+        F.concat(acc["out"], F.array(F.struct(acc["at"].alias("at"), part.alias("part")))).alias("out")),
+        lambda acc: acc["out"])
 
-    ``near`` has one row per entity and word beside it: entity, word, context.
+
+def word_places(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Every place of the given words (one column ``word``, each once) in texts (doc_id, text_hash, text)."""
+    places = texts.select("doc_id", "text_hash", F.explode(_pieces(F.col("text"))).alias("p"))
+    places = places.select("doc_id", "text_hash", "p.at", F.explode(match_spans(F.col("p.part"), WORD, "term", 4)).alias("w"))
+    places = places.select("doc_id", "text_hash", F.lower("w.hit").alias("word"), F.col("w.hit").alias("hit"),
+                           (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"))
+    return places.join(F.broadcast(words) if words.count() <= BROADCAST_WORDS else words, "word")
+
+
+def disclosing_words(near: DataFrame, texts: DataFrame, *, generalise_at: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs (entity, word, disclosure) of words that reveal an entity they stand near, and places of these words.
+
+    ``near`` has one row per entity and word beside it: entity, word, context,
+    text_hash. The places are those in all ``texts`` and include some other words.
     """
-    # Different surroundings first, then their number: both are taken in part before the shuffle.
-    both = (near.select("entity", "word", "context").distinct().groupBy("entity", "word")
-            .agg(F.count("*").alias("n_both")).filter("n_both > 1"))
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower(docs[text_col]), F.lit(WORD), F.lit(0)))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
-    n = docs.count()
-    share = (F.log(n * (F.col("n_both") - 1) / (F.greatest("n_word", "n_both") * F.col("n_entity")))
-             / F.log(n / F.col("n_entity")))
-    return (both.join(entities, "entity").join(words, "word").filter(F.col("n_entity") < n)
-            .select("entity", "word", share.alias("disclosure")).filter(F.col("disclosure") >= generalise_at))
+    n = texts.select("text_hash").distinct().count()
+    both = near.groupBy("entity", "word").agg(F.countDistinct("text_hash").alias("n_both"),
+                                              F.countDistinct("context").alias("contexts")).filter("contexts > 1")
+    entities = near.groupBy("entity").agg(F.countDistinct("text_hash").alias("n_entity")).filter(F.col("n_entity") < n)
+
+    def told(pairs: DataFrame) -> DataFrame:
+        evidence = F.col("n_both") * (1 - 1 / F.col("contexts"))
+        share = (F.log(n * evidence / (F.greatest("n_word", "n_both") * F.col("n_entity"))) / F.log(n / F.col("n_entity")))
+        return pairs.withColumn("disclosure", share).filter(F.col("disclosure") >= generalise_at)
+
+    # Texts fall into 64 classes by hash. The classes with a word are at most its texts, and counting
+    # them moves one number per word and task; only words that pass with this number are counted exactly.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("text_hash", F.lit(64)).cast("int"))
+    classes = texts.select(bit.alias("bit"), F.explode(F.array_distinct(F.regexp_extract_all(
+        F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word")).groupBy("word").agg(
+            F.bit_count(F.bit_or("bit")).alias("n_word"))
+    hopeful = told(both.join(entities, "entity").join(classes, "word")).drop("n_word", "disclosure").checkpoint()
+    places = word_places(texts, hopeful.select("word").distinct()).checkpoint()
+    exact = places.select("word", "text_hash").distinct().groupBy("word").agg(F.count("*").alias("n_word"))
+    return told(hopeful.join(exact, "word")).select("entity", "word", "disclosure"), places
 
 
 def find(docs: DataFrame, *, generalise_at: float = 0.8, remove_at: float = 0.95,
@@ -93,7 +124,8 @@ def find(docs: DataFrame, *, generalise_at: float = 0.8, remove_at: float = 0.95
     near = near.select("*", F.explode(match_spans(F.col("s.part"), WORD, "term", 4)).alias("w")).select(
         "doc_id", "text_hash", "entity", "context", F.lower("w.hit").alias("word"), F.col("w.hit").alias("hit"),
         (F.col("s.at") + F.col("w.start")).alias("start"), (F.col("s.at") + F.col("w.end")).alias("end"))
-    telling = disclosing_words(near, docs, text_col, generalise_at=generalise_at)
+    texts = docs.select(docs[id_col].alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    telling, _ = disclosing_words(near, texts, generalise_at=generalise_at)
     general = F.when(F.col("hit").rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
     terms = (near.join(telling, ["entity", "word"]).groupBy("doc_id", "text_hash", "start", "end", "hit")
              .agg(F.max("disclosure").alias("d")).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
