@@ -118,16 +118,17 @@ def find(docs: DataFrame, *, generalise_at: float = 0.8, remove_at: float = 0.95
     text = F.coalesce(docs[text_col], F.lit(""))
     found = docs.select(docs[id_col].alias("doc_id"), F.xxhash64(text).alias("text_hash"), let(entity_spans(text), lambda e: F.struct(
         e.alias("spans"), F.transform(e, lambda s: _sides(text, s)).alias("sides"))).alias("found")).checkpoint()
-    near = found.distinct().select("doc_id", "text_hash", F.explode(F.arrays_zip("found.spans", "found.sides")).alias("e"))
-    near = near.select("doc_id", "text_hash", F.lower("e.spans.hit").alias("entity"),
+    near = found.select("text_hash", F.explode(F.arrays_zip("found.spans", "found.sides")).alias("e"))
+    near = near.select("text_hash", F.lower("e.spans.hit").alias("entity"),
                        F.xxhash64("e.sides.part").alias("context"), F.explode("e.sides").alias("s"))
-    near = near.select("*", F.explode(match_spans(F.col("s.part"), WORD, "term", 4)).alias("w")).select(
-        "doc_id", "text_hash", "entity", "context", F.lower("w.hit").alias("word"), F.col("w.hit").alias("hit"),
-        (F.col("s.at") + F.col("w.start")).alias("start"), (F.col("s.at") + F.col("w.end")).alias("end"))
+    near = near.select("text_hash", "entity", "context", F.explode(
+        F.regexp_extract_all(F.lower("s.part"), F.lit(WORD), F.lit(0))).alias("word"))
     texts = docs.select(docs[id_col].alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    telling, _ = disclosing_words(near, texts, generalise_at=generalise_at)
+    telling, places = disclosing_words(near, texts, generalise_at=generalise_at)
     general = F.when(F.col("hit").rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
-    terms = (near.join(telling, ["entity", "word"]).groupBy("doc_id", "text_hash", "start", "end", "hit")
+    # A disclosing word reveals its entity wherever it stands, so every place counts.
+    terms = (places.join(telling.groupBy("word").agg(F.max("disclosure").alias("disclosure")), "word")
+             .groupBy("doc_id", "text_hash", "start", "end", "hit")
              .agg(F.max("disclosure").alias("d")).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
                  "start", F.lit(4).alias("rank"), "end", F.lit("term").alias("kind"),
                  F.when(F.col("d") >= remove_at, "").otherwise(general).alias("hit"))).cast(SPANS).alias("terms")))
