@@ -35,13 +35,15 @@ def sample_texts(labelled: DataFrame, *, texts: int = 200, chars: int = 200, tex
     """
     rows = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang")).filter(
         F.col("text").isNotNull() & F.col("lang").isNotNull())
-    # One number per language reaches the driver, so that no text is moved to be chosen.
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        return {}
-    rates = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, texts / n)])
+    # A text and its copies have one place. Two numbers per language reach the driver, so no text is moved to be chosen.
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    some = (rows.withColumn("place", place).filter(F.col("place") < F.element_at(rates, F.col("lang")))
+    places = rows.select("lang", F.xxhash64("text").alias("hash"), place.alias("place")).distinct()
+    found = places.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()
+    if not found:
+        return {}
+    # Up to its first place at least, so that every language has a text.
+    ends = F.create_map(*[F.lit(x) for r in found for x in (r.lang, max(texts / r.n, r.first))])
+    some = (rows.withColumn("place", place).filter(F.col("place") <= F.element_at(ends, F.col("lang")))
             .select("lang", "place", F.substring("text", 1, chars).alias("text")).distinct())
     out: dict[str, list[str]] = {}
     for row in some.orderBy("lang", "place", "text").collect():
