@@ -9,15 +9,12 @@ Merges that give the same result when a record is applied twice skip this step.
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rillet.functions.time import batch_start, floor_time
 from rillet.operators import batch_sql, cdc, ordered, scanner, words
@@ -292,61 +289,28 @@ def stock_alerts(stream: DataFrame, out_dir: str, checkpoint: str,
     return (w.trigger(**trigger) if trigger else w).start()
 
 
-WINDOW_OUT = "table_name string, window_start timestamp, n long, dropped long"
-WINDOW_STATE = "n long, dropped long"
-
-
-def _epoch_ms(ts) -> int:
-    t = pd.Timestamp(ts)
-    if t.tzinfo is not None:
-        t = t.tz_convert("UTC").tz_localize(None)
-    return calendar.timegm(t.to_pydatetime().timetuple()) * 1000 + t.microsecond // 1000
-
-
 def windowed_changes(stream: DataFrame, out_dir: str, checkpoint: str,
-                     lateness_min: int = 10, grace_min: int = 20,
-                     trigger: dict | None = None, watermark: str = "5 minutes") -> StreamingQuery:
-    """Changes per table and one-minute window of commit time, each window emitted once.
+                     lateness_min: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Changes per table and one-minute window of commit time, as totals that stay up to date.
 
     A change counts when it arrives at most ``lateness_min`` minutes after its
-    window ends, otherwise it is counted as dropped. The state of a window
-    is kept until the arrival watermark passes window end + lateness + grace,
-    then the window is emitted once and forgotten.
+    window ends, otherwise it is counted as dropped. No change is too late for
+    that, so a window's totals are never closed: each micro-batch writes all
+    totals as a new version of ``out_dir``, and ``tables.read_latest`` gives the
+    current ones. Tasks count their own changes before the counts meet.
     """
-    # The watermark on arrival time drives the window timeouts.
-    ch = (cdc.parse_changes(deduplicated(stream.withWatermark("timestamp", watermark))).where("valid")
-          .select("table_name", "timestamp",
-                  floor_time(F.timestamp_millis("ts_ms"), 60).alias("window_start")))
-    late_ms = lateness_min * 60_000
-    grace_ms = grace_min * 60_000
-
-    def update(key, pdfs, state):
-        table, ws = key
-        end_ms = _epoch_ms(ws) + 60_000
-        if state.hasTimedOut:
-            n, d = state.get
-            state.remove()
-            if n > 0:
-                yield pd.DataFrame({"table_name": [table], "window_start": [ws],
-                                    "n": [n], "dropped": [d]})
-            return
-        n, d = state.get if state.exists else (0, 0)
-        for pdf in pdfs:
-            arrived = pdf["timestamp"].map(_epoch_ms)
-            late = arrived > end_ms + late_ms
-            n += int((~late).sum())
-            d += int(late.sum())
-        state.update((n, d))
-        # A window that should be out already, because of a very late change, goes out next.
-        state.setTimeoutTimestamp(max(end_ms + late_ms + grace_ms, state.getCurrentWatermarkMs() + 1))
-        return
-        yield
-
-    out = (ch.groupBy("table_name", "window_start")
-           .applyInPandasWithState(update, WINDOW_OUT, WINDOW_STATE, "append",
-                                   GroupStateTimeout.EventTimeTimeout))
-    w = (out.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
+    ch = cdc.parse_changes(deduplicated(stream)).where("valid").select(
+        "table_name", "timestamp", floor_time(F.timestamp_millis("ts_ms"), 60).alias("window_start"))
+    late = F.col("timestamp") > F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_min} MINUTES")
+    totals = ch.groupBy("table_name", "window_start").agg(
+        F.count(F.when(~late, 1)).alias("n"), F.count(F.when(late, 1)).alias("dropped"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        path = tables.version_path(out_dir, batch_id)
+        if not committed(batch.sparkSession, path):
+            batch.where("n > 0").write.mode("overwrite").parquet(path)
+    w = (totals.writeStream.outputMode("complete").foreachBatch(process)
+         .option("checkpointLocation", checkpoint))
     return (w.trigger(**trigger) if trigger else w).start()
 
 

@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import timedelta
+from datetime import timedelta, timezone
 
 import pytest
 
@@ -46,6 +46,19 @@ def test_replica_keeps_a_partition_ten_hours_behind(spark, lagging, tmp_dir):
     assert sorted(r.id for r in rows) == [10, 11, 12, 13, 14, 20, 21, 22, 23, 24]
 
 
+def test_windows_count_a_partition_ten_hours_behind(spark, tmp_dir):
+    # Changes made up for the test: the second file arrives ten hours behind the first.
+    src, ms = f"{tmp_dir}/src", int(T0.replace(tzinfo=timezone.utc).timestamp() * 1000)
+    for i, hours in enumerate((10, 0)):
+        now = T0 + timedelta(hours=hours)
+        rows = [rec(change("stock_levels", "c", {"id": k}, lsn=k, ts_ms=ms + 3_600_000 * hours), k, partition=i,
+                    ts=now + timedelta(minutes=20 * (k == 2))) for k in range(3)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{src}/{i}")
+        run_until_caught_up(jobs.windowed_changes(topic_stream(spark, f"{src}/*"), f"{tmp_dir}/out", f"{tmp_dir}/ck", trigger=ONCE))
+    rows = tables.read_latest(spark, f"{tmp_dir}/out").orderBy("window_start").collect()
+    assert [(r.n, r.dropped) for r in rows] == [(2, 1), (2, 1)]
+
+
 def test_text_after_an_envelope_is_rejected(spark):
     # Deliberately broken: a whole envelope followed by something else.
     whole = json.dumps(change("shipments", "c", {"id": 1}))

@@ -9,7 +9,7 @@ from rillet.operators import batch_sql, cdc
 from rillet.plans import cdc as cdc_plans
 from rillet.plans import text as text_plans
 from rillet.sources.records import RECORD_SCHEMA, topic_stream
-from rillet.streaming import jobs
+from rillet.streaming import jobs, tables
 from rillet.streaming.incremental import incremental_run, run_until_caught_up, write_batch
 from tests.helpers import at, change, rec, records
 
@@ -247,18 +247,19 @@ def test_cdc_sql_stream_holds_back_open_windows(spark, sf001, tmp_dir):
     assert got.exceptAll(want).count() == 0
 
 
-def test_windowed_changes_emit_each_window_once_across_restarts(spark, sf001, hourly, tmp_dir):
+def test_windowed_changes_hold_each_window_once_across_restarts(spark, sf001, hourly, tmp_dir):
     base, paths = hourly
     src = f"{tmp_dir}/src"
     for upto in (2, len(paths)):
         publish(paths, src, upto)
         run_until_caught_up(jobs.windowed_changes(stream(spark, src), f"{tmp_dir}/out",
                                                   f"{tmp_dir}/ck", trigger=ONCE))
-    got = spark.read.parquet(f"{tmp_dir}/out")
+    got = tables.read_latest(spark, f"{tmp_dir}/out")
     want = cdc_plans.cdc_windowed_changes(spark, sf001)
     assert got.count() > 0
     assert got.groupBy("table_name", "window_start").count().where("count > 1").count() == 0
     assert got.exceptAll(want).count() == 0
+    assert got.count() == want.count()
 
 
 def test_service_runs_queries_registered_between_runs(spark, tmp_dir):
