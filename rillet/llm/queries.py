@@ -8,11 +8,12 @@ in place of texts, so that results are small and easy to compare.
 from __future__ import annotations
 
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rillet.llm import (chat, exact_dedup, language, mixing, near_dedup, packing, privacy, quality, secrets,
-                        token_files)
+from rillet.llm import (chat, exact_dedup, infilling, language, manifest, mixing, near_dedup, packing, privacy, quality,
+                        secrets, token_files, toxicity)
 from rillet.llm.spans import count_kind, spans_text
 from rillet.llm.tokens import read_tokenizer
 
@@ -91,3 +92,45 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     samples = language.sample_texts(docs.filter(~held_out))
     return language.identify(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labelled ones."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+
+    def held_out(key: Column) -> Column:
+        return F.crc32(key.cast("string")) % 5 == 0
+
+    model = toxicity.fit(docs, labels.filter(~held_out(F.col("doc_id"))))
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                        toxicity.score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against texts of which a fifth lost their capital letters."""
+    docs = _documents(spark, data_dir)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    found = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lowered).otherwise(F.col("text"))
+
+    def leaf(text: Column) -> Column:
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    proofs = manifest.prove(docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), leaf(found).alias("found")))
+    way = F.col("place"), F.col("path")
+    return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.siblings_digest(*way).alias("proof_sha256"),
+                          manifest.fold(F.col("found"), *way).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, and rebuilt: cuts, form and digests."""
+    docs = _documents(spark, data_dir)
+    cut = docs.select("doc_id", "text", infilling.plan(F.col("doc_id"), F.col("text")).alias("cut"))
+    out = cut.select("doc_id", "cut", infilling.rearrange(F.col("text"), F.col("cut")).alias("output"))
+    moved = F.col("cut.form") != "plain"
+    return out.select("doc_id", "cut.n", "cut.form", F.when(moved, F.col("cut.low")).alias("prefix_chars"),
+                      F.when(moved, F.col("cut.high") - F.col("cut.low")).alias("middle_chars"),
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(infilling.restore(F.col("output"), F.col("cut.form")), 256).alias("restored_sha256"))
