@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE")
@@ -57,9 +57,46 @@ def variant_kind_expr(v: Column, raw: Column | None = None) -> Column:
             .otherwise(F.lit("string")))
 
 
+# Set around numbers and booleans to carry them through a parser that would
+# rewrite them (1.10 as 1.1), and behind a whole text. A noncharacter, which text does not contain.
+MARK = "\ufdd0"
+END = f'{{"{MARK}":0}}'
+
+# Spark's parser otherwise takes single quotes and NaN, which are no JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _with_end(text: Column) -> Column:
+    """The text as the first of two array items. Spark ignores what follows a complete value;
+    here anything between the text's value and the end mark breaks the array or its length."""
+    return F.concat(F.lit("["), text, F.lit(f",{END}]"))
+
+
+def _raw(text: Column) -> Column:
+    return F.from_json(_with_end(text), "array<string>", STRICT)
+
+
 def is_json(text: Column) -> Column:
-    """Whether the text is a JSON value; repeated object keys are allowed."""
-    return F.try_parse_json(text).isNotNull() | F.get_json_object(text, "$").isNotNull()
+    """Whether the whole text is one JSON value; repeated object keys are allowed."""
+    return F.coalesce((F.size(_raw(text)) == 2) & (F.get(_raw(text), F.lit(1)) == END), F.lit(False))
+
+
+def is_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object."""
+    return F.coalesce(text.rlike(r"^\s*\{") & is_json(text), F.lit(False))
+
+
+def with_object(df: DataFrame, text: str, fields: str, out: str) -> DataFrame:
+    """``df`` with the JSON object in column ``text`` read as a struct of ``fields``.
+
+    ``out`` is null unless the whole text is one JSON object. Exploding the one
+    parse result keeps later filters above the parse; pushed below it, each
+    condition would parse the text again.
+    """
+    items = F.from_json(_with_end(F.col(text)), f"array<struct<{fields}, `{MARK}`: int>>", STRICT)
+    ended = (F.size("__items") == 2) & (F.get("__items", F.lit(1))[MARK] == 0)
+    return (df.withColumn("__items", F.explode(F.array(items)))
+            .withColumn(out, F.when(ended, F.get("__items", F.lit(0)))).drop("__items"))
 
 
 def is_number(v: Column) -> Column:
@@ -114,9 +151,6 @@ def last_wins(entries: Column, entry_type: str = ENTRY) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(fold)
 
 
-# Set around numbers and booleans to carry them through a parser that would
-# rewrite them (1.10 as 1.1). A noncharacter, which text does not contain.
-MARK = "\ufdd0"
 SCALAR = r"-?[0-9][0-9.eE+-]*|true|false"
 
 
@@ -138,17 +172,30 @@ def as_written(value: Column) -> Column:
     return F.regexp_replace(value, f'"?{MARK}([^{MARK}]*){MARK}"?', "$1")
 
 
+def normal_number(text: Column) -> Column:
+    """A JSON number as its digits without zeros at either end, and a power of ten.
+
+    Equal for equal numbers of any length: 10, 10.0 and 1e1 are all ``1e1``.
+    """
+    mantissa = F.regexp_replace(text, "[eE].*$", "")
+    power = F.coalesce(F.regexp_extract(text, "[eE](.*)$", 1).try_cast("bigint"), F.lit(0))
+    digits = F.ltrim(F.regexp_replace(mantissa, "[-.]", ""), F.lit("0"))
+    kept = F.rtrim(digits, F.lit("0"))
+    power = power - F.length(F.regexp_extract(mantissa, r"\.(.*)$", 1)) + F.length(digits) - F.length(kept)
+    return F.when(kept == "", F.lit("0")).otherwise(
+        F.concat(F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit("")), kept, F.lit("e"), power.cast("string")))
+
+
 def comparable(value: Column) -> Column:
-    """Text that is equal for equal JSON values: numbers by value, strings exactly.
+    """Text that is equal for equal JSON values: numbers by value at any depth, strings
+    exactly, objects whatever the order of their fields.
 
     ``value`` comes from marked text, which tells the number 5 from the text "5".
     """
-    number = F.when(value.startswith(MARK), as_written(value))
-    exact = number.try_cast("decimal(38,15)").cast("string")
-    nested = F.when(value.startswith("{") | value.startswith("["),
-                    F.to_json(F.try_parse_json(as_written(value))))
-    return F.coalesce(F.concat(F.lit(MARK), F.coalesce(exact, number.try_cast("double")
-                                                       .cast("string"))), nested, value)
+    nested = F.when(value.startswith("{") | value.startswith("["), F.to_json(F.try_parse_json(value)))
+    pieces = F.split(F.coalesce(nested, value), MARK)
+    return F.array_join(F.transform(pieces, lambda p, i: F.when(
+        (i % 2 == 1) & ~p.isin("true", "false"), normal_number(p)).otherwise(p)), MARK)
 
 
 def string_variant(c: Column) -> Column:

@@ -43,16 +43,9 @@ def parse_changes(records: DataFrame) -> DataFrame:
     columns a query keeps.
     """
     text = decode_utf8("value")
-    parsed = (records.where(F.col("value").isNotNull())
-              .select("topic", "partition", "offset", "timestamp", "key",
-                      text.alias("text"))
-              # As the only element of an array, an object with text after it does not parse.
-              # Exploding the one parse result keeps later filters above the parse;
-              # pushed below it, each condition would parse the text again.
-              .withColumn("envs", F.explode(F.array(
-                  F.from_json(F.concat(F.lit("["), "text", F.lit("]")),
-                              f"array<struct<{ENVELOPE_SCHEMA}>>"))))
-              .withColumn("env", F.when(F.size("envs") == 1, F.get("envs", F.lit(0)))))
+    texts = (records.where(F.col("value").isNotNull())
+             .select("topic", "partition", "offset", "timestamp", "key", text.alias("text")))
+    parsed = J.with_object(texts, "text", ENVELOPE_SCHEMA, "env")
     table_v = F.col("env.payload.source.table")
     table_ok = F.coalesce(F.schema_of_variant(table_v) == "STRING", F.lit(False))
     op = F.col("env.payload.op")

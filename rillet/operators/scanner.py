@@ -16,21 +16,19 @@ from rillet.sources.records import dedup_records
 # so no field's value can fail the parse of the whole message; types are
 # applied afterwards per field.
 READING_FIELDS = ["device", "seq", "reading", "battery", "tags", "loc", "at", "big", "ok", "meta"]
-PARSE_SCHEMA = ", ".join(f"`{f}` variant" for f in READING_FIELDS) + ", _corrupt_record string"
+PARSE_SCHEMA = ", ".join(f"`{f}` variant" for f in READING_FIELDS)
 
 
 def messages(records: DataFrame) -> DataFrame:
     """Each record once, with its decoded text and its fields parsed (``m``) and ``is_object``.
 
-    ``is_object`` is true when the text is a JSON object; a field given twice
+    ``is_object`` is true when the whole text is one JSON object; a field given twice
     keeps its last value.
     """
     recs = dedup_records(records).select("partition", "offset", "timestamp",
                                          decode_utf8("value").alias("text"))
-    parsed = recs.withColumn("m", F.from_json("text", PARSE_SCHEMA))
-    is_obj = (F.col("text").isNotNull() & (F.trim("text") != "")
-              & F.col("m").isNotNull() & F.col("m._corrupt_record").isNull())
-    return parsed.withColumn("is_object", F.coalesce(is_obj, F.lit(False)))
+    return (J.with_object(recs, "text", PARSE_SCHEMA, "m")
+            .withColumn("is_object", F.col("m").isNotNull()))
 
 
 def reject_reason() -> Column:
@@ -177,10 +175,7 @@ def nesting_depth(msgs: DataFrame) -> int:
 def lines_as_messages(lines: DataFrame, column: str = "value") -> DataFrame:
     """Any DataFrame with a JSON text column, shaped for the inference helpers."""
     text = F.col(column).cast("string")
-    # Only JSON objects parse as a map; a cheap first-character test skips the
-    # parse for everything else.
-    obj = F.ltrim(text).startswith("{") & F.from_json(text, "map<string,string>").isNotNull()
-    return lines.withColumn("text", text).withColumn("is_object", F.coalesce(obj, F.lit(False)))
+    return lines.withColumn("text", text).withColumn("is_object", J.is_object(text))
 
 
 def _type_at(types: dict[tuple[str, ...], str], path: tuple[str, ...],
