@@ -23,28 +23,35 @@ from pyspark.sql import DataFrame, functions as F
 
 SEGMENT = 256
 ALPHABET = 64  # 0: no character, 1: space, 2: letters outside the samples, then the samples' letters
+DIGITS = 30  # with more letters than codes, the rarer ones are spelled with this many of the codes
 _GROUP = 2_000_000  # characters parsed at once
 
 
-def sample_texts(labelled: DataFrame, *, texts: int = 200, chars: int = 200, text_col: str = "text",
+def sample_texts(labelled: DataFrame, *, texts: int = 40, longest: int = 5000, text_col: str = "text",
                  lang_col: str = "lang") -> dict[str, str]:
-    """Sample text per language: about ``texts`` different labelled texts, ``chars`` characters of each.
+    """Sample text per language: about ``texts`` different labelled texts, all of them whole.
 
-    These two numbers bound what is read to the driver, whatever the size of the
-    table. Rows without text or label are ignored; copies count once.
+    Only texts of up to ``longest`` characters are chosen (a language without any gives
+    its shortest). The two numbers bound what is read to the driver, whatever the size of
+    the table. Rows without text or label are ignored; copies count once.
     """
     rows = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang")).filter(
         F.col("text").isNotNull() & F.col("lang").isNotNull())
-    # A text and its copies have one place. Two numbers per language reach the driver, so no text is moved to be chosen.
+    # A text and its copies have one place. A few numbers per language reach the driver, so no text is moved to be chosen.
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    places = rows.select("lang", F.xxhash64("text").alias("hash"), place.alias("place")).distinct()
-    found = places.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()
+    short = F.col("n") <= longest
+    places = rows.select("lang", F.xxhash64("text").alias("hash"), place.alias("place"),
+                         F.char_length("text").alias("n")).distinct()
+    found = places.groupBy("lang").agg(F.count_if(short).alias("n"), F.min(F.when(short, F.col("place"))).alias("first"),
+                                       F.min_by("hash", F.struct("n", "place")).alias("shortest")).collect()
     if not found:
         return {}
-    # Up to its first place at least, so that every language has a text.
-    ends = F.create_map(*[F.lit(x) for r in found for x in (r.lang, max(texts / r.n, r.first))])
-    some = (rows.withColumn("place", place).filter(F.col("place") <= F.element_at(ends, F.col("lang")))
-            .select("lang", "place", F.substring("text", 1, chars).alias("text")).distinct())
+    # Up to the first place at least, so that every language has a text.
+    ends = F.create_map(*[F.lit(x) for r in found for x in (r.lang, max(texts / r.n, r.first) if r.n else -1.0)])
+    only = [r.shortest for r in found if not r.n]
+    chosen = (((F.char_length("text") <= longest) & (F.col("place") <= F.element_at(ends, F.col("lang"))))
+              | F.xxhash64("text").isin(only))
+    some = rows.withColumn("place", place).filter(chosen).distinct()
     out: dict[str, list[str]] = {}
     for row in some.orderBy("lang", "place", "text").collect():
         out.setdefault(row.lang, []).append(row.text)
@@ -100,19 +107,42 @@ def automaton(codes: list[int]) -> np.ndarray:
     return out
 
 
+def _spellings(n_letters: int) -> np.ndarray:
+    """Codes of a space, an unknown letter and ``n_letters`` letters, padded with 0.
+
+    Letters have one code each as long as the codes suffice. Otherwise the rarer ones
+    are spelled with several, like digits, so that no two letters share a spelling.
+    """
+    single = n_letters if n_letters <= ALPHABET - 3 else ALPHABET - 3 - DIGITS
+    width = 1
+    while DIGITS ** width < n_letters - single:
+        width += 1
+    out = np.zeros((3 + n_letters, width), dtype=np.uint8)
+    out[:3 + single, 0] = np.arange(3 + single)
+    rare = np.arange(n_letters - single)
+    for i in range(width if len(rare) else 0):
+        out[3 + single:, i] = ALPHABET - DIGITS + rare // DIGITS ** i % DIGITS
+    return out
+
+
 class Identifier:
     """Languages of texts, learned from one sample text per language."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         found = Counter(c for _, text in samples for c in text.lower() if c.isalpha())
-        self._table = _letters().copy()
-        for code, (letter, _) in enumerate(sorted(found.most_common(ALPHABET - 3)), 3):
-            self._table[ord(letter)] = code
+        letters = [c for c, _ in sorted(found.items(), key=lambda x: (-x[1], x[0]))]
+        self._table = _letters().astype(np.int32)
+        self._table[[ord(c) for c in letters]] = np.arange(3, 3 + len(letters))
+        self._spelling = _spellings(len(letters))
         self.languages = [lang for lang, _ in samples]
-        coded = [_classes(_points(text), self._table).tolist() for _, text in samples]
+        coded = [self._coded(text).tolist() for _, text in samples]
         self._moves = [automaton(c).reshape(-1) for c in coded]
         self._scale = np.log2([len(c) + 2 for c in coded])
 
+    def _coded(self, text: str) -> np.ndarray:
+        codes = self._spelling[_classes(_points(text), self._table)].reshape(-1)
+        return codes if self._spelling.shape[1] == 1 else codes[codes > 0]
+
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and score (0 to 1, how far ahead of the next one) of each text."""
         langs, scores, group, held = [], [], [], 0
@@ -127,7 +157,7 @@ class Identifier:
         return langs, scores
 
     def _predict(self, texts: list[str]) -> Iterator[tuple[str, float]]:
-        coded = [_classes(_points(t), self._table) for t in texts]
+        coded = [self._coded(t) for t in texts]
         spans = [-(-len(c) // SEGMENT) for c in coded]
         grid = np.zeros((sum(spans), SEGMENT), dtype=np.uint8)
         flat, at = grid.reshape(-1), 0

@@ -50,12 +50,15 @@ def segments(distance: int, count: int) -> list[tuple[int, list[int]]]:
 
 
 def cheapest_count(n: int, distance: int) -> int:
-    """The number of segments with the fewest look-ups and chance matches for n fingerprints."""
+    """The number of segments with the fewest look-ups and chance matches for n fingerprints.
+
+    At most one per bit of distance, so that some segment is always searched in a ball.
+    """
 
     def cost(count: int) -> float:
         return sum(len(flips) * (1 + n / 2 ** bin(mask & (1 << 64) - 1).count("1")) for mask, flips in segments(distance, count))
 
-    return min(range(2, distance + 2), key=cost)
+    return min(range(min(2, max(distance, 1)), max(distance, 1) + 1), key=cost)
 
 
 def _bit_distance(a: Column, b: Column) -> Column:

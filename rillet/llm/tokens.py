@@ -36,7 +36,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True  # special strings in a text are plain text
         self._known: dict[str, bytes] = {}  # ids of a space and the word, or of a line break and the word
         vocabulary = self._tokenizer.get_vocab()
         self._ends = dict(zip(_ENDS, self._direct(list(_ENDS)), strict=True))
