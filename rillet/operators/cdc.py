@@ -109,6 +109,13 @@ def route(records: DataFrame) -> DataFrame:
         .dropDuplicates(RECORD_ID))
 
 
+def reject_reason() -> Column:
+    """Why the ``text`` of a parsed record is no usable change event."""
+    return (F.when(F.col("text") == "", F.lit("empty"))
+            .when(~J.is_json(F.col("text")), F.lit("malformed"))
+            .otherwise(F.lit("not_envelope")))
+
+
 def rejects(records: DataFrame) -> DataFrame:
     """Records with a value that are no usable change event, with a reason.
 
@@ -118,10 +125,7 @@ def rejects(records: DataFrame) -> DataFrame:
     """
     parsed = (parse_changes(records).select(*RECORD_ID, "text", "valid")
               .dropDuplicates(RECORD_ID).where(~F.col("valid")))
-    reason = (F.when(F.col("text") == "", F.lit("empty"))
-              .when(~J.is_json(F.col("text")), F.lit("malformed"))
-              .otherwise(F.lit("not_envelope")))
-    return parsed.select("topic", "partition", "offset", reason.alias("reason"),
+    return parsed.select("topic", "partition", "offset", reject_reason().alias("reason"),
                          F.col("text").alias("raw"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillet.operators import cdc
 from rillet.plans.tables import load, table_path
 from rillet.session import session_conf, state_partitions, work_dir
-from rillet.sources.records import topic_stream
+from rillet.sources.records import RECORD_COLUMNS, topic_stream
 from rillet.streaming import jobs
 from rillet.streaming.incremental import run_until_caught_up
 
@@ -32,7 +32,7 @@ def topic_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with session_conf(spark, state_partitions(spark)):
         run_until_caught_up(jobs.ingest(_stream(spark, data_dir, "change_records"),
                                         f"{w}/table", f"{w}/ckpt", ONCE))
-    return spark.read.parquet(f"{w}/table")
+    return spark.read.parquet(f"{w}/table").select(*RECORD_COLUMNS)
 
 
 def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:

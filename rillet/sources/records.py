@@ -8,6 +8,7 @@ is how stored topics and tests feed the same operators.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +56,30 @@ def kafka_options(bootstrap: str, *, topics: list[str] | str | None = None,
         raise ValueError("a topic list or a pattern is required")
     if ending_offsets:
         opts["endingOffsets"] = ending_offsets
-    if tls:
-        opts["kafka.security.protocol"] = "SSL"
-        for k, v in tls.items():
-            opts[f"kafka.ssl.{k}"] = v
-    opts.update(extra or {})
-    return opts
+    return opts | tls_options(tls) | (extra or {})
+
+
+def tls_options(tls: dict[str, str] | None) -> dict[str, str]:
+    """Keystore and truststore settings as broker options, for reading and writing alike."""
+    if not tls:
+        return {}
+    return {"kafka.security.protocol": "SSL", **{f"kafka.ssl.{k}": v for k, v in tls.items()}}
+
+
+def broker_bounds(topic: str, start: dict[int, int] | None = None,
+                  end: dict[int, int] | None = None) -> dict[str, str]:
+    """Broker options that read ``topic`` between offsets per partition, both included.
+
+    The broker reads only these records. A partition named in one of the two starts
+    at its earliest or ends at its latest offset by default; all partitions of the
+    topic must be named when any is.
+    """
+    partitions = sorted({*(start or {}), *(end or {})})
+    if not partitions:
+        return {"startingOffsets": "earliest", "endingOffsets": "latest"}
+    first = {str(p): (start or {}).get(p, -2) for p in partitions}  # -2: earliest
+    last = {str(p): end[p] + 1 if p in (end or {}) else -1 for p in partitions}  # -1: latest; ends are exclusive
+    return {"startingOffsets": json.dumps({topic: first}), "endingOffsets": json.dumps({topic: last})}
 
 
 def _parquet_reader(spark: SparkSession, source: str, streaming: bool):
@@ -77,12 +96,15 @@ def _parquet_reader(spark: SparkSession, source: str, streaming: bool):
 
 
 def read_records(spark: SparkSession, source: str, topics: list[str] | None = None,
-                 options: dict[str, str] | None = None) -> DataFrame:
-    """Bounded read of topic records (a replay), in the record shape."""
+                 options: dict[str, str] | None = None, tls: dict[str, str] | None = None) -> DataFrame:
+    """Bounded read of topic records (a replay), in the record shape.
+
+    ``broker_bounds`` gives the ``options`` for a part of a topic.
+    """
     keep_repeated_fields(spark)
     if source.startswith(KAFKA_PREFIX):
         opts = kafka_options(source[len(KAFKA_PREFIX):], topics=topics,
-                             ending_offsets="latest", extra=options)
+                             ending_offsets="latest", tls=tls, extra=options)
         df = spark.read.format("kafka").options(**opts).load()
     else:
         reader, path = _parquet_reader(spark, source, streaming=False)
@@ -94,7 +116,7 @@ def read_records(spark: SparkSession, source: str, topics: list[str] | None = No
 
 
 def topic_stream(spark: SparkSession, source: str, topics: list[str] | None = None,
-                 options: dict[str, str] | None = None) -> DataFrame:
+                 options: dict[str, str] | None = None, tls: dict[str, str] | None = None) -> DataFrame:
     """Unbounded read of topic records as a streaming DataFrame.
 
     For a broker the stream starts at the earliest offset unless
@@ -107,7 +129,7 @@ def topic_stream(spark: SparkSession, source: str, topics: list[str] | None = No
         extra = dict(options or {})
         start = extra.pop("startingOffsets", "earliest")
         opts = kafka_options(source[len(KAFKA_PREFIX):], topics=topics,
-                             starting_offsets=start, extra=extra)
+                             starting_offsets=start, tls=tls, extra=extra)
         df = spark.readStream.format("kafka").options(**opts).load()
     else:
         reader, path = _parquet_reader(spark, source, streaming=True)
@@ -124,8 +146,8 @@ def topic_replay(records: DataFrame, topic: str,
     """Records of one topic between per-partition start and end offsets (inclusive).
 
     Missing bounds mean the earliest and the latest offset present. Redelivered
-    copies count once. On a broker the same bounds become ``startingOffsets`` /
-    ``endingOffsets`` of a batch read.
+    copies count once. When reading from a broker, give ``read_records`` the same
+    bounds (``broker_bounds``), so that other records are not sent at all.
     """
     df = records.where(F.col("topic") == topic)
     if start:

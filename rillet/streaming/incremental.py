@@ -15,15 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-BatchFn = Callable[[DataFrame, int], None]
-
+from rillet.streaming.offsets import first_deliveries
+from rillet.streaming.tables import batch_of, claim, committed
 
-def committed(spark, path: str) -> bool:
-    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+BatchFn = Callable[[DataFrame, int], None]
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int,
@@ -35,6 +30,7 @@ def write_batch(df: DataFrame, folder: str, batch_id: int,
     a failed attempt of this batch is replaced.
     """
     path = f"{folder.rstrip('/')}/batch_id={batch_id}"
+    claim(df.sparkSession, folder)
     if committed(df.sparkSession, path):
         return
     w = df.write.mode("overwrite")
@@ -45,9 +41,12 @@ def write_batch(df: DataFrame, folder: str, batch_id: int,
 
 def incremental_run(stream: DataFrame, process: BatchFn, checkpoint: str,
                     trigger: dict | None = None, name: str | None = None,
-                    skip_empty: bool = True) -> StreamingQuery:
+                    skip_empty: bool = True, once: bool = False) -> StreamingQuery:
     """Start a query that calls ``process(batch_df, batch_id)`` for each micro-batch.
 
+    With ``once``, redelivered records are left out: each record comes in the first
+    batch that has it, however late its copies are (see ``offsets``).
+
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "4 seconds"}`` or ``{"availableNow": True}``).
     Empty batches are skipped.
@@ -60,7 +59,15 @@ def incremental_run(stream: DataFrame, process: BatchFn, checkpoint: str,
         try:
             if skip_empty and batch.isEmpty():
                 return
-            process(batch, batch_id)
+            with batch_of(batch.sparkSession, checkpoint):
+                if not once:
+                    process(batch, batch_id)
+                    return
+                fresh = first_deliveries(batch, batch_id, f"{checkpoint.rstrip('/')}/seen-offsets").persist()
+                try:
+                    process(fresh, batch_id)
+                finally:
+                    fresh.unpersist()
         finally:
             batch.unpersist()
 
@@ -73,12 +80,12 @@ def incremental_run(stream: DataFrame, process: BatchFn, checkpoint: str,
 
 
 def stream_tee(stream: DataFrame, branches: list[BatchFn], checkpoint: str,
-               trigger: dict | None = None) -> StreamingQuery:
+               trigger: dict | None = None, once: bool = False) -> StreamingQuery:
     """One read of the stream feeding several outputs (e.g. console and a topic)."""
     def process(batch: DataFrame, batch_id: int) -> None:
         for b in branches:
             b(batch, batch_id)
-    return incremental_run(stream, process, checkpoint, trigger)
+    return incremental_run(stream, process, checkpoint, trigger, once=once)
 
 
 def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> None:

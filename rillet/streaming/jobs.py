@@ -1,9 +1,8 @@
 """Streaming jobs over topic records. Each takes a record stream (``topic_stream``)
 and a checkpoint location, and returns the started ``StreamingQuery``.
 
-Redelivered records are recognised by topic, partition and offset, however late
-they come, and a first delivery is never dropped for being late. The state keeps
-every record id seen, so a long-running job should use the RocksDB state store.
+Redelivered records are recognised by their offsets, however late they come, and a
+first delivery is never dropped for being late (``once`` of ``incremental_run``).
 Merges that give the same result when a record is applied twice skip this step.
 """
 
@@ -18,33 +17,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.time import batch_start, floor_time
 from rillet.operators import batch_sql, cdc, ordered, scanner, words
-from rillet.sinks.topics import as_messages, stream_messages
-from rillet.sources.records import RECORD_ID
-from rillet.streaming import tables
-from rillet.streaming.incremental import (committed, console_preview, incremental_run,
-                                          stream_tee, write_batch)
+from rillet.sinks.topics import as_messages, write_messages
+from rillet.sources.records import KAFKA_PREFIX, RECORD_ID
+from rillet.streaming import progress, tables
+from rillet.streaming.incremental import console_preview, incremental_run, stream_tee, write_batch
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Each record once, by its id and without a time limit."""
-    return stream.dropDuplicates(RECORD_ID)
 
 
 # --- raw copies -------------------------------------------------------------
 
 def ingest(stream: DataFrame, table_path: str, checkpoint: str,
            trigger: dict | None = None) -> StreamingQuery:
-    """Copy every record once into a stored raw table with the record schema."""
-    w = (deduplicated(stream).writeStream.format("parquet")
-         .option("path", table_path).option("checkpointLocation", checkpoint))
-    return (w.trigger(**trigger) if trigger else w).start()
+    """Copy every record once into a stored raw table: the record columns, by ``batch_id``."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table_path, batch_id)
+    return incremental_run(stream, process, checkpoint, trigger, once=True)
 
 
 def mirror(stream: DataFrame, topic: str, endpoint: str, checkpoint: str,
-           trigger: dict | None = None) -> StreamingQuery:
+           trigger: dict | None = None, options: dict[str, str] | None = None) -> StreamingQuery:
     """Write each record once to ``topic``, keeping key and value (tombstones included)."""
     if not topic:
         raise ValueError("an output topic is required")
-    return stream_messages(as_messages(deduplicated(stream), topic), endpoint, checkpoint, trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        send_batch(as_messages(batch, topic), endpoint, batch_id, options)
+    return incremental_run(stream, process, checkpoint, trigger, once=True)
+
+
+def send_batch(messages: DataFrame, endpoint: str, batch_id: int,
+               options: dict[str, str] | None = None) -> None:
+    """Publish one micro-batch of messages to a broker or a folder.
+
+    A folder keeps one copy of a batch that runs again. A broker may get such a
+    batch twice; it takes messages without looking at earlier ones.
+    """
+    if endpoint.startswith(KAFKA_PREFIX):
+        write_messages(messages, endpoint, options=options)
+    else:
+        write_batch(messages, endpoint, batch_id)
 
 
 # --- registered SQL per batch ---------------------------------------------
@@ -59,67 +70,71 @@ Queries = dict[str, list[tuple[int, str]]]
 def cdc_sql(stream: DataFrame, queries: Queries | Callable[[], Queries],
             schemas: dict[str, list[tuple[str, str, bool]]], out_dir: str,
             rejects_dir: str, checkpoint: str, trigger: dict | None = None,
-            pending_dir: str | None = None, lateness_s: int = 60,
-            topic: str | None = None, topic_dir: str | None = None) -> StreamingQuery:
+            pending_dir: str | None = None, lateness_s: int = 60, idle_s: int = 3600,
+            topic: str | None = None, endpoint: str | None = None,
+            options: dict[str, str] | None = None) -> StreamingQuery:
     """Run every registered query on each 4-second batch of its table's new row images.
 
-    Per micro-batch: invalid records go to ``rejects_dir/batch_id=N``; each
-    query's results go to ``out_dir/batch_id=N/query_id=Q``. The envelope is
-    parsed once per micro-batch whatever the number of queries.
+    Per micro-batch: invalid records go to ``rejects_dir/batch_id=N`` with the
+    reason; each query's results go to ``out_dir/batch_id=N/query_id=Q``. The
+    envelope is parsed once per micro-batch whatever the number of queries.
 
-    A 4-second window can straddle micro-batches. With ``pending_dir``, a
-    window is run only once it is complete: when it ends more than
-    ``lateness_s`` before the newest arrival seen. Rows of later windows are
-    kept in ``pending_dir/v=N`` (rewritten by a replayed batch) and joined to
-    the next micro-batch; ``open_windows_sql`` shows what is left after a stop.
-    Without ``pending_dir`` each micro-batch's windows run as they are.
+    A 4-second window can straddle micro-batches. With ``pending_dir``, a window
+    is run once and whole: when every topic partition has passed its end by
+    ``lateness_s``. Partitions that are silent for ``idle_s`` are not waited for.
+    Rows of later windows are kept in ``pending_dir/v=N`` and join the next
+    micro-batch; ``open_windows_sql`` shows what is left after a stop. Changes of
+    a window that was run (from a partition nobody knew of, or a silent one) are
+    listed in ``pending_dir/late`` and give no second result. Without
+    ``pending_dir`` each micro-batch's windows run as they are.
 
     ``queries`` may be a function, called for every micro-batch, so that newly
-    registered queries run from the next one on. With ``topic`` and
-    ``topic_dir`` every result row is also published as a message.
+    registered queries run from the next one on. With ``topic`` and ``endpoint``
+    (a broker or a folder) every result row is also published as a message.
     """
+    def due(batch: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of windows that are complete now; the rest is stored."""
+        spark = batch.sparkSession
+        before, passed = progress.advance(batch, batch_id, f"{pending_dir}/progress", idle_s)
+        slack = dt.timedelta(seconds=lateness_s)
+        end = F.col("batch_start") + F.expr("INTERVAL 4 SECONDS")
+        if before:
+            over = end <= F.lit(before - slack)
+            write_batch(changes.where(over), f"{pending_dir}/late", batch_id)
+            changes = changes.where(~over)
+        prev = tables.latest_version(spark, pending_dir, before=batch_id)
+        if prev is not None:
+            changes = changes.unionByName(spark.read.parquet(tables.version_path(pending_dir, prev)))
+        complete = end <= F.lit(passed - slack)
+        tables.write_version(changes.where(~complete), pending_dir, batch_id)
+        return changes.where(complete)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = cdc.parse_changes(batch).persist()
         try:
-            rej = parsed.where(~F.col("valid"))
-            write_batch(rej.select("topic", "partition", "offset", "timestamp",
-                                   F.col("text").alias("raw")), rejects_dir, batch_id)
+            write_batch(parsed.where(~F.col("valid")).select(
+                "topic", "partition", "offset", "timestamp", cdc.reject_reason().alias("reason"),
+                F.col("text").alias("raw")), rejects_dir, batch_id)
             changes = (parsed.where(F.col("valid") & F.col("op").isin(cdc.ROW_IMAGE_OPS)
                                     & F.col("table_name").isin(list(schemas)))
                        .select(*PENDING_COLUMNS))
-            if pending_dir is None:
-                ready = changes
-            else:
-                prev = tables.latest_version(spark, pending_dir, before=batch_id)
-                if prev is not None:
-                    changes = changes.unionByName(
-                        spark.read.parquet(tables.version_path(pending_dir, prev)))
-                # One value reaches the driver: the newest arrival in play.
-                newest = changes.agg(F.max("timestamp")).first()[0]
-                cut = newest - dt.timedelta(seconds=lateness_s) if newest else None
-                complete = (F.col("batch_start") + F.expr("INTERVAL 4 SECONDS")
-                            <= F.lit(cut)) if cut else F.lit(False)
-                ready = changes.where(complete)
-                held = tables.version_path(pending_dir, batch_id)
-                if not committed(spark, held):
-                    changes.where(~complete).write.mode("overwrite").parquet(held)
             # Every query of the batch reads the same ready rows: keep them once.
-            ready = ready.persist()
+            ready = (due(batch, changes, batch_id) if pending_dir else changes).persist()
             try:
                 now = queries() if callable(queries) else queries
                 write_batch(batch_sql.cdc_sql(ready, now, schemas), out_dir, batch_id,
                             ["query_id"])
-                if topic and topic_dir:
+                if topic and endpoint:
                     # Published from the stored results: a repeated batch sends the same rows.
                     res = (spark.read.schema("query_id int, batch_start timestamp, result string")
                            .parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}"))
-                    write_batch(batch_sql.result_messages(res, topic), topic_dir, batch_id)
+                    send_batch(batch_sql.result_messages(res, topic), endpoint, batch_id, options)
             finally:
                 ready.unpersist()
         finally:
             parsed.unpersist()
-    return incremental_run(deduplicated(stream), process, checkpoint, trigger)
+    return incremental_run(stream, process, checkpoint, trigger, once=True)
 
 
 def open_windows_sql(spark: SparkSession, queries: Queries,
@@ -154,9 +169,8 @@ def merge_changes(batch: DataFrame, batch_id: int, declared: list[str], state_di
     """
     spark = batch.sparkSession
     parsed = cdc.parse_changes(batch)
-    write_batch(parsed.where(~F.col("valid")).select(
-        "topic", "partition", "offset", F.col("text").alias("raw")).dropDuplicates(RECORD_ID),
-        rejects_dir, batch_id)
+    write_batch(parsed.where(~F.col("valid")).dropDuplicates(RECORD_ID).select(
+        *RECORD_ID, cdc.reject_reason().alias("reason"), F.col("text").alias("raw")), rejects_dir, batch_id)
     ch = cdc.with_row_key(parsed.where(F.col("valid") & F.col("table_name").isin(declared)))
     last = ordered.latest_per_key(ch.where(F.col("id").isNotNull()),
                                   ["table_name", "id"], cdc.CHANGE_ORDER, REPLICA_VALUES)
@@ -165,11 +179,7 @@ def merge_changes(batch: DataFrame, batch_id: int, declared: list[str], state_di
         prev = spark.read.parquet(tables.version_path(state_dir, prev_v))
         last = ordered.latest_per_key(last.unionByName(prev.select(*last.columns)),
                                       ["table_name", "id"], cdc.CHANGE_ORDER, REPLICA_VALUES)
-    path = tables.version_path(state_dir, batch_id)
-    if not committed(spark, path):
-        # A replay of a committed batch would write the same version again.
-        last.write.mode("overwrite").partitionBy("table_name").parquet(path)
-    return path
+    return tables.write_version(last, state_dir, batch_id, ["table_name"])
 
 
 def replica(stream: DataFrame, schemas: dict[str, list[tuple[str, str, bool]]],
@@ -217,8 +227,10 @@ def read_replica(spark: SparkSession, state_dir: str, table: str,
 
 # --- text -------------------------------------------------------------------
 
-def _lines(stream: DataFrame) -> DataFrame:
-    return words.record_values(deduplicated(stream), dedup=False)
+def _tokens(records: DataFrame) -> DataFrame:
+    """Tokens of each record's text with the 4-second batch they arrived in."""
+    lines = words.record_values(records, dedup=False).select(batch_start("timestamp").alias("batch_start"), "value")
+    return words.split_words(lines, keep=["batch_start"], with_pos=False)
 
 
 def word_count_total(stream: DataFrame, out_dir: str, checkpoint: str,
@@ -228,7 +240,8 @@ def word_count_total(stream: DataFrame, out_dir: str, checkpoint: str,
     Counts live in the state store (one row per distinct word), so each
     micro-batch only reads its own new lines.
     """
-    toks = words.split_words(_lines(stream).select("value"), keep=[], with_pos=False)
+    lines = words.record_values(stream.dropDuplicates(RECORD_ID), dedup=False)
+    toks = words.split_words(lines.select("value"), keep=[], with_pos=False)
     counts = words.word_counts(toks)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -242,40 +255,36 @@ def words_view(stream: DataFrame, out_dir: str, checkpoint: str,
                trigger: dict | None = None, show_rows: int = 20) -> StreamingQuery:
     """Tokens of each batch exposed as the view ``words``; ``SELECT * FROM words`` is
     shown (up to ``show_rows`` rows) and stored per micro-batch."""
-    lines = _lines(stream).select(batch_start("timestamp").alias("batch_start"), "value")
-    toks = words.split_words(lines, keep=["batch_start"], with_pos=False)
     preview = console_preview(show_rows)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        res = batch_sql.batch_sql(batch, "words", "SELECT * FROM words")
+        res = batch_sql.batch_sql(_tokens(batch), "words", "SELECT * FROM words")
         preview(res, batch_id)
         write_batch(res, out_dir, batch_id)
-    return incremental_run(toks, process, checkpoint, trigger)
+    return incremental_run(stream, process, checkpoint, trigger, once=True)
 
 
 def split_stamp_publish(stream: DataFrame, topic: str, endpoint: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Each token as a keyless message stamped with its 4-second batch time, written by tasks."""
-    lines = _lines(stream).select(batch_start("timestamp").alias("batch_start"), "value")
-    toks = words.split_words(lines, keep=["batch_start"], with_pos=False)
-    msgs = toks.select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
-                       F.concat("word", F.lit(" @ "),
-                                F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
-                       .cast("binary").alias("value"))
-    return stream_messages(msgs, endpoint, checkpoint, trigger)
+    stamped = F.concat("word", F.lit(" @ "), F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        send_batch(as_messages(_tokens(batch).select(stamped.alias("value")), topic), endpoint, batch_id)
+    return incremental_run(stream, process, checkpoint, trigger, once=True)
 
 
 def expr_chain(stream: DataFrame, steps: list, topic: str, endpoint: str, checkpoint: str,
-               trigger: dict | None = None, echo_rows: int = 20) -> StreamingQuery:
+               trigger: dict | None = None, echo_rows: int = 20,
+               options: dict[str, str] | None = None) -> StreamingQuery:
     """Echo raw records to the console and write the expression chain's output to ``topic``.
 
     One read of the source feeds both outputs (``stream_tee``); the result is
-    written per micro-batch (overwrite by batch id) so a replay leaves one copy.
+    published per micro-batch to a broker or a folder (see ``send_batch``).
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(as_messages(words.expr_chain(batch, steps), topic), endpoint, batch_id)
-    return stream_tee(deduplicated(stream), [console_preview(echo_rows), publish],
-                      checkpoint, trigger)
+        send_batch(as_messages(words.expr_chain(batch, steps), topic), endpoint, batch_id, options)
+    return stream_tee(stream, [console_preview(echo_rows), publish], checkpoint, trigger, once=True)
 
 
 # --- change-derived outputs -----------------------------------------------
@@ -283,35 +292,61 @@ def expr_chain(stream: DataFrame, steps: list, topic: str, endpoint: str, checkp
 def stock_alerts(stream: DataFrame, out_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Continuously write an alert for each stock change with more reserved than on hand."""
-    ch = cdc.parse_changes(deduplicated(stream)).where("valid")
-    w = (cdc.stock_alerts(ch).writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint))
-    return (w.trigger(**trigger) if trigger else w).start()
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(cdc.stock_alerts(cdc.parse_changes(batch).where("valid")), out_dir, batch_id)
+    return incremental_run(stream, process, checkpoint, trigger, once=True)
 
 
-def windowed_changes(stream: DataFrame, out_dir: str, checkpoint: str,
-                     lateness_min: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Changes per table and one-minute window of commit time, as totals that stay up to date.
+WINDOW = ["table_name", "window_start"]
+
+
+def windowed_changes(stream: DataFrame, out_dir: str, checkpoint: str, lateness_min: int = 10,
+                     trigger: dict | None = None, idle_s: int = 3600) -> StreamingQuery:
+    """Changes per table and one-minute window of commit time, each window given once.
 
     A change counts when it arrives at most ``lateness_min`` minutes after its
-    window ends, otherwise it is counted as dropped. No change is too late for
-    that, so a window's totals are never closed: each micro-batch writes all
-    totals as a new version of ``out_dir``, and ``tables.read_latest`` gives the
-    current ones. Tasks count their own changes before the counts meet.
+    window ends, otherwise it is dropped. A window is final, and written to
+    ``out_dir/final``, once every topic partition has passed that limit. Dropped
+    changes are written to ``out_dir/late`` when they arrive, also after their
+    window; so are changes that would have counted but come from a partition that
+    was silent or unknown when the window was given. Only open windows are kept
+    (``out_dir/open``). ``window_totals`` adds up all three.
     """
-    ch = cdc.parse_changes(deduplicated(stream)).where("valid").select(
-        "table_name", "timestamp", floor_time(F.timestamp_millis("ts_ms"), 60).alias("window_start"))
-    late = F.col("timestamp") > F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_min} MINUTES")
-    totals = ch.groupBy("table_name", "window_start").agg(
-        F.count(F.when(~late, 1)).alias("n"), F.count(F.when(late, 1)).alias("dropped"))
+    span = F.expr(f"INTERVAL {1 + lateness_min} MINUTES")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        path = tables.version_path(out_dir, batch_id)
-        if not committed(batch.sparkSession, path):
-            batch.where("n > 0").write.mode("overwrite").parquet(path)
-    w = (totals.writeStream.outputMode("complete").foreachBatch(process)
-         .option("checkpointLocation", checkpoint))
-    return (w.trigger(**trigger) if trigger else w).start()
+        spark = batch.sparkSession
+        before, passed = progress.advance(batch, batch_id, f"{out_dir}/progress", idle_s)
+        limit = F.col("window_start") + span
+        # Tasks count their own changes before the counts meet.
+        counts = (cdc.parse_changes(batch).where("valid")
+                  .select("table_name", "timestamp",
+                          floor_time(F.timestamp_millis("ts_ms"), 60).alias("window_start"))
+                  .groupBy(*WINDOW, (F.col("timestamp") > limit).alias("dropped"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+        given = limit < F.lit(before) if before else F.lit(False)
+        write_batch(counts.where(F.col("dropped") | given), f"{out_dir}/late", batch_id)
+        windows = counts.where(~F.col("dropped") & ~given).select(*WINDOW, "n")
+        prev = tables.latest_version(spark, f"{out_dir}/open", before=batch_id)
+        if prev is not None:
+            windows = windows.unionByName(spark.read.parquet(tables.version_path(f"{out_dir}/open", prev)))
+        windows = windows.groupBy(*WINDOW).agg(F.sum("n").alias("n"))
+        final = limit < F.lit(passed)
+        write_batch(windows.where(final), f"{out_dir}/final", batch_id)
+        tables.write_version(windows.where(~final), f"{out_dir}/open", batch_id)
+    return incremental_run(stream, process, checkpoint, trigger, once=True)
+
+
+def window_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counted and dropped changes of every window so far, from all that the job has written."""
+    counted = [spark.read.parquet(f"{out_dir}/final").select(*WINDOW, "n", F.lit(False).alias("dropped")),
+               tables.read_latest(spark, f"{out_dir}/open").select(*WINDOW, "n", F.lit(False).alias("dropped"))]
+    parts = spark.read.parquet(f"{out_dir}/late").select(*WINDOW, "n", "dropped")
+    for part in counted:
+        parts = parts.unionByName(part)
+    return (parts.groupBy(*WINDOW).agg(F.sum(F.when(~F.col("dropped"), F.col("n")).otherwise(0)).alias("n"),
+                                       F.sum(F.when(F.col("dropped"), F.col("n")).otherwise(0)).alias("dropped"))
+            .where("n > 0"))
 
 
 # --- JSON messages ------------------------------------------------------------
@@ -333,4 +368,4 @@ def json_table(stream: DataFrame, out_dir: str, rejects_dir: str, checkpoint: st
                 F.col("text").alias("raw")), rejects_dir, batch_id)
         finally:
             msgs.unpersist()
-    return incremental_run(deduplicated(stream), process, checkpoint, trigger)
+    return incremental_run(stream, process, checkpoint, trigger, once=True)

@@ -55,7 +55,7 @@ def test_windows_count_a_partition_ten_hours_behind(spark, tmp_dir):
                     ts=now + timedelta(minutes=20 * (k == 2))) for k in range(3)]
         spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{src}/{i}")
         run_until_caught_up(jobs.windowed_changes(topic_stream(spark, f"{src}/*"), f"{tmp_dir}/out", f"{tmp_dir}/ck", trigger=ONCE))
-    rows = tables.read_latest(spark, f"{tmp_dir}/out").orderBy("window_start").collect()
+    rows = jobs.window_totals(spark, f"{tmp_dir}/out").orderBy("window_start").collect()
     assert [(r.n, r.dropped) for r in rows] == [(2, 1), (2, 1)]
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rillet.operators import batch_sql, cdc
 from rillet.plans import cdc as cdc_plans
 from rillet.plans import text as text_plans
-from rillet.sources.records import RECORD_SCHEMA, topic_stream
-from rillet.streaming import jobs, tables
+from rillet.sources.records import RECORD_COLUMNS, RECORD_SCHEMA, topic_stream
+from rillet.streaming import jobs
 from rillet.streaming.incremental import incremental_run, run_until_caught_up, write_batch
 from tests.helpers import at, change, rec, records
 
@@ -60,7 +60,7 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, sf001, hourly, tmp_dir
     first = spark.read.parquet(f"{tmp_dir}/raw").count()
     publish(paths, src, len(paths))
     run_until_caught_up(jobs.ingest(stream(spark, src), f"{tmp_dir}/raw", f"{tmp_dir}/ck", ONCE))
-    got = spark.read.parquet(f"{tmp_dir}/raw")
+    got = spark.read.parquet(f"{tmp_dir}/raw").select(*RECORD_COLUMNS)
     want = spark.read.parquet(f"{sf001}/change_records.parquet").dropDuplicates(
         ["topic", "partition", "offset"])
     assert 0 < first < got.count()
@@ -147,7 +147,7 @@ def test_word_count_total_keeps_state_across_restarts(spark, sf001, tmp_dir):
 def test_alerts_words_and_publish_jobs_match_batch_queries(spark, sf001, tmp_dir):
     changes = topic_stream(spark, f"{sf001}/change_records.parquet")
     run_until_caught_up(jobs.stock_alerts(changes, f"{tmp_dir}/alerts", f"{tmp_dir}/ck1", ONCE))
-    got = spark.read.parquet(f"{tmp_dir}/alerts")
+    got = spark.read.parquet(f"{tmp_dir}/alerts").drop("batch_id")
     want = cdc_plans.cdc_stock_alerts(spark, sf001)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
@@ -236,7 +236,7 @@ def test_cdc_sql_stream_holds_back_open_windows(spark, sf001, tmp_dir):
         run_until_caught_up(jobs.cdc_sql(
             stream(spark, f"{tmp_dir}/live"), lambda: queries, schemas, f"{tmp_dir}/out",
             f"{tmp_dir}/rej", f"{tmp_dir}/ck", ONCE, pending_dir=f"{tmp_dir}/pending",
-            topic="results", topic_dir=f"{tmp_dir}/topic"))
+            topic="results", endpoint=f"{tmp_dir}/topic"))
         rest = jobs.open_windows_sql(spark, queries, schemas, f"{tmp_dir}/pending")
         assert rest.count() > 0
     done = spark.read.parquet(f"{tmp_dir}/out").select("query_id", "batch_start", "result")
@@ -254,9 +254,11 @@ def test_windowed_changes_hold_each_window_once_across_restarts(spark, sf001, ho
         publish(paths, src, upto)
         run_until_caught_up(jobs.windowed_changes(stream(spark, src), f"{tmp_dir}/out",
                                                   f"{tmp_dir}/ck", trigger=ONCE))
-    got = tables.read_latest(spark, f"{tmp_dir}/out")
+    final = spark.read.parquet(f"{tmp_dir}/out/final")
+    assert final.count() > 0 and final.groupBy("table_name", "window_start").count().where("count > 1").isEmpty()
+    got = jobs.window_totals(spark, f"{tmp_dir}/out")
     want = cdc_plans.cdc_windowed_changes(spark, sf001)
-    assert got.count() > 0
+    assert final.join(want, ["table_name", "window_start", "n"], "left_anti").isEmpty()
     assert got.groupBy("table_name", "window_start").count().where("count > 1").count() == 0
     assert got.exceptAll(want).count() == 0
     assert got.count() == want.count()
@@ -276,7 +278,7 @@ def test_service_runs_queries_registered_between_runs(spark, tmp_dir):
         records(spark, [rec(change("s", "c", {"id": i}), 2 * i, ts=at(600 * i)),
                         rec(change("s", "c", {"id": i}), 2 * i + 1, ts=at(600 * i + 300))]
                 ).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/src")
-        serve.main([f"{tmp_dir}/src", f"{tmp_dir}/conf", f"{tmp_dir}/out", "--once"])
+        serve.main(["sql", f"{tmp_dir}/src", f"{tmp_dir}/out", "--config", f"{tmp_dir}/conf", "--once"])
     got = spark.read.parquet(f"{tmp_dir}/out/messages")
     values = [json.loads(r.value) for r in got.collect()]
     assert sorted((v["query_id"], *v["row"].items()) for v in values) == [
