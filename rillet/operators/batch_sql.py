@@ -86,12 +86,14 @@ def _clean(sql: str) -> str:
 
 
 def per_batch_query(spark: SparkSession, views: dict[str, DataFrame], table: str,
-                    sql: str, batch_col: str = "batch_start") -> DataFrame:
+                    sql: str, batch_col: str = "batch_start",
+                    batches: DataFrame | None = None) -> DataFrame:
     """Run ``sql`` once per batch of ``views[table]``; rows (batch, result JSON text).
 
     ``views`` maps each table name to its rows of all batches with a
     ``batch_col`` column. Every table in ``views`` is visible to the query,
-    restricted to the same batch; batches where ``table`` has no row are skipped.
+    restricted to the same batch. ``batches`` lists the batches to run; without it,
+    those where ``table`` has no row are skipped.
 
     The query runs as one decorrelated plan when Spark can decorrelate it;
     otherwise (e.g. an outer join between two tables of the batch) it runs
@@ -104,6 +106,9 @@ def per_batch_query(spark: SparkSession, views: dict[str, DataFrame], table: str
         # Fresh attribute ids: the outer batch list and the per-batch rows come
         # from the same plan, and the decorrelated join needs them distinct.
         df.select(*[F.col(c).alias(c) for c in df.columns]).createOrReplaceTempView(names[t])
+    runs = names[table] if batches is None else f"__rillet_{tag}_runs"
+    if batches is not None:
+        batches.select(F.col(batch_col).alias(batch_col)).createOrReplaceTempView(runs)
     try:
         ctes = []
         for t, df in views.items():
@@ -114,14 +119,14 @@ def per_batch_query(spark: SparkSession, views: dict[str, DataFrame], table: str
         text = f"""
             SELECT __b.{batch_col} AS {batch_col},
                    to_json(struct(__r.*), {JSON_OPTS}) AS result
-            FROM (SELECT DISTINCT {batch_col} FROM {names[table]}) __b,
+            FROM (SELECT DISTINCT {batch_col} FROM {runs}) __b,
             LATERAL (WITH {", ".join(ctes)} SELECT * FROM ({_clean(sql)}) __q) __r"""
         try:
             return spark.sql(text)
         except AnalysisException:
-            return _batch_by_batch(spark, views, names, table, sql, batch_col)
+            return _batch_by_batch(spark, views, names, runs, sql, batch_col)
     finally:
-        for n in names.values():
+        for n in {*names.values(), runs}:
             spark.catalog.dropTempView(n)
 
 
@@ -129,31 +134,42 @@ BATCHES_PER_JOB = 64
 
 
 def _batch_by_batch(spark: SparkSession, views: dict[str, DataFrame], names: dict[str, str],
-                    table: str, sql: str, batch_col: str) -> DataFrame:
+                    runs: str, sql: str, batch_col: str) -> DataFrame:
     """Fallback for queries Spark cannot decorrelate: one plan per batch.
 
-    Only the batch keys (one number per batch) reach the driver. Batches are
-    run ``BATCHES_PER_JOB`` at a time as a union, each chunk written to a work
-    folder under the checkpoint root, and the folder is read back as one result.
+    Only the batch keys (one value per batch) reach the driver. The rows are first
+    written by batch to a work folder under the checkpoint root, so each plan reads
+    its own batch only. Batches run ``BATCHES_PER_JOB`` at a time as a union, whose
+    results are written too and read back as one table.
     """
-    keys = [r[0] for r in views[table].select(F.unix_micros(batch_col).alias("k"))
-            .distinct().orderBy("k").collect()]
-    out = work_dir(spark, "per-batch-sql")
-    schema = f"{batch_col} timestamp, result string"
+    keys = spark.sql(f"SELECT DISTINCT {batch_col} FROM {runs} ORDER BY {batch_col}")
+    kind = keys.schema[0].dataType.simpleString()
+    schema = f"{batch_col} {kind}, result string"
+    number = F.unix_micros(batch_col) if kind == "timestamp" else F.col(batch_col)
+    keys = [r[0] for r in keys.select(number.cast("bigint")).collect()]
     if not keys:
         return spark.createDataFrame([], schema)
+    out, rows = work_dir(spark, "per-batch-sql"), work_dir(spark, "per-batch-rows")
+    for t, name in names.items():
+        by_batch = spark.table(name).withColumn("__run", number.cast("bigint")).drop(batch_col)
+        by_batch.repartition("__run").write.partitionBy("__run").parquet(f"{rows}/{name}")
     for i in range(0, len(keys), BATCHES_PER_JOB):
         parts = []
         for k in keys[i:i + BATCHES_PER_JOB]:
-            ctes = []
-            for t, df in views.items():
-                cols = ", ".join(_quote(c) for c in df.columns if c != batch_col)
-                ctes.append(f"{_quote(t)} AS (SELECT {cols} FROM {names[t]} "
-                            f"WHERE unix_micros({batch_col}) = {int(k)})")
-            q = spark.sql(f"WITH {', '.join(ctes)} SELECT * FROM ({_clean(sql)}) __q")
-            parts.append(q.select(F.timestamp_micros(F.lit(int(k))).alias(batch_col),
-                                  F.to_json(F.struct(*[F.col(c) for c in q.columns]),
-                                            ROW_JSON).alias("result")))
+            here = {t: f"{name}_{k}".replace("-", "m") for t, name in names.items()}
+            for t, name in names.items():
+                columns = views[t].drop(batch_col).schema
+                path = f"{rows}/{name}/__run={k}"
+                batch = (spark.read.schema(columns).parquet(path) if _exists(spark, path)
+                         else spark.createDataFrame([], columns))
+                batch.createOrReplaceTempView(here[t])
+            ctes = ", ".join(f"{_quote(t)} AS (SELECT * FROM {n})" for t, n in here.items())
+            q = spark.sql(f"WITH {ctes} SELECT * FROM ({_clean(sql)}) __q")
+            key = F.timestamp_micros(F.lit(k)) if kind == "timestamp" else F.lit(k).cast(kind)
+            parts.append(q.select(key.alias(batch_col), F.to_json(F.struct(*[F.col(c) for c in q.columns]),
+                                                                  ROW_JSON).alias("result")))
+            for n in here.values():
+                spark.catalog.dropTempView(n)
         chunk = parts[0]
         for p in parts[1:]:
             chunk = chunk.unionByName(p)
@@ -161,11 +177,18 @@ def _batch_by_batch(spark: SparkSession, views: dict[str, DataFrame], names: dic
     return spark.read.schema(schema).parquet(out).select(batch_col, "result")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder))
+
+
 def cdc_sql(changes: DataFrame, queries: dict[str, list[tuple[int, str]]],
             schemas: dict[str, list[tuple[str, str, bool]]],
-            batch_col: str = "batch_start") -> DataFrame:
+            batch_col: str = "batch_start", batches: DataFrame | None = None) -> DataFrame:
     """Every registered query on every batch of its table's new row images.
 
+    With ``batches``, also on those of them where its table has no row.
+
     ``changes`` are valid, deduplicated change events with ``batch_col``.
     Output: query_id, batch_col, result (one JSON object text per result row).
     Tables without a query, and queries of tables that are not declared, give
@@ -180,7 +203,7 @@ def cdc_sql(changes: DataFrame, queries: dict[str, list[tuple[int, str]]],
             continue
         for qid, text in entries:
             try:
-                res = per_batch_query(spark, views, table, text, batch_col)
+                res = per_batch_query(spark, views, table, text, batch_col, batches)
             except AnalysisException as err:
                 # A query that does not analyze (unknown column, bad syntax)
                 # is reported and skipped; the other queries still run.
@@ -189,19 +212,21 @@ def cdc_sql(changes: DataFrame, queries: dict[str, list[tuple[int, str]]],
             parts.append(res.select(F.lit(qid).cast("int").alias("query_id"),
                                     batch_col, "result"))
     if not parts:
-        return spark.createDataFrame([], f"query_id int, {batch_col} timestamp, result string")
+        kind = changes.schema[batch_col].dataType.simpleString()
+        return spark.createDataFrame([], f"query_id int, {batch_col} {kind}, result string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def current_sql(spark: SparkSession, tables: dict[str, DataFrame],
-                queries: dict[str, list[tuple[int, str]]]) -> DataFrame:
+def current_sql(spark: SparkSession, tables: dict[str, DataFrame], queries: dict[str, list[tuple[int, str]]],
+                problems: list[tuple[int, str]] | None = None) -> DataFrame:
     """Every registered query on whole tables: query_id, result (one JSON text per row).
 
     Every table is visible to every query. Queries of tables that are not
-    given, and queries that do not analyze (these are logged), give no rows.
+    given, and queries that do not analyze, give no rows; the latter are logged and
+    added to ``problems`` with the reason.
     """
     checkpoint_root(spark)
     tag = uuid.uuid4().hex[:10]
@@ -217,6 +242,8 @@ def current_sql(spark: SparkSession, tables: dict[str, DataFrame],
                 rows = spark.sql(f"WITH {views} SELECT * FROM ({_clean(text)}) __q")
             except AnalysisException as err:
                 log.error("registered query %s skipped: %s", qid, err)
+                if problems is not None:
+                    problems.append((qid, str(err)))
                 continue
             out = out.unionByName(rows.select(
                 F.lit(qid).cast("int").alias("query_id"),

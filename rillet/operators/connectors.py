@@ -241,3 +241,40 @@ def write_table(df: DataFrame, path: str) -> None:
     An existing path is an error: the stored table is never replaced in place.
     """
     df.write.mode("errorifexists").parquet(path)
+
+
+DATABASE = ["database.hostname", "database.port", "database.dbname"]
+
+
+def capture_overlap(connectors: DataFrame) -> DataFrame:
+    """Pairs of stored connectors that would capture the same table of the same database.
+
+    ``tables`` lists the common names, or those of one side if the other captures all
+    tables; null if both do. Settings of a nested ``config`` object replace equal ones.
+    """
+    outer = J.json_map(F.col("config"))
+    inner = F.try_variant_get(outer["config"], "$", "map<string,variant>")
+
+    def setting(name: str) -> Column:
+        value = F.when(F.map_contains_key(inner, name), inner[name]).otherwise(outer[name])
+        return F.try_variant_get(value, "$", "string")
+
+    names = F.array_distinct(F.filter(F.transform(F.split(setting("table.include.list"), ","), lambda t: F.trim(t)), lambda t: t != ""))
+    stored = (connectors.where(is_object(F.col("config")))
+              .select("name", *[setting(d).alias(d.split(".")[1]) for d in DATABASE], names.alias("tables")).dropna(
+                  subset=["hostname", "port", "dbname"]))
+    # Rows that are equal pair up alike: one of them is compared and the pairs are repeated.
+    rows = stored.groupBy(*stored.columns).agg(F.count("*").alias("copies")).withColumn("whole", F.col("tables").isNull())
+    place = ["hostname", "port", "dbname"]
+    a, b = [rows.select(*place, *[F.col(c).alias(f"{c}_{s}") for c in ("name", "tables", "copies", "whole")]) for s in "ab"]
+    # Connectors with table lists meet on each common table, those that capture all on the database.
+    listed = (a.where("not whole_a").withColumn("table", F.explode("tables_a"))
+              .join(b.where("not whole_b").withColumn("table", F.explode("tables_b")), [*place, "table"])
+              .where("name_a < name_b").drop("table").distinct())
+    others = a.join(b, place).where("name_a < name_b and (whole_a or whole_b)")
+    both = listed.unionByName(others.select(*listed.columns))
+    tables = F.when(F.col("whole_a"), F.col("tables_b")).when(F.col("whole_b"), F.col("tables_a")).otherwise(
+        F.array_intersect("tables_a", "tables_b"))
+    return (both.withColumn("tables", F.array_sort(tables)).where("tables is null or size(tables) > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies_a") * F.col("copies_b"))))
+            .select("name_a", "name_b", *place, "tables"))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.time import batch_start, floor_time
-from rillet.operators import batch_sql, cdc, ordered, scanner, words
-from rillet.sinks.topics import as_messages, write_messages
+from rillet.operators import batch_sql, cdc, ordered, scanner, snapshots, summaries, words
+from rillet.sinks.topics import as_messages, publish_rows, write_messages
 from rillet.sources.records import KAFKA_PREFIX, RECORD_ID
 from rillet.streaming import progress, tables
 from rillet.streaming.incremental import console_preview, incremental_run, stream_tee, write_batch
@@ -225,6 +225,41 @@ def read_replica(spark: SparkSession, state_dir: str, table: str,
             .select(*cdc.typed_image("after", columns)))
 
 
+def result_changes(stream: DataFrame, queries: Queries | Callable[[], Queries],
+                   schemas: dict[str, list[tuple[str, str, bool]]], work_dir: str, checkpoint: str,
+                   topic: str, endpoint: str, trigger: dict | None = None,
+                   options: dict[str, str] | None = None) -> StreamingQuery:
+    """Keep the registered queries' results on current tables, and publish what changes.
+
+    Each micro-batch is a refresh: its changes are merged into the replicas, the queries
+    run on them, and the rows that appeared or vanished since the last refresh go to
+    ``topic`` as messages of query_id, refresh, result and copies. A consumer that adds
+    up the copies holds the exact results. Queries that cannot run are listed with the
+    reason in ``work_dir/problems``. Replicas, results and changes are stored per refresh,
+    so a stop in between neither loses nor repeats a change.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = spark.read.parquet(merge_changes(batch, batch_id, list(schemas), f"{work_dir}/state",
+                                                 f"{work_dir}/rejects")).where("op <> 'd'")
+        rows = {t: state.where(F.col("table_name") == t).select(*cdc.typed_image("after", cols))
+                for t, cols in schemas.items()}
+        problems: list[tuple[int, str]] = []
+        results = batch_sql.current_sql(spark, rows, queries() if callable(queries) else queries, problems)
+        now = spark.read.parquet(tables.write_version(results, f"{work_dir}/results", batch_id)).withColumn("at", F.lit(1))
+        prev = tables.latest_version(spark, f"{work_dir}/results", before=batch_id)
+        if prev is not None:
+            now = now.unionByName(spark.read.parquet(tables.version_path(f"{work_dir}/results", prev))
+                                  .withColumn("at", F.lit(0)))
+        changed = (snapshots.result_changes(now, "at", 1).where("at = 1")
+                   .select("query_id", F.lit(batch_id).alias("refresh"), "result", "copies"))
+        write_batch(changed, f"{work_dir}/changes", batch_id)
+        write_batch(spark.createDataFrame(problems, "query_id int, reason string"), f"{work_dir}/problems", batch_id)
+        stored = spark.read.schema(changed.schema).parquet(f"{work_dir}/changes/batch_id={batch_id}")
+        send_batch(publish_rows(stored, topic), endpoint, batch_id, options)
+    return incremental_run(stream, process, checkpoint, trigger)
+
+
 # --- text -------------------------------------------------------------------
 
 def _tokens(records: DataFrame) -> DataFrame:
@@ -251,6 +286,18 @@ def word_count_total(stream: DataFrame, out_dir: str, checkpoint: str,
     return (w.trigger(**trigger) if trigger else w).start()
 
 
+def word_summaries(stream: DataFrame, out_dir: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Add summaries of each micro-batch's messages, by block of time (see ``summaries``).
+
+    Earlier messages and summaries are not read again; ``summaries.ranges`` merges them.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        lines = words.record_values(batch, dedup=False).select("timestamp", "value")
+        write_batch(summaries.summarize(lines), out_dir, batch_id)
+    return incremental_run(stream, process, checkpoint, trigger, once=True)
+
+
 def words_view(stream: DataFrame, out_dir: str, checkpoint: str,
                trigger: dict | None = None, show_rows: int = 20) -> StreamingQuery:
     """Tokens of each batch exposed as the view ``words``; ``SELECT * FROM words`` is
