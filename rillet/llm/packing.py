@@ -97,17 +97,21 @@ def _split(window: list[tuple[int, int, int]], tiers: tuple[int, ...]) -> list[t
 
 def pack(docs: DataFrame, tokenizer_json: str, *, end_id: int,
          tiers: tuple[int, ...] = (1024, 512, 256, 128, 64), step_ids: int = 8192,
-         block_ids: int = 1 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         block_ids: int = 1 << 20, with_ids: bool = False, id_col: str = "doc_id",
+         text_col: str = "text") -> DataFrame:
     """One row per piece of a document: its ids, its sequence and its place there.
 
     Every id of every document (its text's, then ``end_id``) lies in one piece.
     A sequence holds at most ``tiers[0]`` ids. Sequences of one tier are dealt to
     step groups that hold ``step_ids`` ids each, so all training steps cost the
-    same. Null texts count as empty; repeated rows are packed each time.
+    same. Null texts count as empty; repeated rows are packed each time. ``with_ids``
+    adds the ids themselves, as little-endian unsigned 32-bit integers.
     """
     if any(t & (t - 1) for t in tiers) or sorted(tiers, reverse=True) != list(tiers):
         raise ValueError("tiers must be powers of two, longest first")
 
+    schema = PIECES + (", ids binary" if with_ids else "")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, task = encoder(tokenizer_json), TaskContext.get().partitionId() << 40
         end, sequence = np.array([end_id], dtype="<u4"), 0
@@ -124,11 +128,11 @@ def pack(docs: DataFrame, tokenizer_json: str, *, end_id: int,
                 for doc, start, n in window:
                     ids = texts[doc][start:start + n]
                     rows.append((keys[doc], start, n, zlib.crc32(ids.tobytes()), len(texts[doc]),
-                                 task + sequence, offset, tier, step))
+                                 task + sequence, offset, tier, step, *([ids.tobytes()] if with_ids else [])))
                     offset += n
                 sequence += 1
             keys, texts, held = [], [], 0
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
+            out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
             return out.assign(doc_id=pd.array([r[0] for r in rows], dtype="Int64"))
 
         for pdf in batches:
@@ -142,4 +146,4 @@ def pack(docs: DataFrame, tokenizer_json: str, *, end_id: int,
         if keys:
             yield flush()
 
-    return docs.select(docs[id_col].cast("long").alias("k"), docs[text_col].alias("t")).mapInPandas(run, PIECES)
+    return docs.select(docs[id_col].cast("long").alias("k"), docs[text_col].alias("t")).mapInPandas(run, schema)
