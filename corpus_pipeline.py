@@ -2,6 +2,10 @@
 
 Each stage reads what the one before kept, and its result is written as Parquet
 before the next one starts, so a failed stage can be run again alone.
+
+Null texts count as empty and fail the quality rules. Repeated rows are exact copies:
+one stays. Ties go to the smallest id. All columns of the table are kept up to the
+packing stage, whatever their names.
 """
 
 from __future__ import annotations
@@ -31,17 +35,23 @@ def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    copies = mixing.mix(docs, mixing.cycled_weights(docs), total_share=1.5, most=2.0).filter("copies > 0").select(
-        F.col("doc_id").alias("mixed_id"), "copies")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    """Repeat or leave out documents so that the sources meet their target weights.
+
+    A document is known by its id and text, so documents without an id, or with the same
+    one, are mixed like others.
+    """
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "source", "text", F.struct(*docs.columns).alias("row"))
+    mixed = mixing.mix(keyed, mixing.cycled_weights(docs), total_share=1.5, most=2.0, id_col="key")
+    copies = mixed.filter("copies > 0").groupBy(
+        F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies"))
+    taken = keyed.select("key", "row").join(copies, "key")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences of up to 1024 tokens."""
+    """Pack the documents into training sequences of up to 1024 tokens, token ids included."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(docs, read_tokenizer(path), end_id=0)
+    return packing.pack(docs, read_tokenizer(path), end_id=0, with_ids=True)
 
 
 STAGES = [
