@@ -11,7 +11,8 @@ and a closing index:
 * the closing index names each section's place and each document's id and length.
 
 Null texts count as empty: such a document holds only the end id. Rows without
-a document id come first; repeated rows are stored each time.
+a document id come first; rows with the same id are ordered by their text, and repeated
+rows are stored each time.
 """
 
 from __future__ import annotations
@@ -167,7 +168,7 @@ def write_shards(docs: DataFrame, tokenizer_json: str, *, end_id: int, out_dir:
     spark = docs.sparkSession
     base = out_dir or work_dir(spark, "token-ids")
     ordered = (docs.select(docs[id_col].cast("long").alias("k"), docs[text_col].alias("t"))
-               .repartitionByRange("k").sortWithinPartitions("k"))
+               .repartitionByRange("k").sortWithinPartitions("k", "t"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, shard = encoder(tokenizer_json), TaskContext.get().partitionId()
