@@ -15,7 +15,7 @@ from rillet.operators import cdc
 from rillet.plans.tables import load, table_path
 from rillet.session import session_conf, state_partitions, work_dir
 from rillet.sources.records import RECORD_COLUMNS, topic_stream
-from rillet.streaming import jobs
+from rillet.streaming import jobs, overdue
 from rillet.streaming.incremental import run_until_caught_up
 
 MIRROR_TOPIC = "depot.mirror"
@@ -58,6 +58,15 @@ def cdc_table_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep
 
 
+def shipment_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments that stayed, or still are, in one status before delivery for more than an hour."""
+    w = work_dir(spark, "overdue")
+    with session_conf(spark, state_partitions(spark)):
+        run_until_caught_up(overdue.overdue_alerts(_stream(spark, data_dir, "change_records"),
+                                                   f"{w}/work", f"{w}/ckpt", trigger=ONCE))
+    return overdue.current_alerts(spark, f"{w}/work")
+
+
 def word_count_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts kept in the state store by a streaming job; the final table."""
     w = work_dir(spark, "wordcount")
