@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from rillet.llm.spans import SPANS, match_spans, no_spans
+from rillet.llm.spans import SPANS, match_spans, no_spans, placed
 from rillet.llm.text import let
 
 _LOCAL = "A-Za-z0-9._%+-"
@@ -34,6 +34,7 @@ KINDS = ("email", "ip", "card", "phone", "term")
 
 CONTEXT = 60  # characters on either side in which words count as standing near
 BROADCAST_WORDS = 500_000  # more words than this are joined by a shuffle
+BLOCKS = r"(?s).{1,1000}+"  # a text cut every 1000 characters
 PIECE = r"(?s).{1,1000}+[\p{L}\p{M}]*+"  # a part of a text that ends with no word cut
 WORD = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]{3,}+"
 
@@ -53,27 +54,35 @@ def entity_spans(text: Column) -> Column:
         match_spans(text, PHONE, "phone", 3, lambda h: F.char_length(_digits(h)).between(10, 15)))
 
 
-def _sides(text: Column, span: Column) -> Column:
-    """The text just before and after a span, with the place where each part starts."""
-    start = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    return F.array(
-        F.struct(start.alias("at"), F.substr(text, start + 1, span["start"] - start).alias("part")),
-        F.struct(span["end"].alias("at"), F.substr(text, span["end"] + 1, F.lit(CONTEXT)).alias("part")))
+def _with_sides(text: Column, spans: Column) -> Column:
+    """The spans, and for each the text just before and after it with the place where each part starts.
+
+    Parts are cut from blocks of the text, so that a late place takes no longer than an early one.
+    """
+    blocks = F.when(F.size(spans) > 0, F.regexp_extract_all(text, F.lit(BLOCKS), F.lit(0)))
+
+    def side(blocks: Column, start: Column, size: Column) -> Column:
+        n = F.floor(start / 1000).cast("int")
+        near = F.concat(F.coalesce(F.get(blocks, n), F.lit("")), F.coalesce(F.get(blocks, n + 1), F.lit("")))
+        return F.struct(start.alias("at"), F.substr(near, start - n * 1000 + 1, size).alias("part"))
+
+    def sides(blocks: Column, span: Column) -> Column:
+        start = F.greatest(span["start"] - CONTEXT, F.lit(0))
+        return F.array(side(blocks, start, span["start"] - start), side(blocks, span["end"], F.lit(CONTEXT)))
+
+    return F.struct(spans.alias("spans"), let(blocks, lambda b: F.transform(spans, lambda s: sides(b, s))).alias("sides"))
 
 
 def _pieces(text: Column) -> Column:
     """The parts of a text with the place where each starts, so that long texts take no longer per word."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,part:string>>").alias("out"))
-    return F.aggregate(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), start, lambda acc, part: F.struct(
-        (acc["at"] + F.char_length(part)).alias("at"),
-        F.concat(acc["out"], F.array(F.struct(acc["at"].alias("at"), part.alias("part")))).alias("out")),
-        lambda acc: acc["out"])
+    return placed(F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)),
+                              lambda p: F.struct(F.char_length(p).alias("size"), p.alias("text"))))
 
 
 def word_places(texts: DataFrame, words: DataFrame) -> DataFrame:
     """Every place of the given words (one column ``word``, each once) in texts (doc_id, text_hash, text)."""
     places = texts.select("doc_id", "text_hash", F.explode(_pieces(F.col("text"))).alias("p"))
-    places = places.select("doc_id", "text_hash", "p.at", F.explode(match_spans(F.col("p.part"), WORD, "term", 4)).alias("w"))
+    places = places.select("doc_id", "text_hash", "p.at", F.explode(match_spans(F.col("p.part.text"), WORD, "term", 4)).alias("w"))
     places = places.select("doc_id", "text_hash", F.lower("w.hit").alias("word"), F.col("w.hit").alias("hit"),
                            (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"))
     return places.join(F.broadcast(words) if words.count() <= BROADCAST_WORDS else words, "word")
@@ -116,8 +125,8 @@ def find(docs: DataFrame, *, generalise_at: float = 0.8, remove_at: float = 0.95
     not reported again. Rows with equal id and text get equal spans.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
-    found = docs.select(docs[id_col].alias("doc_id"), F.xxhash64(text).alias("text_hash"), let(entity_spans(text), lambda e: F.struct(
-        e.alias("spans"), F.transform(e, lambda s: _sides(text, s)).alias("sides"))).alias("found")).checkpoint()
+    found = docs.select(docs[id_col].alias("doc_id"), F.xxhash64(text).alias("text_hash"), let(
+        entity_spans(text), lambda e: _with_sides(text, e)).alias("found")).checkpoint()
     near = found.select("text_hash", F.explode(F.arrays_zip("found.spans", "found.sides")).alias("e"))
     near = near.select("text_hash", F.lower("e.spans.hit").alias("entity"),
                        F.xxhash64("e.sides.part").alias("context"), F.explode("e.sides").alias("s"))

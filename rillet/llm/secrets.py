@@ -63,9 +63,9 @@ def _random_part(hit: Column) -> Column:
     width = F.least(F.char_length(hit), F.lit(WINDOW))
     least = F.coalesce(*[F.when(hit.rlike(p), F.get(F.array(*map(F.lit, bits)), width - SHORTEST)) for p, bits in CLASSES])
     # Of each character: its number, and whether it follows the one before as in words.
-    chars = F.transform(F.split(hit, ""), lambda c, i: F.struct(
+    chars = let(F.split(hit, ""), lambda all_chars: F.transform(all_chars, lambda c, i: F.struct(
         (F.instr(F.lit(ALPHABET), c) - 1).alias("code"),
-        ((i > 0) & (F.instr(F.lit(PAIRS), F.lower(F.substr(hit, i, F.lit(2)))) > 0)).cast("int").alias("pair")))
+        ((i > 0) & (F.instr(F.lit(PAIRS), F.lower(F.concat(F.get(all_chars, i - 1), c))) > 0)).cast("int").alias("pair"))))
 
     def slide(given: Column) -> Column:
         chars, width, least = given["chars"], given["width"], given["least"]
