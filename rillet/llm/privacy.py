@@ -34,6 +34,7 @@ KINDS = ("email", "ip", "card", "phone", "term")
 
 CONTEXT = 60  # characters on either side in which words count as standing near
 BROADCAST_WORDS = 500_000  # more words than this are joined by a shuffle
+SAMPLES = 10  # every text, every 8th, ... every 8**9th
 BLOCKS = r"(?s).{1,1000}+"  # a text cut every 1000 characters
 PIECE = r"(?s).{1,1000}+[\p{L}\p{M}]*+"  # a part of a text that ends with no word cut
 WORD = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]{3,}+"
@@ -88,6 +89,25 @@ def word_places(texts: DataFrame, words: DataFrame) -> DataFrame:
     return places.join(F.broadcast(words) if words.count() <= BROADCAST_WORDS else words, "word")
 
 
+def texts_at_least(texts: DataFrame) -> DataFrame:
+    """For each ``word`` of the texts (text_hash, text), a number ``n_word`` of different ones it is in at least.
+
+    Texts fall into 64 classes by hash; the classes a word is met in are at most its texts.
+    For frequent words the same is done with every 8th text, every 64th and so on: once half
+    of the classes are met, a quarter of the number estimated from them is taken, which is too
+    high for fewer than one word in a hundred thousand. One row per word and task is moved.
+    """
+    h = F.col("text_hash")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))
+    zeros = sum((F.pmod(F.shiftright(h, 6), F.lit(8 ** j)) == 0).cast("int") for j in range(1, SAMPLES))
+    met = texts.select(bit.alias("bit"), zeros.alias("sample"), F.explode(F.array_distinct(F.regexp_extract_all(
+        F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word")).groupBy("word").agg(
+            *[F.bit_or(F.when(F.col("sample") >= j, F.col("bit"))).alias(f"met_{j}") for j in range(SAMPLES)])
+    counts = [F.bit_count(f"met_{j}") for j in range(SAMPLES)]
+    estimates = [F.when(c >= 32, -16.0 * F.log(1 - F.least(c, F.lit(63)) / 64) * 8 ** j) for j, c in enumerate(counts)]
+    return met.select("word", F.greatest(counts[0].cast("double"), *estimates).alias("n_word"))
+
+
 def disclosing_words(near: DataFrame, texts: DataFrame, *, generalise_at: float) -> tuple[DataFrame, DataFrame]:
     """Pairs (entity, word, disclosure) of words that reveal an entity they stand near, and places of these words.
 
@@ -104,12 +124,8 @@ def disclosing_words(near: DataFrame, texts: DataFrame, *, generalise_at: float)
         share = (F.log(n * evidence / (F.greatest("n_word", "n_both") * F.col("n_entity"))) / F.log(n / F.col("n_entity")))
         return pairs.withColumn("disclosure", share).filter(F.col("disclosure") >= generalise_at)
 
-    # Texts fall into 64 classes by hash. The classes with a word are at most its texts, and counting
-    # them moves one number per word and task; only words that pass with this number are counted exactly.
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("text_hash", F.lit(64)).cast("int"))
-    classes = texts.select(bit.alias("bit"), F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word")).groupBy("word").agg(
-            F.bit_count(F.bit_or("bit")).alias("n_word"))
+    # Only words that pass with a number of texts below their true one are counted exactly.
+    classes = texts_at_least(texts)
     hopeful = told(both.join(entities, "entity").join(classes, "word")).drop("n_word", "disclosure").checkpoint()
     places = word_places(texts, hopeful.select("word").distinct()).checkpoint()
     exact = places.select("word", "text_hash").distinct().groupBy("word").agg(F.count("*").alias("n_word"))
