@@ -81,12 +81,21 @@ def _pieces(text: Column) -> Column:
 
 
 def word_places(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """Every place of the given words (one column ``word``, each once) in texts (doc_id, text_hash, text)."""
-    places = texts.select("doc_id", "text_hash", F.explode(_pieces(F.col("text"))).alias("p"))
-    places = places.select("doc_id", "text_hash", "p.at", F.explode(match_spans(F.col("p.part.text"), WORD, "term", 4)).alias("w"))
-    places = places.select("doc_id", "text_hash", F.lower("w.hit").alias("word"), F.col("w.hit").alias("hit"),
-                           (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"))
-    return places.join(F.broadcast(words) if words.count() <= BROADCAST_WORDS else words, "word")
+    """Every place of the given words (one column ``word``, each once) in texts (doc_id, text_hash, text).
+
+    Places are worked out only in parts of texts that hold one of the words.
+    """
+    parts = texts.select("doc_id", "text_hash", F.explode(_pieces(F.col("text"))).alias("p"))
+    parts = parts.select("doc_id", "text_hash", "p.at", F.col("p.part.text").alias("part"))
+    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("part"), F.lit(WORD), F.lit(0)))).alias("word")
+    if words.count() <= BROADCAST_WORDS:
+        held = parts.select("*", word).join(F.broadcast(words), "word")
+    else:  # the parts themselves are not repeated for each of their words
+        held = parts.join(parts.select("text_hash", "at", word).join(words, "word").distinct(), ["text_hash", "at"])
+    places = held.select("doc_id", "text_hash", "word", "at", F.explode(F.filter(
+        match_spans(F.col("part"), WORD, "term", 4), lambda w: F.lower(w["hit"]) == F.col("word"))).alias("w"))
+    return places.select("word", "doc_id", "text_hash", F.col("w.hit").alias("hit"),
+                         (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"))
 
 
 def texts_at_least(texts: DataFrame) -> DataFrame:
