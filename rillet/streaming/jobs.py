@@ -19,6 +19,7 @@ from rillet.functions.time import batch_start, floor_time
 from rillet.operators import batch_sql, cdc, ordered, scanner, snapshots, summaries, words
 from rillet.sinks.topics import as_messages, publish_rows, write_messages
 from rillet.sources.records import KAFKA_PREFIX, RECORD_ID
+from rillet.streaming import buckets as keyed_buckets
 from rillet.streaming import progress, tables
 from rillet.streaming.incremental import console_preview, incremental_run, stream_tee, write_batch
 
@@ -158,38 +159,38 @@ REPLICA_VALUES = ["lsn", "topic", "partition", "offset", "op", "after"]
 
 
 def merge_changes(batch: DataFrame, batch_id: int, declared: list[str], state_dir: str,
-                  rejects_dir: str) -> str:
-    """Merge one micro-batch of records into the replica state; returns the new version path.
+                  rejects_dir: str, buckets: int = 16) -> DataFrame:
+    """Merge one micro-batch of records into the replica state; returns the state after it.
 
     The state keeps, per table and key, the last change by (lsn, topic,
     partition, offset), deletes included, so a late older change never
-    overwrites a newer one or revives a deleted row. Version ``v=N`` is
-    written from the last committed version before N and the batch, so a
-    replayed batch rewrites the same version.
+    overwrites a newer one or revives a deleted row. It is stored in
+    ``buckets`` per table; only those with changed keys are read and written.
     """
-    spark = batch.sparkSession
     parsed = cdc.parse_changes(batch)
     write_batch(parsed.where(~F.col("valid")).dropDuplicates(RECORD_ID).select(
         *RECORD_ID, cdc.reject_reason().alias("reason"), F.col("text").alias("raw")), rejects_dir, batch_id)
     ch = cdc.with_row_key(parsed.where(F.col("valid") & F.col("table_name").isin(declared)))
-    last = ordered.latest_per_key(ch.where(F.col("id").isNotNull()),
-                                  ["table_name", "id"], cdc.CHANGE_ORDER, REPLICA_VALUES)
-    prev_v = tables.latest_version(spark, state_dir, before=batch_id)
-    if prev_v is not None:
-        prev = spark.read.parquet(tables.version_path(state_dir, prev_v))
-        last = ordered.latest_per_key(last.unionByName(prev.select(*last.columns)),
-                                      ["table_name", "id"], cdc.CHANGE_ORDER, REPLICA_VALUES)
-    return tables.write_version(last, state_dir, batch_id, ["table_name"])
+
+    def last(changes: DataFrame) -> DataFrame:
+        return ordered.latest_per_key(changes, ["table_name", "id"], cdc.CHANGE_ORDER, REPLICA_VALUES)
+
+    changed = last(ch.where(F.col("id").isNotNull()))
+    state = keyed_buckets.merge(changed, last, state_dir, batch_id, buckets)
+    return changed.limit(0) if state is None else state
 
 
 def replica(stream: DataFrame, schemas: dict[str, list[tuple[str, str, bool]]],
             state_dir: str, rejects_dir: str, checkpoint: str,
-            trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch's changes into the stored replicas of the captured tables."""
+            trigger: dict | None = None, buckets: int = 16) -> StreamingQuery:
+    """Merge each micro-batch's changes into the stored replicas of the captured tables.
+
+    A batch rewrites only the buckets of keys that it changes (see ``merge_changes``).
+    """
     declared = list(schemas)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(batch, batch_id, declared, state_dir, rejects_dir)
+        merge_changes(batch, batch_id, declared, state_dir, rejects_dir, buckets)
     return incremental_run(stream, process, checkpoint, trigger)
 
 
@@ -204,9 +205,8 @@ def live_status_counts(stream: DataFrame, state_dir: str, out_dir: str, rejects_
     cols = [("status", "string", False), ("declared_value", "decimal(18,2)", False)]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        path = merge_changes(batch, batch_id, ["shipments"], state_dir, rejects_dir)
-        cur = (spark.read.parquet(path).where(F.col("op") != "d")
+        state = merge_changes(batch, batch_id, ["shipments"], state_dir, rejects_dir)
+        cur = (state.where(F.col("op") != "d")
                .select(*cdc.typed_image("after", cols)))
         totals = (cur.groupBy("status")
                   .agg(F.count(F.lit(1)).alias("shipments"),
@@ -217,11 +217,12 @@ def live_status_counts(stream: DataFrame, state_dir: str, out_dir: str, rejects_
 
 def read_replica(spark: SparkSession, state_dir: str, table: str,
                  columns: list[tuple[str, str, bool]]) -> DataFrame | None:
-    """The current rows of one table from the last committed replica version."""
-    state = tables.read_latest(spark, state_dir)
+    """The current rows of one table as of the last merged batch."""
+    held = [p for p in keyed_buckets.parts(spark, state_dir) if p.table_name == table]
+    state = keyed_buckets.read_parts(spark, state_dir, held)
     if state is None:
         return None
-    return (state.where((F.col("table_name") == table) & (F.col("op") != "d"))
+    return (state.where(F.col("op") != "d")
             .select(*cdc.typed_image("after", columns)))
 
 
@@ -240,8 +241,8 @@ def result_changes(stream: DataFrame, queries: Queries | Callable[[], Queries],
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = spark.read.parquet(merge_changes(batch, batch_id, list(schemas), f"{work_dir}/state",
-                                                 f"{work_dir}/rejects")).where("op <> 'd'")
+        state = merge_changes(batch, batch_id, list(schemas), f"{work_dir}/state",
+                              f"{work_dir}/rejects").where("op <> 'd'")
         rows = {t: state.where(F.col("table_name") == t).select(*cdc.typed_image("after", cols))
                 for t, cols in schemas.items()}
         problems: list[tuple[int, str]] = []
