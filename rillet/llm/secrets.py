@@ -5,8 +5,8 @@ ids and long hexadecimal strings. Besides these, every unbroken string of 12 or
 more characters with a letter is a candidate. A window slides over it and keeps the
 count of each character; one count goes down and one up per step, and the Shannon
 entropy follows from the two changes. A window is random if its entropy reaches
-what random strings of the same characters have, and if fewer than half of its
-letters follow each other as they do in words. The part covered by random windows
+what random strings of the same characters have, and if its letters do not follow
+each other as they do in words: common pairs, and vowels beside consonants. The part covered by random windows
 is reported as ``entropy``, unless the string matches the allow-list. Strings under
 12 characters have too few pairs of letters to tell them from words.
 
@@ -48,6 +48,9 @@ PAIRS = (
     "ic ne ea ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so "
     "rs un lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl "
     "ig tu ev ld ry mp fe bl ab gh ty op wo sa ay ke oo ag ap gr od do uc ei rm ep tt da du qu ue um au ck pt ph sc")
+VOWELS = "aeiouyAEIOUY"
+# Common pairs and changes between vowel and consonant, per character, that words reach.
+WORDLIKE = 0.95
 # Strings that look random and are no secrets: identifiers, dates in names, runs of the alphabet, examples.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
@@ -62,10 +65,17 @@ def _random_part(hit: Column) -> Column:
     x_log_x = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 1)])
     width = F.least(F.char_length(hit), F.lit(WINDOW))
     least = F.coalesce(*[F.when(hit.rlike(p), F.get(F.array(*map(F.lit, bits)), width - SHORTEST)) for p, bits in CLASSES])
-    # Of each character: its number, and whether it follows the one before as in words.
+
+    def follows(before: Column, c: Column) -> Column:
+        """0 to 2: how much two letters in a row look like a part of a word."""
+        common = F.instr(F.lit(PAIRS), F.lower(F.concat(before, c))) > 0
+        changes = (F.instr(F.lit(VOWELS), before) > 0) != (F.instr(F.lit(VOWELS), c) > 0)
+        return common.cast("int") + changes.cast("int")
+
+    # Of each character: its number, and how it follows the one before.
     chars = let(F.split(hit, ""), lambda all_chars: F.transform(all_chars, lambda c, i: F.struct(
         (F.instr(F.lit(ALPHABET), c) - 1).alias("code"),
-        ((i > 0) & (F.instr(F.lit(PAIRS), F.lower(F.concat(F.get(all_chars, i - 1), c))) > 0)).cast("int").alias("pair"))))
+        F.when(i > 0, follows(F.get(all_chars, i - 1), c)).otherwise(0).alias("pair"))))
 
     def slide(given: Column) -> Column:
         chars, width, least = given["chars"], given["width"], given["least"]
@@ -83,7 +93,7 @@ def _random_part(hit: Column) -> Column:
             counts = F.when(same, acc["counts"]).otherwise(F.transform(
                 acc["counts"], lambda n, k: n + (k == move["new"]).cast("int") - (k == move["old"]).cast("int")))
             pairs = acc["pairs"] + move["pairs"]
-            high = (acc["at"] >= width - 1) & (2 * pairs < width) & (F.log2(width) - total / width >= least)
+            high = (acc["at"] >= width - 1) & (pairs < WORDLIKE * width) & (F.log2(width) - total / width >= least)
             return F.struct(
                 (acc["at"] + 1).alias("at"), counts.alias("counts"), total.alias("total"), pairs.alias("pairs"),
                 F.when(high & acc["first"].isNull(), acc["at"] - width + 1).otherwise(acc["first"]).alias("first"),
