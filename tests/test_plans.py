@@ -3,7 +3,9 @@
 import re
 
 from rillet.operators import cdc as change_ops
+from rillet.operators import history
 from rillet.plans import cdc, connectors
+from rillet.plans.tables import load
 
 
 def physical(df):
@@ -34,3 +36,10 @@ def test_encoded_connectors_unwrap_to_the_table(spark, sf001):
     events = connectors.cdc_encode(spark, sf001)
     back = change_ops.decode_changes(events, [("name", "string", True), ("config", "string", False)])
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+
+
+def test_records_read_in_batches_are_not_broadcast(spark, sf001):
+    changes = change_ops.keyed_changes(load(spark, sf001, "change_records")).select(
+        "topic", "partition", "offset", "table_name", "id", "after")
+    plan = physical(history.read_in_batches(changes, load(spark, sf001, "batch_log")))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
