@@ -13,6 +13,8 @@ from rillet.operators import cdc, ordered
 from rillet.operators.history import ROW, image_digest, image_fields
 from rillet.sources.records import RECORD_COLUMNS, RECORD_ID, dedup_records
 
+SLICES = 16  # tasks that one row's changes are spread over
+
 
 def undo_period(records: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """The change that restores each row that commits from ``start`` to before ``end`` altered.
@@ -24,22 +26,33 @@ def undo_period(records: DataFrame, start: dt.datetime, end: dt.datetime) -> Dat
     rank = F.struct(*cdc.CHANGE_ORDER)
     at = F.timestamp_millis("ts_ms")
     ch = (cdc.keyed_changes(records).where("id is not null").select(
-        *ROW, "op", rank.alias("rank"), at.alias("at"), F.when(F.col("op") != "d", F.to_json("after")).alias("image"),
-        F.when(F.col("op") != "d", image_digest(image_fields("after"))).alias("digest")))
+        *ROW, "op", rank.alias("rank"), at.alias("at"), F.when(F.col("op") != "d", F.col("text")).alias("text")))
     within = (F.col("at") >= F.lit(start)) & (F.col("at") < F.lit(end))
-    # Aggregations only: a constantly changing row sends one partial result per task.
-    rows = ch.groupBy(*ROW).agg(
+    touched = ch.groupBy(*ROW).agg(
         F.min(F.when(within, F.col("rank"))).alias("first_within"), F.min_by("op", "rank").alias("first_op"),
-        F.min("rank").alias("first"), F.max_by("digest", "rank").alias("now"),
-        F.bool_or(F.col("at") >= F.lit(end)).alias("changed_later")).where("first_within is not null")
-    former = (ch.join(rows.select(*ROW, "first_within"), ROW).where("rank < first_within").groupBy(*ROW)
-              .agg(F.max_by(F.struct("image", "digest"), "rank").alias("former")))
-    action = (F.when((F.col("first") == F.col("first_within")) & (F.col("first_op") != "c"), "unknown")
-              .when(F.col("former.digest").isNull() & F.col("now").isNotNull(), "delete")
-              .when(F.col("former.digest").isNotNull() & F.col("now").isNull(), "insert")
-              .when(F.col("former.digest") != F.col("now"), "update"))
-    return (rows.join(former, ROW, "left").select(*ROW, action.alias("action"), F.col("former.image").alias("image"),
-                                                  "changed_later").where("action is not null"))
+        F.min("rank").alias("first"), F.bool_or(F.col("at") >= F.lit(end)).alias("changed_later"))
+    unknown = (F.col("first") == F.col("first_within")) & (F.col("first_op") != "c")
+    # Each row meets its changes once per slice of offsets, so that a constantly changing
+    # row is spread over tasks, which then send one partial result each. Parsed changes look
+    # far smaller to the planner than they are; unless told to merge, it may broadcast them all.
+    wanted = (touched.where("first_within is not null")
+              .select(*ROW, "first_within", F.struct(unknown.alias("unknown"), "changed_later").alias("row"),
+                      F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice")))
+    before = F.when(F.col("rank") < F.col("first_within"), F.col("rank"))
+    texts = (ch.withColumn("slice", F.pmod("rank.offset", F.lit(SLICES)).cast("int"))
+             .join(wanted.hint("merge"), [*ROW, "slice"])
+             .groupBy(*ROW).agg(F.first("row").alias("row"), F.max_by("text", before).alias("former"),
+                                F.max_by("text", "rank").alias("now")))
+    # Only these two images of a row are compared; exploding the pair computes each digest once.
+    digests = F.struct(*[image_digest(image_fields("after", c)).alias(c) for c in ("former", "now")])
+    pairs = texts.select(*ROW, "row.*", F.col("former").alias("text"), F.explode(F.array(digests)).alias("digest"))
+    action = (F.when(F.col("unknown"), "unknown")
+              .when(F.col("digest.former").isNull() & F.col("digest.now").isNotNull(), "delete")
+              .when(F.col("digest.former").isNotNull() & F.col("digest.now").isNull(), "insert")
+              .when(F.col("digest.former") != F.col("digest.now"), "update"))
+    image = F.from_json("text", "payload struct<after: variant>", J.STRICT)["payload"]["after"]
+    return (pairs.select(*ROW, action.alias("action"), F.to_json(image).alias("image"), "changed_later")
+            .where("action is not null"))
 
 
 def _only_key(image: Column, key: str) -> Column:

@@ -4,7 +4,7 @@ import re
 
 from rillet.operators import cdc as change_ops
 from rillet.operators import history
-from rillet.plans import cdc, connectors
+from rillet.plans import cdc, connectors, upkeep
 from rillet.plans.tables import load
 
 
@@ -43,3 +43,9 @@ def test_records_read_in_batches_are_not_broadcast(spark, sf001):
         "topic", "partition", "offset", "table_name", "id", "after")
     plan = physical(history.read_in_batches(changes, load(spark, sf001, "batch_log")))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_undoing_a_period_compares_only_touched_rows(spark, sf001):
+    plan = physical(upkeep.cdc_undo_period(spark, sf001))
+    above, below = plan.split("SortMergeJoin", 1)
+    assert "Broadcast" not in plan and "sha2(" in above and "sha2(" not in below
